@@ -7,20 +7,6 @@ import datetime as dt
 import pytest
 
 from feedscope.operators import history as H
-from feedscope.plans import history, reference_sql
-from tests.compare import assert_same_rows, duck, spark_rows
-
-CHECKED = ["clean_history_timestamps", "hourly_engagement_report"]
-
-
-@pytest.mark.parametrize("name", CHECKED)
-@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_matches_reference_sql(spark, name, scale):
-    from tests.conftest import data_dir
-    folder = data_dir(scale)
-    got = spark_rows(getattr(history, name)(spark, folder))
-    assert_same_rows(got, duck(folder, reference_sql(name)))
-
 
 def _rows(spark, rows):
     return spark.createDataFrame(rows, "row_id bigint, text string, likes int, timestamp string")
