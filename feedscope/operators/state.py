@@ -78,7 +78,7 @@ def merge_sightings(spark: SparkSession, path: str, batch: DataFrame) -> int:
     partial.write.mode("overwrite").parquet(_version_path(path, version, "posts"))
     seen_ids.write.mode("overwrite").parquet(_version_path(path, version, "seen"))
     (spark.createDataFrame([(version,)], "committed_version long")
-     .write.mode("overwrite").parquet(f"{path.rstrip('/')}/commits/{version}"))
+     .write.mode("overwrite").parquet(f"{path.rstrip('/')}/commits/version={version}"))
     return version
 
 

@@ -75,7 +75,7 @@ def load_new_history_rows(spark: SparkSession, source: DataFrame, target_path: s
     if written.n:
         (spark.createDataFrame([(start, int(written.max_row_id), int(written.n))],
                                "first_row_id long, max_row_id long, rows long")
-         .write.mode("overwrite").parquet(f"{_commits(target_path)}/{start}"))
+         .write.mode("overwrite").parquet(f"{_commits(target_path)}/load_from={start}"))
     return int(written.n)
 
 
