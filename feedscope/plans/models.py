@@ -71,3 +71,8 @@ def final_score_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
                                    table(spark, data_dir, "channels"), lexicon(spark, data_dir)).cache()
     model = M.fit_score_forecast(features)
     return M.forecast_scores(model, features)
+
+
+def forecast_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out error of the final-score forecast against predicting no change."""
+    return M.forecast_error(final_score_forecast(spark, data_dir))
