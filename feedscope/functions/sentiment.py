@@ -88,7 +88,9 @@ def sentiment_sql(lexicon: Lexicon, text_sql: str) -> str:
     before = f"get(toks, i - IF({intensifier} IS NULL, 1, 2))"
     negation = (f"coalesce(try_element_at({neg}, {before}), "
                 f"IF(endswith({before}, 'n\\'t'), {CONTRACTION_NEGATION}, NULL))")
-    weight = f"try_element_at({pol}, tok)"
+    # A hash-set test first, so tokens that are not polarity terms skip the map lookups.
+    terms = ", ".join(_sql_string(t) for t in sorted(lexicon.polarity)) or "NULL"
+    weight = f"IF(tok IN ({terms}), try_element_at({pol}, tok), NULL)"
     contribution = (
         f"CASE WHEN {weight} IS NULL THEN NULL ELSE "
         f"IF({intensifier} IS NULL, CAST({weight} AS DOUBLE), "

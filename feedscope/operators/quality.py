@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from feedscope.functions.text import channel_key
 from feedscope.functions.times import epoch_seconds, epoch_to_timestamp, minutes_between
+from feedscope.operators.joins import broadcast_if_small
 from feedscope.operators.posts import distinct_sightings
 
 # Rejection reasons, in the order they are tested.
@@ -25,7 +26,7 @@ def validate_submissions(sightings: DataFrame, channels: DataFrame) -> DataFrame
     creation time is present.  NULL title, score, author or upvote ratio do not
     make a record invalid.
     """
-    names = known_channels(channels).withColumn("_known", F.lit(True))
+    names = broadcast_if_small(known_channels(channels).withColumn("_known", F.lit(True)))
     keyed = distinct_sightings(sightings).withColumn("channel_key", channel_key(F.col("channel")))
     joined = keyed.join(names, "channel_key", "left")
     reason = (F.when(F.col("_known").isNull(), F.lit("unknown_channel"))
@@ -45,7 +46,7 @@ def submission_quality_audit(sightings: DataFrame, channels: DataFrame,
     others = [c for c in sightings.columns if c != "sighting_id"]
     landed = (sightings.groupBy("sighting_id")
               .agg(F.count(F.lit(1)).alias("_copies"), *[F.first(c).alias(c) for c in others]))
-    names = known_channels(channels).withColumn("_known", F.lit(True))
+    names = broadcast_if_small(known_channels(channels).withColumn("_known", F.lit(True)))
     checked = (landed.withColumn("channel_key", channel_key(F.col("channel")))
                .join(names, "channel_key", "left"))
     created = F.col("created_utc")

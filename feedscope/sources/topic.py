@@ -13,6 +13,7 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedscope.operators.joins import broadcast_if_small
 from feedscope.schemas import TOPIC_ROW
 from feedscope.session import use_utc
 from feedscope.sources.tables import stream_files
@@ -56,6 +57,8 @@ def _from_offsets(df: DataFrame, spark: SparkSession,
                   starting_offsets: dict[int, int] | None) -> DataFrame:
     if not starting_offsets:
         return df
+    if len(starting_offsets) > MAX_TOPIC_PARTITIONS:
+        raise ValueError("more topic partitions than a start-offset map can hold")
     starts = spark.createDataFrame(sorted(starting_offsets.items()), "partition int, start_offset long")
     return (df.join(F.broadcast(starts), "partition")
               .where(F.col("offset") >= F.col("start_offset")).drop("start_offset"))
@@ -74,8 +77,8 @@ def start_offsets_at(topic_rows: DataFrame, start_time) -> DataFrame:
 def replay_from(topic_rows: DataFrame, start_time) -> DataFrame:
     """Topic rows from each partition's start offset for ``start_time`` to the end."""
     starts = start_offsets_at(topic_rows, start_time)
-    # One row per topic partition: a bounded side, broadcast to every task.
-    return (topic_rows.join(F.broadcast(starts), "partition")
+    # One row per topic partition: broadcast once its size is checked.
+    return (topic_rows.join(broadcast_if_small(starts, MAX_TOPIC_PARTITIONS), "partition")
             .where(F.col("offset") >= F.col("start_offset")).drop("start_offset"))
 
 

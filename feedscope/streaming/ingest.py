@@ -21,6 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from feedscope.functions.messages import encode_posts
 from feedscope.functions.text import channel_key
 from feedscope.functions.times import epoch_to_timestamp
+from feedscope.operators.joins import broadcast_if_small
 from feedscope.operators.quality import known_channels
 from feedscope.streaming.sinks import batch_folder
 from feedscope.sources.topic import write_topic
@@ -32,7 +33,7 @@ def validated(records: DataFrame, channels: DataFrame) -> DataFrame:
     """Records with channel key, normalised post fields and rejection reason."""
     names = known_channels(channels).withColumn("_known", F.lit(True))
     keyed = records.withColumn("channel_key", channel_key(F.col("channel")))
-    joined = keyed.join(F.broadcast(names), "channel_key", "left")
+    joined = keyed.join(broadcast_if_small(names), "channel_key", "left")
     reason = (F.when(F.col("_known").isNull(), F.lit("unknown_channel"))
               .when(F.col("created_utc").isNull(), F.lit("missing_created")))
     return joined.select(
