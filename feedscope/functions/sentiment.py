@@ -23,6 +23,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
+import pandas as pd
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -131,3 +133,17 @@ def polarity_matched(lexicon: Lexicon, toks: Column) -> Column:
     if not terms:
         return F.lit(False)
     return F.exists(toks, lambda t: t.isin(terms))
+
+
+def python_scorer(fn, name: str = "sentiment") -> "F.UserDefinedFunction":
+    """Wrap a user's own per-text scorer (for example a third-party library) as
+    an Arrow-batched pandas UDF returning FLOAT; NULL text gives NULL.
+
+    This is the slow path: rows travel to Python workers in Arrow batches.
+    The lexicon scorer above stays in the JVM.
+    """
+    @F.pandas_udf("float")
+    def score(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda t: None if t is None else float(fn(t))).astype("float32")
+
+    return score

@@ -82,3 +82,25 @@ def load_new_history_rows(spark: SparkSession, source: DataFrame, target_path: s
 def read_loaded_history(spark: SparkSession, target_path: str) -> DataFrame:
     """The downstream copy: row_id, text, likes, time."""
     return spark.read.parquet(_rows(target_path)).select("row_id", "text", "likes", "time")
+
+
+# The history table in a relational database, through Spark's JDBC source.
+
+def read_history_jdbc(spark: SparkSession, url: str, table: str, properties: dict[str, str],
+                      lower_row_id: int, upper_row_id: int, num_partitions: int) -> DataFrame:
+    """Read the history table in ``num_partitions`` parallel ranges of row_id.
+
+    Filters on the result (for example the lookback on ``timestamp``) are sent
+    to the database.
+    """
+    return spark.read.jdbc(url, table, column="row_id", lowerBound=lower_row_id,
+                           upperBound=upper_row_id, numPartitions=num_partitions,
+                           properties=properties)
+
+
+def append_history_jdbc(posts: DataFrame, url: str, table: str, properties: dict[str, str],
+                        batch_size: int = 10_000) -> None:
+    """Append ``text, likes, timestamp`` rows, one connection per partition and
+    ``batch_size`` rows per round trip.  Plain appends can repeat on a retried task."""
+    (posts.select("text", "likes", F.date_format("timestamp", "yyyy-MM-dd HH:mm:ss").alias("timestamp"))
+     .write.option("batchsize", str(batch_size)).jdbc(url, table, mode="append", properties=properties))
