@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedscope.functions.times import parse_stored_time
+from feedscope.session import checkpoint_root
 
 HOUR = dt.timedelta(hours=1)
 DAY = dt.timedelta(days=1)
@@ -130,10 +131,14 @@ def hour_over_hour_change(cleaned: DataFrame) -> DataFrame:
     """
     hourly = (cleaned.groupBy(F.date_trunc("hour", "time").alias("hour"))
               .agg(F.count("text").alias("post_count"), F.avg("likes").alias("avg_likes")))
+    # One row per hour, read by several branches: written once to the checkpoint folder.
+    checkpoint_root(cleaned.sparkSession)
+    hourly = hourly.checkpoint()
     span = hourly.agg(F.min("hour").alias("lo"), F.max("hour").alias("hi"))
     hours = span.select(F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 HOUR"))).alias("hour"))
     filled = (hours.join(hourly, "hour", "left")
-              .select("hour", F.coalesce("post_count", F.lit(0)).alias("post_count"), "avg_likes"))
+              .select("hour", F.coalesce("post_count", F.lit(0)).alias("post_count"), "avg_likes")
+              .checkpoint())
     prev_1h = filled.select((F.col("hour") + F.expr("INTERVAL 1 HOUR")).alias("hour"),
                             F.col("post_count").alias("prev_1h"))
     prev_24h = filled.select((F.col("hour") + F.expr("INTERVAL 24 HOURS")).alias("hour"),

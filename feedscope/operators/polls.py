@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from feedscope.functions.times import epoch_to_timestamp, minutes_between
 from feedscope.operators.posts import distinct_sightings
+from feedscope.session import checkpoint_root
 
 OK = "ok"
 
@@ -27,16 +28,18 @@ def previous_value(df: DataFrame, key: str, time_col: str, tiebreak: str, value:
                    out: str) -> DataFrame:
     """Add ``out`` = ``value`` of the previous row of the same ``key`` in
     (time, tiebreak) order, NULL for the first row."""
+    checkpoint_root(df.sparkSession)
     df = _bucketed(df, time_col)
     in_day = Window.partitionBy(key, "_day").orderBy(time_col, tiebreak)
-    df = df.withColumn("_lag", F.lag(value).over(in_day))
+    # Read twice below (the day summary and the carry join): computed once.
+    df = (df.withColumn("_lag", F.lag(value).over(in_day))
+          .withColumn("_first", F.row_number().over(in_day) == 1)
+          .checkpoint())
     last_of_day = (df.groupBy(key, "_day")
                    .agg(F.max_by(value, F.struct(time_col, tiebreak)).alias("_last")))
     days = Window.partitionBy(key).orderBy("_day")
     carry = last_of_day.withColumn("_carry", F.lag("_last").over(days)).select(key, "_day", "_carry")
-    first_in_day = F.row_number().over(in_day) == 1
-    return (df.withColumn("_first", first_in_day)
-            .join(carry, [key, "_day"], "left")
+    return (df.join(carry, [key, "_day"], "left")
             .withColumn(out, F.when(F.col("_first"), F.col("_carry")).otherwise(F.col("_lag")))
             .drop("_lag", "_carry", "_first", "_day"))
 
@@ -66,7 +69,8 @@ def _max_earlier(df: DataFrame, key: str, time_col: str, value: Column, out: str
     """Add ``out`` = max of ``value`` over the key's rows with a strictly earlier time."""
     df = _bucketed(df, time_col).withColumn("_t", F.unix_micros(time_col)).withColumn("_v", value)
     earlier = Window.partitionBy(key, "_day").orderBy("_t").rangeBetween(Window.unboundedPreceding, -1)
-    df = df.withColumn("_in_day", F.max("_v").over(earlier))
+    checkpoint_root(df.sparkSession)
+    df = df.withColumn("_in_day", F.max("_v").over(earlier)).checkpoint()
     daily = df.groupBy(key, "_day").agg(F.max("_v").alias("_dmax"))
     prior = Window.partitionBy(key).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
     carry = daily.withColumn("_carry", F.max("_dmax").over(prior)).select(key, "_day", "_carry")
@@ -84,7 +88,8 @@ def ingest_gaps(polls: DataFrame, min_gap: dt.timedelta = dt.timedelta(minutes=1
     gaps = (paired.where(F.col("gap_start").isNotNull())
             .withColumn("gap_minutes", minutes)
             .where(F.col("gap_minutes") > min_gap.total_seconds() / 60.0)
-            .select("channel", "gap_start", F.col("started_at").alias("gap_end"), "gap_minutes"))
+            .select("channel", "gap_start", F.col("started_at").alias("gap_end"), "gap_minutes")
+            .checkpoint())
     failed = _max_earlier(polls.select("channel", "started_at", "status"), "channel", "started_at",
                           F.when(F.col("status") == OK, F.col("started_at")), "prev_ok")
     failed = failed.where(F.col("status") != OK).select("channel", F.col("prev_ok").alias("gap_start"),
@@ -143,12 +148,13 @@ def hourly_volume_anomalies(sightings: DataFrame, history_hours: int = 24,
     aggregated there, so the rolling statistics need no ordered window.
     """
     hour = F.date_trunc("hour", "fetched_at")
+    checkpoint_root(sightings.sparkSession)
     counts = (distinct_sightings(sightings).groupBy(hour.alias("hour"))
-              .agg(F.count(F.lit(1)).alias("sightings")))
+              .agg(F.count(F.lit(1)).alias("sightings")).checkpoint())
     span = counts.agg(F.min("hour").alias("lo"), F.max("hour").alias("hi"))
     hours = span.select(F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 HOUR"))).alias("hour"))
     filled = (hours.join(counts, "hour", "left")
-              .select("hour", F.coalesce("sightings", F.lit(0)).alias("sightings")))
+              .select("hour", F.coalesce("sightings", F.lit(0)).alias("sightings")).checkpoint())
     ahead = F.sequence(F.lit(1), F.lit(history_hours))
     sent = (filled.select("hour", "sightings", F.explode(ahead).alias("_k"))
             .select((F.col("hour") + F.make_dt_interval(F.lit(0), F.col("_k"))).alias("hour"),

@@ -50,25 +50,27 @@ def submission_quality_audit(sightings: DataFrame, channels: DataFrame,
     checked = (landed.withColumn("channel_key", channel_key(F.col("channel")))
                .join(names, "channel_key", "left"))
     created = F.col("created_utc")
-    counts = {
-        "repeated_landing": F.sum(F.col("_copies") - F.lit(1)),
-        "null_title": F.count(F.when(F.col("title").isNull(), True)),
-        "null_score": F.count(F.when(F.col("score").isNull(), True)),
-        "null_created": F.count(F.when(created.isNull(), True)),
-        "null_upvote_ratio": F.count(F.when(F.col("upvote_ratio").isNull(), True)),
-        "negative_score": F.count(F.when(F.col("score") < 0, True)),
-        "noncanonical_channel": F.count(F.when(F.col("channel") != F.col("channel_key"), True)),
-        "unknown_channel": F.count(F.when(F.col("_known").isNull(), True)),
-        "created_after_fetch": F.count(F.when(created > epoch_seconds(F.col("fetched_at")), True)),
+    flags = {
+        "null_title": F.col("title").isNull(),
+        "null_score": F.col("score").isNull(),
+        "null_created": created.isNull(),
+        "null_upvote_ratio": F.col("upvote_ratio").isNull(),
+        "negative_score": F.col("score") < 0,
+        "noncanonical_channel": F.col("channel") != F.col("channel_key"),
+        "unknown_channel": F.col("_known").isNull(),
+        "created_after_fetch": created > epoch_seconds(F.col("fetched_at")),
     }
-    per_record = checked.agg(*[c.alias(k) for k, c in counts.items()])
-    late = minutes_between(F.col("first_seen"), F.col("created")) > late_after_minutes
+    # Records, then posts, then one row: every count in one pass over the records.
     per_post = (checked.groupBy("post_id")
-                .agg(F.min("fetched_at").alias("first_seen"),
-                     F.max(epoch_to_timestamp(created)).alias("created"))
-                .agg(F.count(F.when(late, True)).alias("late_first_sighting")))
-    pairs = ", ".join(f"'{k}', CAST(coalesce({k}, 0) AS BIGINT)" for k in counts)
-    record_rows = per_record.selectExpr(f"stack({len(counts)}, {pairs}) AS (check, rows)")
-    post_rows = per_post.selectExpr("'late_first_sighting' AS check",
-                                    "CAST(late_first_sighting AS BIGINT) AS rows")
-    return record_rows.unionByName(post_rows)
+                .agg(F.sum(F.col("_copies") - F.lit(1)).alias("repeated_landing"),
+                     *[F.count(F.when(c, True)).alias(k) for k, c in flags.items()],
+                     F.min("fetched_at").alias("first_seen"),
+                     F.max(epoch_to_timestamp(created)).alias("created")))
+    late = minutes_between(F.col("first_seen"), F.col("created")) > late_after_minutes
+    names_in_order = ["repeated_landing", *flags, "late_first_sighting"]
+    totals = per_post.agg(F.sum("repeated_landing").alias("repeated_landing"),
+                          *[F.sum(k).alias(k) for k in flags],
+                          F.count(F.when(late, True)).alias("late_first_sighting"))
+    pairs = ", ".join(f"'{k}', CAST(coalesce({k}, 0) AS BIGINT)" for k in names_in_order)
+    return totals.selectExpr(f"stack({len(names_in_order)}, {pairs}) AS (check, rows)")
+

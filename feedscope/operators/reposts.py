@@ -4,7 +4,9 @@ Candidate pairs come from MinHash locality-sensitive hashing with banding
 (Broder, "On the resemblance and containment of documents", 1997; Leskovec,
 Rajaraman and Ullman, "Mining of Massive Datasets", ch. 3): a title's word set
 gets ``bands * rows`` min-hashes, and two sets become candidates when all
-``rows`` hashes of some band agree.  With 20 bands of 5 rows a pair with
+``rows`` hashes of some band agree.  With 10 bands of 4 rows a pair with
+Jaccard similarity 0.8 is a candidate with probability 1 - (1 - 0.8^4)^10,
+about 0.995, and a pair at 0.3 with probability under 0.08.  With 20 bands of 5 rows a pair with
 Jaccard similarity 0.8 is a candidate with probability 1 - (1 - 0.8^5)^20,
 above 0.999, while a pair at 0.3 collides with probability under 0.05.
 Every candidate is then verified with its exact Jaccard similarity, so each
@@ -22,9 +24,10 @@ from pyspark.sql import functions as F
 
 from feedscope.functions.text import word_set
 from feedscope.operators.graph import connected_components
+from feedscope.session import checkpoint_root
 
-BANDS = 20
-ROWS = 5
+BANDS = 10
+ROWS = 4
 
 
 def word_sets(posts: DataFrame, min_words: int = 3) -> DataFrame:
@@ -46,13 +49,17 @@ def similar_sets(sets: DataFrame, threshold: float = 0.8, bands: int = BANDS,
     post_id with that word set); pairs holds ``set_a < set_b`` with their exact
     Jaccard similarity at or above ``threshold``.
     """
+    checkpoint_root(sets.sparkSession)
+    # Word sets and signatures are read by several branches below; they are
+    # checkpointed once so the source table is scanned and hashed once.
+    sets = sets.checkpoint()
     distinct = sets.groupBy("words").agg(F.min("post_id").alias("set_id"))
-    members = sets.join(distinct, "words").select("post_id", "set_id")
     n = bands * rows
     signature = F.transform(
         F.sequence(F.lit(0), F.lit(n - 1)),
         lambda i: F.array_min(F.transform("words", lambda w: F.xxhash64(w, i))))
-    signed = distinct.select("set_id", "words", signature.alias("sig"))
+    signed = distinct.select("set_id", "words", signature.alias("sig")).checkpoint()
+    members = sets.join(signed.select("words", "set_id"), "words").select("post_id", "set_id")
     band_keys = signed.select(
         "set_id",
         F.posexplode(F.transform(F.sequence(F.lit(0), F.lit(bands - 1)),
@@ -63,7 +70,7 @@ def similar_sets(sets: DataFrame, threshold: float = 0.8, bands: int = BANDS,
                          & (F.col("a.set_id") < F.col("b.set_id")))
                   .select(F.col("a.set_id").alias("set_a"), F.col("b.set_id").alias("set_b"))
                   .distinct())
-    words = distinct.select("set_id", "words")
+    words = signed.select("set_id", "words")
     wa = words.toDF("set_a", "words_a")
     wb = words.toDF("set_b", "words_b")
     # Jaccard >= t needs the smaller set to hold at least t times the larger's words.
@@ -82,6 +89,7 @@ def repost_pairs(posts: DataFrame, threshold: float = 0.8, min_words: int = 3,
     """Pairs of different posts (post_a < post_b) whose titles' word sets have
     Jaccard similarity at or above ``threshold``."""
     members, pairs = similar_sets(word_sets(posts, min_words), threshold, bands, rows)
+    members = members.checkpoint()
     ma = members.toDF("post_x", "set_a")
     mb = members.toDF("post_y", "set_b")
     across = (pairs.join(ma, "set_a").join(mb, "set_b")
@@ -104,6 +112,7 @@ def repost_clusters(posts: DataFrame, threshold: float = 0.8, min_words: int = 3
     in the same component, and the cluster id is the smallest post id in it.
     """
     members, pairs = similar_sets(word_sets(posts, min_words), threshold, bands, rows)
+    members = members.checkpoint()
     components = connected_components(pairs, "set_a", "set_b").toDF("set_id", "component")
     copies = members.groupBy("set_id").agg(F.count(F.lit(1)).alias("_copies"))
     linked = (members.join(copies, "set_id").join(components, "set_id", "left")
