@@ -25,7 +25,8 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
     checkpoint_root(edges.sparkSession)
     both = (edges.select(F.col(src).alias("node"), F.col(dst).alias("other"))
             .unionByName(edges.select(F.col(dst).alias("node"), F.col(src).alias("other")))
-            .distinct())
+            .distinct()
+            .checkpoint())
     labels = both.groupBy("node").agg(F.least(F.min("other"), F.col("node")).alias("label"))
     labels = labels.checkpoint()
     for _ in range(MAX_ROUNDS):
