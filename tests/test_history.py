@@ -4,14 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-import pytest
-
 from feedscope.operators import history as H
 
 def _rows(spark, rows):
     return spark.createDataFrame(rows, "row_id bigint, text string, likes int, timestamp string")
 
 
+# History rows made up for the test, including unparseable and impossible times.
 HISTORY_ROWS = [
     (1, "old", 100, "2024-01-01 12:29:59"),
     (2, "edge", 10, "2024-01-01 12:30:00"),

@@ -14,6 +14,7 @@ def _history(spark, rows):
 
 
 def test_report_job_writes_ordered_report_and_status(spark):
+    # History rows made up for the test.
     rows = [(1, "a", 1, "2024-01-02 10:05:00"), (2, "b", 3, "2024-01-02 09:00:00"),
             (3, None, 5, "2024-01-02 10:59:59"), (4, "c", 1, "nope"), (5, "old", 9, "2023-12-01 00:00:00")]
     out = work_path(spark, "test_report")

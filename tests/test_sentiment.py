@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from feedscope.functions.sentiment import Lexicon, register_sentiment, sentiment
 
@@ -79,4 +78,3 @@ def test_lexicon_size_is_checked(spark):
         pass
     else:
         raise AssertionError("an oversized lexicon must be refused")
-    assert F is not None

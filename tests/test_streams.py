@@ -18,7 +18,7 @@ from feedscope.streaming.sinks import latest_per_key, run_available, start_files
 EMPTY = Lexicon()
 D = dt.datetime(2024, 1, 1)
 
-# Event times (and likes) of four micro-batches of 2024-01-01.
+# Event times (and likes) of four micro-batches of 2024-01-01, made up for the test.
 BATCHES = [
     [("12:00:30", 10), ("12:01:00", 20)],
     [("12:20:00", 5)],
