@@ -9,6 +9,8 @@ from feedscope.functions.sentiment import polarity_matched, register_sentiment,
 from feedscope.functions.text import tokens
 from feedscope.functions.times import epoch_to_timestamp
 from feedscope.operators import posts as P
+from feedscope.operators.history import likes_measures, recent_history
+from feedscope.plans.common import DEFAULT_AS_OF
 from feedscope.operators.ranking import top_n_per_group
 from feedscope.operators.windows import sliding_metrics
 from feedscope.plans.common import lexicon, table
@@ -111,3 +113,15 @@ def sliding_window_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
                              F.col("score").alias("likes"),
                              sentiment(lex, "title").alias("sentiment"))
     return sliding_metrics(posts)
+
+
+def hourly_sentiment_report(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """The hourly engagement report over the last day of the history table with
+    the hour's mean sentiment, as the live window metrics carry it."""
+    lex = lexicon(spark, data_dir)
+    recent = recent_history(table(spark, data_dir, "post_history"), as_of)
+    scored = recent.withColumn("sentiment", sentiment(lex, "text"))
+    return (scored.groupBy(F.date_trunc("hour", "time").alias("hour"))
+            .agg(F.count("text").alias("post_count"), F.avg("sentiment").alias("avg_sentiment"),
+                 *likes_measures(F.col("likes")))
+            .orderBy("hour"))

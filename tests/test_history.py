@@ -6,6 +6,7 @@ import datetime as dt
 
 from feedscope.operators import history as H
 
+
 def _rows(spark, rows):
     return spark.createDataFrame(rows, "row_id bigint, text string, likes int, timestamp string")
 
