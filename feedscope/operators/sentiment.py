@@ -1,0 +1,57 @@
+"""Sentiment scoring of whole tables, for lexicons of any size.
+
+A lexicon that fits the inline limit becomes one expression per row (see
+``feedscope.functions.sentiment``).  A larger one is joined instead: tokens
+are exploded with their two predecessors, polarity tokens are joined to their
+weights (and their predecessors to intensifiers and negators), and the
+contributions are regrouped per text.  Both follow the same rules.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from feedscope.functions.sentiment import CONTRACTION_NEGATION, MAX_INLINE_TERMS, load_lexicon, sentiment
+from feedscope.functions.text import tokens
+from feedscope.operators.joins import broadcast_if_small
+
+
+def score_by_join(df: DataFrame, keys: Sequence[str], text_col: str, lexicon_df: DataFrame,
+                  out_col: str = "sentiment") -> DataFrame:
+    """Add ``out_col`` to ``df`` (unique on ``keys``) by joining the lexicon."""
+    keys = list(keys)
+    lex = lexicon_df.select(F.lower("term").alias("term"), "kind", "weight")
+    pol = broadcast_if_small(lex.where(F.col("kind") == "polarity").select(F.col("term").alias("tok"),
+                                                                           F.col("weight").alias("_w")))
+    inten = broadcast_if_small(lex.where(F.col("kind") == "intensifier")
+                               .select(F.col("term").alias("_p1"), F.col("weight").alias("_iw")))
+    neg = broadcast_if_small(lex.where(F.col("kind") == "negator")
+                             .select(F.col("term").alias("_before"), F.col("weight").alias("_nw")))
+    toks = df.select(*keys, tokens(F.col(text_col)).alias("_toks"))
+    exploded = toks.select(*keys, "_toks", F.posexplode("_toks").alias("_i", "tok"))
+    exploded = exploded.select(*keys, "tok", F.get("_toks", F.col("_i") - 1).alias("_p1"),
+                               F.get("_toks", F.col("_i") - 2).alias("_p2"))
+    matched = exploded.join(pol, "tok").join(inten, "_p1", "left")
+    matched = matched.withColumn("_before", F.when(F.col("_iw").isNull(), F.col("_p1")).otherwise(F.col("_p2")))
+    matched = matched.join(neg, "_before", "left")
+    base = F.when(F.col("_iw").isNull(), F.col("_w").cast("double")).otherwise(
+        F.greatest(F.lit(-100.0), F.least(F.lit(100.0), F.col("_w") * F.col("_iw") / F.lit(100.0))))
+    negation = F.coalesce(F.col("_nw"), F.when(F.col("_before").endswith("n't"), F.lit(CONTRACTION_NEGATION)))
+    contribution = base * F.coalesce(negation / F.lit(100.0), F.lit(1.0))
+    per_text = (matched.groupBy(*keys)
+                .agg(F.sum(contribution).alias("_s"), F.count(F.lit(1)).alias("_n")))
+    score = F.when(F.col(text_col).isNull(), F.lit(None)).otherwise(
+        F.coalesce(F.col("_s") / F.col("_n") / F.lit(100.0), F.lit(0.0))).cast("float")
+    return df.join(per_text, keys, "left").withColumn(out_col, score).drop("_s", "_n")
+
+
+def score_table(df: DataFrame, keys: Sequence[str], text_col: str, lexicon_df: DataFrame,
+                out_col: str = "sentiment", max_inline_terms: int = MAX_INLINE_TERMS) -> DataFrame:
+    """Score ``df`` with the inline expression when the lexicon is small enough,
+    else by joining the lexicon."""
+    if lexicon_df.limit(max_inline_terms + 1).count() <= max_inline_terms:
+        return df.withColumn(out_col, sentiment(load_lexicon(lexicon_df, max_inline_terms), text_col))
+    return score_by_join(df, keys, text_col, lexicon_df, out_col)

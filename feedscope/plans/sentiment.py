@@ -12,15 +12,15 @@ from feedscope.operators import posts as P
 from feedscope.operators.history import likes_measures, recent_history
 from feedscope.plans.common import DEFAULT_AS_OF
 from feedscope.operators.ranking import top_n_per_group
+from feedscope.operators.sentiment import score_table
 from feedscope.operators.windows import sliding_metrics
 from feedscope.plans.common import lexicon, table
 
 
 def _scored_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct posts with channel key, title, creation time, final score and sentiment."""
-    lex = lexicon(spark, data_dir)
-    return (P.post_catalog(table(spark, data_dir, "submission_polls"))
-            .withColumn("sentiment", sentiment(lex, "title")))
+    return score_table(P.post_catalog(table(spark, data_dir, "submission_polls")), ["post_id"], "title",
+                       table(spark, data_dir, "sentiment_lexicon"))
 
 
 def current_labels(labels: DataFrame) -> DataFrame:

@@ -78,3 +78,22 @@ def test_lexicon_size_is_checked(spark):
         pass
     else:
         raise AssertionError("an oversized lexicon must be refused")
+
+
+def test_join_scorer_equals_inline_scorer(spark, sf001):
+    from feedscope.operators.posts import post_catalog
+    from feedscope.operators.sentiment import score_by_join, score_table
+    from feedscope.sources.tables import read_table
+    posts = post_catalog(read_table(spark, sf001, "submission_polls")).select("post_id", "title")
+    lexicon = read_table(spark, sf001, "sentiment_lexicon")
+    inline = {r.post_id: r.sentiment for r in score_table(posts, ["post_id"], "title", lexicon).collect()}
+    joined = {r.post_id: r.sentiment for r in score_by_join(posts, ["post_id"], "title", lexicon).collect()}
+    forced = {r.post_id: r.sentiment
+              for r in score_table(posts, ["post_id"], "title", lexicon, max_inline_terms=10).collect()}
+    assert inline.keys() == joined.keys() == forced.keys()
+    for key, value in inline.items():
+        if value is None:
+            assert joined[key] is None and forced[key] is None
+        else:
+            assert abs(joined[key] - value) < 1e-6 and abs(forced[key] - value) < 1e-6
+    assert sum(1 for v in inline.values() if v) > 100
