@@ -12,7 +12,7 @@ from feedscope.sources.history import (load_new_history_rows, read_history_store
 from feedscope.sources.tables import stream_table
 from feedscope.streaming.ingest import read_history_store as read_ingested
 from feedscope.streaming.ingest import start_ingest
-from feedscope.streaming.sinks import run_available
+from feedscope.streaming.sinks import run_available, state_partitions
 
 TOPIC_NAME = "social_posts"
 
@@ -41,9 +41,10 @@ def submission_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return the history rows."""
     base = work_path(spark, "submission_ingest")
     records = stream_table(spark, data_dir, "submission_polls")
-    query = start_ingest(records, table(spark, data_dir, "channels"),
-                         history_path=f"{base}/history", quarantine_path=f"{base}/quarantine",
-                         topic_location=f"{base}/topic", topic=TOPIC_NAME,
-                         checkpoint=f"{base}/checkpoint")
-    run_available(query)
+    with state_partitions(spark):
+        query = start_ingest(records, table(spark, data_dir, "channels"),
+                             history_path=f"{base}/history", quarantine_path=f"{base}/quarantine",
+                             topic_location=f"{base}/topic", topic=TOPIC_NAME,
+                             checkpoint=f"{base}/checkpoint")
+        run_available(query)
     return read_ingested(spark, f"{base}/history")

@@ -20,7 +20,8 @@ from feedscope.sources.topic import read_topic_stream, write_topic
 from feedscope.streaming import live
 from feedscope.streaming.newest import read_newest, start_newest_posts
 from feedscope.streaming.sinks import (latest_complete, latest_per_key, run_available,
-                                       start_complete_log, start_files, start_update_log)
+                                       start_complete_log, start_files, start_update_log,
+                                       state_partitions)
 
 TOPIC_NAME = "social_posts"
 
@@ -31,13 +32,15 @@ def _topic_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _update_log(spark: SparkSession, stream: DataFrame, name: str, keys: list[str]) -> DataFrame:
     base = work_path(spark, name)
-    run_available(start_update_log(stream, f"{base}/updates", f"{base}/checkpoint"))
+    with state_partitions(spark):
+        run_available(start_update_log(stream, f"{base}/updates", f"{base}/checkpoint"))
     return latest_per_key(spark, f"{base}/updates", keys)
 
 
 def _appended(spark: SparkSession, stream: DataFrame, name: str, mode: str = "append") -> DataFrame:
     base = work_path(spark, name)
-    run_available(start_files(stream, f"{base}/out", f"{base}/checkpoint", mode=mode))
+    with state_partitions(spark):
+        run_available(start_files(stream, f"{base}/out", f"{base}/checkpoint", mode=mode))
     return spark.read.parquet(f"{base}/out")
 
 
@@ -81,7 +84,8 @@ def stream_channel_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     stream = live.channel_sessions(_topic_stream(spark, data_dir))
     base = work_path(spark, "stream_channel_sessions")
-    run_available(start_complete_log(stream, f"{base}/results", f"{base}/checkpoint"))
+    with state_partitions(spark):
+        run_available(start_complete_log(stream, f"{base}/results", f"{base}/checkpoint"))
     return latest_complete(spark, f"{base}/results")
 
 
@@ -99,7 +103,8 @@ def stream_newest_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each channel's newest ten posts, refreshed after every micro-batch of sightings."""
     base = work_path(spark, "stream_newest_posts")
     sightings = stream_table(spark, data_dir, "submission_polls")
-    run_available(start_newest_posts(sightings, f"{base}/newest", f"{base}/checkpoint"))
+    with state_partitions(spark):
+        run_available(start_newest_posts(sightings, f"{base}/newest", f"{base}/checkpoint"))
     return read_newest(spark, f"{base}/newest")
 
 

@@ -9,6 +9,7 @@ final value is its row from the greatest batch id.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -81,3 +82,22 @@ def latest_complete(spark: SparkSession, path: str) -> DataFrame:
     log = spark.read.parquet(path)
     last = log.agg(F.max("batch_id")).collect()[0][0]
     return log.where(F.col("batch_id") == last).drop("batch_id")
+
+
+@contextmanager
+def state_partitions(spark: SparkSession, partitions: int | None = None):
+    """Start streams inside this block with ``partitions`` state partitions.
+
+    A stream fixes its number of state partitions when its checkpoint is first
+    created, from ``spark.sql.shuffle.partitions``.  The default here is the
+    cluster's default parallelism (its total task slots), so each slot holds
+    one state partition.  The session's setting is restored on exit.
+    """
+    partitions = partitions or spark.sparkContext.defaultParallelism
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(partitions))
+    try:
+        yield partitions
+    finally:
+        spark.conf.set(key, previous)
