@@ -74,3 +74,19 @@ def test_encoded_keys_and_nulls(spark):
     row = encode_posts(df).collect()[0]
     assert row.key is None
     assert bytes(row.value).decode() == '{"text":null,"likes":null,"timestamp":"%s"}' % T
+
+
+def test_quarantine_split_holds_every_message_once(spark, odd):
+    from feedscope.operators.messages import read_clean, read_quarantine, split_quarantine
+    from feedscope.session import work_path
+    from feedscope.sources.tables import read_table
+    topic = read_table(spark, odd, "topic_messages")
+    path = work_path(spark, "test_quarantine")
+    split_quarantine(topic, path)
+    clean, bad = read_clean(spark, path), read_quarantine(spark, path)
+    keys = clean.select("partition", "offset").unionByName(bad.select("partition", "offset"))
+    assert keys.count() == keys.distinct().count() == topic.select("partition", "offset").distinct().count()
+    decoded = decode_posts(topic, keep=("partition", "offset")).join(clean.select("partition", "offset"),
+                                                                      ["partition", "offset"])
+    assert sorted(map(tuple, clean.collect()), key=repr) == sorted(map(tuple, decoded.collect()), key=repr)
+    assert clean.where("text IS NULL OR likes IS NULL OR timestamp IS NULL").count() == 0
