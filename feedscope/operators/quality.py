@@ -34,6 +34,15 @@ def validate_submissions(sightings: DataFrame, channels: DataFrame) -> DataFrame
     return joined.withColumn("reason", reason).drop("_known")
 
 
+def split_submissions(sightings: DataFrame, channels: DataFrame, path: str) -> None:
+    """Write each distinct record once under ``outcome=valid`` or
+    ``outcome=quarantine`` (with its reason) of one Parquet folder."""
+    checked = validate_submissions(sightings, channels)
+    outcome = F.when(F.col("reason").isNull(), F.lit("valid")).otherwise(F.lit("quarantine"))
+    (checked.withColumn("outcome", outcome).drop("_known")
+     .write.mode("overwrite").partitionBy("outcome").parquet(path))
+
+
 def submission_quality_audit(sightings: DataFrame, channels: DataFrame,
                              late_after_minutes: float = 20.0) -> DataFrame:
     """Ten named data-quality counts over landed submission records.

@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedscope.operators import history as H
 from feedscope.plans.common import DEFAULT_AS_OF, table
+from feedscope.session import work_path
+
+log = logging.getLogger(__name__)
 
 
 def _history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,8 +37,15 @@ def report_input_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_engagement_report(spark: SparkSession, data_dir: str,
                              as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Post count and mean/max/min likes per clock hour over the last day before ``as_of``."""
-    return H.hourly_engagement_report(_history(spark, data_dir), as_of)
+    """Post count and mean/max/min likes per clock hour over the last day before
+    ``as_of``: read the history table, record the input status, write the
+    report ordered by hour and return it."""
+    from feedscope.plans.jobs import run_hourly_report
+    out = work_path(spark, "hourly_engagement_report")
+    status = run_hourly_report(_history(spark, data_dir), out, as_of)
+    log.info("hourly report input: %s rows read, %s valid, %s",
+             status.rows_read, status.valid_rows, status.status)
+    return spark.read.parquet(out).orderBy("hour")
 
 
 def hourly_report_backfill(spark: SparkSession, data_dir: str,

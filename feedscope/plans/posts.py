@@ -112,9 +112,11 @@ def duplicate_landing_removal(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def submission_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every distinct record with its channel key and rejection reason (NULL when valid)."""
-    checked = Q.validate_submissions(_sightings(spark, data_dir), table(spark, data_dir, "channels"))
-    return checked.select("sighting_id", "post_id", "channel_key", "reason")
+    """Write valid records and quarantined records with their reason, then
+    return every distinct record with its channel key and reason (NULL when valid)."""
+    path = work_path(spark, "submission_validation")
+    Q.split_submissions(_sightings(spark, data_dir), table(spark, data_dir, "channels"), path)
+    return spark.read.parquet(path).select("sighting_id", "post_id", "channel_key", "reason")
 
 
 def submission_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@ dimensions, and no Python in the hot path."""
 
 from __future__ import annotations
 
-from feedscope.plans import history, messages, posts, sentiment
+from feedscope.plans import messages, posts, sentiment
 
 
 def _plan(df) -> str:
@@ -16,7 +16,11 @@ def _final_plan(df) -> str:
 
 
 def test_lookback_reaches_the_scan(spark, sf001):
-    plan = _plan(history.hourly_engagement_report(spark, sf001))
+    import datetime as dt
+    from feedscope.operators.history import hourly_engagement_report
+    from feedscope.sources.tables import read_table
+    report = hourly_engagement_report(read_table(spark, sf001, "post_history"), dt.datetime(2026, 3, 1, 12, 30))
+    plan = _plan(report)
     assert "PushedFilters: [IsNotNull(timestamp), GreaterThanOrEqual(timestamp,2026-02-28)]" in plan
     assert "ReadSchema: struct<text:string,likes:int,timestamp:string>" in plan
 
