@@ -110,7 +110,8 @@ def forecast_features(sightings: DataFrame, channels: DataFrame, lexicon: Lexico
     order = F.struct("fetched_at", "sighting_id")
     first = F.min_by(F.struct("score", "num_comments", "upvote_ratio", "fetched_at"), order)
     final = F.max_by("score", F.when(F.col("score").isNotNull(), order))
-    per_post = (sightings.dropDuplicates(["sighting_id"]).groupBy("post_id")
+    needed = ["post_id", "channel", "title", "created_utc", "score", "num_comments", "upvote_ratio", "fetched_at"]
+    per_post = (sightings.select("sighting_id", *needed).distinct().groupBy("post_id")
                 .agg(F.max(F.lower(F.trim("channel"))).alias("channel"), F.max("title").alias("title"),
                      F.max(F.timestamp_seconds(F.floor("created_utc"))).alias("created"),
                      first.alias("_first"), final.alias("final_score")))

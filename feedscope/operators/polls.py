@@ -106,7 +106,7 @@ def landed_per_poll(sightings: DataFrame) -> DataFrame:
     """Per poll_id: distinct posts landed, and those with a creation time with
     their oldest and newest creation time (epoch seconds)."""
     created = F.col("created_utc")
-    return (distinct_sightings(sightings).groupBy("poll_id")
+    return (distinct_sightings(sightings, ["poll_id", "post_id", "created_utc"]).groupBy("poll_id")
             .agg(F.countDistinct("post_id").alias("landed"),
                  F.countDistinct(F.when(created.isNotNull(), F.col("post_id"))).alias("posts"),
                  F.min(created).alias("oldest"), F.max(created).alias("newest")))
@@ -149,7 +149,7 @@ def hourly_volume_anomalies(sightings: DataFrame, history_hours: int = 24,
     """
     hour = F.date_trunc("hour", "fetched_at")
     checkpoint_root(sightings.sparkSession)
-    counts = (distinct_sightings(sightings).groupBy(hour.alias("hour"))
+    counts = (distinct_sightings(sightings, ["fetched_at"]).groupBy(hour.alias("hour"))
               .agg(F.count(F.lit(1)).alias("sightings")).checkpoint())
     span = counts.agg(F.min("hour").alias("lo"), F.max("hour").alias("hi"))
     hours = span.select(F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 HOUR"))).alias("hour"))

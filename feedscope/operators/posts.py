@@ -17,9 +17,18 @@ from feedscope.functions.times import epoch_to_timestamp, minutes_between
 from feedscope.operators.ranking import top_n_per_group
 
 
-def distinct_sightings(sightings: DataFrame) -> DataFrame:
-    """Drop records that landed more than once; copies are identical."""
-    return sightings.dropDuplicates(["sighting_id"])
+def distinct_sightings(sightings: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """Drop records that landed more than once, keeping ``sighting_id`` and
+    ``columns`` (all columns when None).
+
+    Copies of a record are identical, so a distinct over the id and the needed
+    columns removes exactly the copies.  It plans as a hash aggregation over
+    only those columns, where a deduplication that keeps the first value of
+    every other column would sort the rows.
+    """
+    if columns is None:
+        return sightings.distinct()
+    return sightings.select("sighting_id", *[c for c in columns if c != "sighting_id"]).distinct()
 
 
 def normalize_posts(sightings: DataFrame) -> DataFrame:
@@ -46,7 +55,8 @@ def post_state(sightings: DataFrame) -> DataFrame:
     max_score the greatest non-NULL score.
     """
     latest = _latest(F.struct("score", "num_comments"))
-    return (distinct_sightings(sightings)
+    needed = ["post_id", "channel", "title", "author", "created_utc", "fetched_at", "score", "num_comments"]
+    return (distinct_sightings(sightings, needed)
             .groupBy("post_id")
             .agg(F.max(channel_key(F.col("channel"))).alias("channel"),
                  F.max("title").alias("title"),
@@ -71,7 +81,8 @@ def post_catalog(sightings: DataFrame) -> DataFrame:
     non-NULL score.
     """
     scored = F.when(F.col("score").isNotNull(), F.struct("fetched_at", "sighting_id"))
-    return (distinct_sightings(sightings)
+    needed = ["post_id", "channel", "title", "created_utc", "fetched_at", "score"]
+    return (distinct_sightings(sightings, needed)
             .groupBy("post_id")
             .agg(F.max(channel_key(F.col("channel"))).alias("channel"),
                  F.max("title").alias("title"),
@@ -86,7 +97,8 @@ def newest_posts(sightings: DataFrame, n: int = 10,
     Posts are ranked by creation time, then greater post_id; posts without a
     creation time are skipped.  likes is the score of the post's latest sighting.
     """
-    df = distinct_sightings(sightings).withColumn("channel", channel_key(F.col("channel")))
+    needed = ["post_id", "channel", "title", "created_utc", "fetched_at", "score"]
+    df = distinct_sightings(sightings, needed).withColumn("channel", channel_key(F.col("channel")))
     if channels is not None:
         df = df.where(F.col("channel").isin([c.strip().lower() for c in channels]))
     latest = _latest(F.struct("title", "score"))
@@ -108,7 +120,7 @@ def score_growth(sightings: DataFrame) -> DataFrame:
     times.  first_seen is the fetch time of the first scored sighting.
     """
     order = F.struct("fetched_at", "sighting_id")
-    per_post = (distinct_sightings(sightings)
+    per_post = (distinct_sightings(sightings, ["post_id", "channel", "score", "fetched_at"])
                 .where(F.col("score").isNotNull())
                 .groupBy("post_id")
                 .agg(F.max(channel_key(F.col("channel"))).alias("channel"),

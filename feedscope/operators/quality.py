@@ -19,7 +19,8 @@ def known_channels(channels: DataFrame) -> DataFrame:
     return channels.select(channel_key(F.col("name")).alias("channel_key")).distinct()
 
 
-def validate_submissions(sightings: DataFrame, channels: DataFrame) -> DataFrame:
+def validate_submissions(sightings: DataFrame, channels: DataFrame,
+                         columns: list[str] | None = None) -> DataFrame:
     """Each distinct sighting with its channel key and rejection reason (NULL when valid).
 
     A record is valid when its channel key is a known channel name and its
@@ -27,7 +28,9 @@ def validate_submissions(sightings: DataFrame, channels: DataFrame) -> DataFrame
     make a record invalid.
     """
     names = broadcast_if_small(known_channels(channels).withColumn("_known", F.lit(True)))
-    keyed = distinct_sightings(sightings).withColumn("channel_key", channel_key(F.col("channel")))
+    kept = None if columns is None else ["post_id", "channel", "created_utc", *columns]
+    keyed = (distinct_sightings(sightings, kept)
+             .withColumn("channel_key", channel_key(F.col("channel"))))
     joined = keyed.join(names, "channel_key", "left")
     reason = (F.when(F.col("_known").isNull(), F.lit("unknown_channel"))
               .when(F.col("created_utc").isNull(), F.lit("missing_created")))
@@ -52,9 +55,11 @@ def submission_quality_audit(sightings: DataFrame, channels: DataFrame,
     first fetch came over ``late_after_minutes`` after creation.  Copies are
     counted in the same aggregation that removes them.
     """
-    others = [c for c in sightings.columns if c != "sighting_id"]
-    landed = (sightings.groupBy("sighting_id")
-              .agg(F.count(F.lit(1)).alias("_copies"), *[F.first(c).alias(c) for c in others]))
+    # Copies are identical, so grouping by the id and the checked columns counts them
+    # with a hash aggregation.
+    checked_columns = ["post_id", "channel", "title", "score", "upvote_ratio", "created_utc", "fetched_at"]
+    landed = (sightings.groupBy("sighting_id", *checked_columns)
+              .agg(F.count(F.lit(1)).alias("_copies")))
     names = broadcast_if_small(known_channels(channels).withColumn("_known", F.lit(True)))
     checked = (landed.withColumn("channel_key", channel_key(F.col("channel")))
                .join(names, "channel_key", "left"))

@@ -95,7 +95,7 @@ def score_percentiles_by_channel(spark: SparkSession, data_dir: str) -> DataFram
 def hourly_report_by_channel(spark: SparkSession, data_dir: str,
                              as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """The hourly engagement report per channel over sightings of the last day."""
-    posts = (P.distinct_sightings(_sightings(spark, data_dir))
+    posts = (P.distinct_sightings(_sightings(spark, data_dir), ["channel", "title", "score", "created_utc"])
              .where(F.col("created_utc").isNotNull())
              .select(channel_key(F.col("channel")).alias("channel"),
                      F.col("title").alias("text"), F.col("score").alias("likes"),
@@ -127,7 +127,7 @@ def submission_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_distinct_posts_hourly(spark: SparkSession, data_dir: str,
                                  rsd: float = 0.02) -> DataFrame:
     """Per channel and fetch hour: exact sightings and estimated distinct posts (HyperLogLog++)."""
-    df = P.distinct_sightings(_sightings(spark, data_dir))
+    df = P.distinct_sightings(_sightings(spark, data_dir), ["channel", "fetched_at", "post_id"])
     return (df.groupBy(channel_key(F.col("channel")).alias("channel"),
                        F.date_trunc("hour", "fetched_at").alias("hour"))
             .agg(F.count(F.lit(1)).alias("sightings"),

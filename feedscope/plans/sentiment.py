@@ -108,7 +108,8 @@ def extreme_posts_daily(spark: SparkSession, data_dir: str, n: int = 5) -> DataF
 def sliding_window_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Batch 5-minute windows sliding by 1 minute over normalised sightings."""
     lex = lexicon(spark, data_dir)
-    sightings = P.distinct_sightings(table(spark, data_dir, "submission_polls"))
+    sightings = P.distinct_sightings(table(spark, data_dir, "submission_polls"),
+                                     ["created_utc", "score", "title"])
     posts = sightings.select(epoch_to_timestamp(F.col("created_utc")).alias("timestamp"),
                              F.col("score").alias("likes"),
                              sentiment(lex, "title").alias("sentiment"))

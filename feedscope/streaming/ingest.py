@@ -62,7 +62,7 @@ class IngestBatch:
         self.topic_format = topic_format
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch = batch.dropDuplicates(["sighting_id"]).persist()
+        batch = batch.distinct().persist()
         try:
             valid = batch.where(F.col("reason").isNull()).select(*INGESTED_COLUMNS)
             valid.write.mode("overwrite").parquet(batch_folder(self.history_path, batch_id))
