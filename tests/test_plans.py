@@ -27,8 +27,10 @@ def test_lookback_reaches_the_scan(spark, sf001):
 
 def test_projection_is_pruned(spark, sf001):
     plan = _plan(posts.top_posts_daily(spark, sf001))
-    assert "ReadSchema: struct<sighting_id:bigint,channel:string,post_id:bigint,title:string,score:int" in plan
-    assert "upvote_ratio" not in plan
+    # Only the columns the ranking uses are read; landing copies cannot change a
+    # maximum, so the deduplication folds away as well.
+    assert "ReadSchema: struct<channel:string,post_id:bigint,title:string,score:int,created_utc:double>" in plan
+    assert "upvote_ratio" not in plan and "author" not in plan
 
 
 def test_top_k_limits_before_the_shuffle(spark, sf001):
