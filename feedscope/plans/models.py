@@ -45,7 +45,9 @@ def sentiment_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     model, labels = M.train_sentiment_classifier(labelled, lex)
     posts = _posts(spark, data_dir).where(F.col("title").isNotNull()).select("post_id", "title")
     predictions = M.classify_titles(model, labels, posts, lex)
-    quality = M.held_out_accuracy(predictions, labelled).first()
+    # Accuracy needs predictions for the labelled posts only.
+    labelled_predictions = M.classify_titles(model, labels, labelled.select("post_id", "title"), lex)
+    quality = M.held_out_accuracy(labelled_predictions, labelled).first()
     log.info("sentiment classifier held-out accuracy %s (majority share %s, %s posts)",
              quality.accuracy, quality.majority_share, quality.held_out_posts)
     return predictions
