@@ -11,7 +11,8 @@ connected component of its links.
 * Texts that agree on a whole band share a bucket.  A bucket's texts are
   compared with one centre, not with each other.  Later passes take new
   centres and compare only texts whose components still differ; the last pass
-  compares what is left across components, so no link between them is lost.
+  finds what is left across components by their rarest shingles, so no link
+  between them is lost.
 * Every link is confirmed on the full shingle sets.
 """
 
@@ -114,6 +115,28 @@ def components(nodes: DataFrame, links: DataFrame, folder: str, name: str) -> Da
         "id", F.coalesce("component", "id").alias("component"))
 
 
+def _prefix_pairs(rest: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs across components that can reach the threshold.
+
+    Each set is put in order of how few texts have a shingle.  Two sets as
+    similar as asked share one among the first ``n - percent * n + 1`` of
+    both.  In a large group of edited copies these are the edits, so copies
+    with different edits don't meet.
+    """
+    items = rest.join(sets, "id").select("id", "component", "n_shingles", F.explode("shingles").alias("shingle"))
+    seen = items.groupBy("shingle").agg(F.count("*").alias("seen"))
+    size = F.size("items")
+    first = items.join(seen, "shingle").groupBy("id", "component").agg(
+        F.sort_array(F.collect_list(F.struct("seen", "shingle"))).alias("items")).select(
+        "id", "component", size.alias("n"), F.explode(F.slice(
+            "items", F.lit(1), (size - F.ceil(size * percent / 100) + 1).cast("int"))).alias("item")).where("item.seen > 1")
+    one = first.select("id", "component", "n", "item.shingle")
+    other = first.select(F.col("id").alias("b"), F.col("component").alias("cb"), F.col("n").alias("nb"), "item.shingle")
+    return one.join(other, "shingle").where(
+        (F.col("component") < F.col("cb")) & (100 * F.least("n", "nb") >= percent * F.greatest("n", "nb"))).select(
+        F.least("id", "b").alias("a"), F.greatest("id", "b").alias("b"))
+
+
 def near_duplicate_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                               percent: int = 85) -> DataFrame:
     """``(id_col, n_shingles, component_id, kept)`` for every row of ``docs``.
@@ -136,7 +159,9 @@ def near_duplicate_components(docs: DataFrame, id_col: str = "doc_id", text_col:
                      folder, "groups")
     buckets = groups.select(F.col("rep").alias("id"), "n_shingles", F.posexplode("bands").alias("band", "key"))
     shared = buckets.groupBy("band", "key").agg(F.count("*").alias("n")).where("n > 1")
-    buckets = _stored(buckets.join(shared, ["band", "key"]), folder, "buckets")
+    buckets = _stored(buckets.join(shared, ["band", "key"]), folder, "shared")
+    neighbours = buckets.groupBy("id").agg(F.sum("n").alias("near"))
+    buckets = _stored(buckets.drop("n").join(neighbours, "id"), folder, "buckets")
 
     members = buckets.select("id").distinct()
     sets = _stored(source.join(members, "id").groupBy("id").agg(F.min("text").alias("text"))
@@ -157,7 +182,8 @@ def near_duplicate_components(docs: DataFrame, id_col: str = "doc_id", text_col:
     for step in range(STAR_PASSES + 1):
         state = buckets.join(labels, "id")
         if step < STAR_PASSES:
-            centre = F.min(F.struct(F.xxhash64("id", F.lit(step)).alias("h"), "id", "n_shingles", "component"))
+            turn = F.pmod(F.xxhash64("id"), F.lit(STAR_PASSES)) == step
+            centre = F.max(F.struct((turn | F.lit(step == 0)).alias("turn"), "near", "id", "n_shingles", "component"))
             stars = state.groupBy("band", "key").agg(centre.alias("c"))
             pairs = state.join(stars, ["band", "key"]).where(
                 (F.col("component") != F.col("c.component")) & close("n_shingles", "c.n_shingles")).select(
@@ -165,13 +191,9 @@ def near_duplicate_components(docs: DataFrame, id_col: str = "doc_id", text_col:
         else:
             mixed = state.groupBy("band", "key").agg(
                 F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo < hi").select("band", "key")
-            rest = state.join(mixed, ["band", "key"])
-            other = rest.select("band", "key", F.col("id").alias("b"), F.col("n_shingles").alias("nb"),
-                                F.col("component").alias("cb"))
-            pairs = rest.join(other, ["band", "key"]).where(
-                (F.col("component") < F.col("cb")) & close("n_shingles", "nb")).select(
-                F.least("id", "b").alias("a"), F.greatest("id", "b").alias("b"))
-        found = confirmed(pairs.distinct(), f"links-{step}")
+            rest = state.join(mixed, ["band", "key"]).select("id", "n_shingles", "component").distinct()
+            pairs = _prefix_pairs(rest, sets, percent)
+        found = confirmed(_stored(pairs.distinct(), folder, f"pairs-{step}"), f"links-{step}")
         links = found if links is None else links.union(found)
         labels = _stored(components(members, links, folder, f"step-{step}"), folder, f"labels-{step}")
 

@@ -10,11 +10,11 @@ form a segment.  Windows with different anchors differ, so only segments that
 share an anchor need comparing, and equal segments are compared once.
 
 Segments that share an anchor without being equal are compared by merging
-Burrows-Wheeler transforms.  Each shard of them is transformed by itself.  The
-merge starts from the shards one after the other and refines how their
-suffixes interleave: one stable sort by the preceding symbol extends the
-prefix by which suffixes are in order by one byte.  Suffixes that stay in one
-interval for 100 rounds share 100 bytes.  No suffix is sorted again.
+Burrows-Wheeler transforms.  Two shards of them are transformed by themselves.
+The merge starts with one shard after the other and refines how their suffixes
+interleave: one stable sort by the two bytes before each suffix extends the
+prefix by which suffixes are in order by two bytes.  Suffixes that stay in one
+interval for 50 rounds share 100 bytes.  No suffix is sorted again.
 """
 
 from __future__ import annotations
@@ -34,7 +34,6 @@ from feedscope.session import work_path
 LENGTH = 100
 ANCHOR = 28
 WINDOWS = LENGTH - ANCHOR + 1
-SHARD_BYTES = 1 << 19
 #: Distinct segments around one anchor beyond which its windows are dealt out singly.
 HOT_ANCHOR = 20_000
 
@@ -85,44 +84,45 @@ def _segment_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def transform(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Suffix order of a text by its first 128 symbols, and the symbol before each suffix.
+    """Suffix order of a text by its first 128 bytes, and the pair of bytes before each suffix.
 
-    The text is cyclic.  Ranks by 8 symbols come from one sort, and each
+    The text is cyclic.  Ranks by 8 bytes come from one sort, and each
     further sort doubles their length.
     """
     rank = np.zeros(len(text), np.uint64)
     for k in range(8):
         rank = rank << np.uint64(8) | np.roll(text, -k).astype(np.uint64)
+    pairs = np.roll(text, 2).astype(np.uint16) << np.uint16(8) | np.roll(text, 1)
     size = 8
     while True:
-        order = np.argsort(rank, kind="stable")
+        order = np.argsort(rank)
         if size >= 128:
-            return order, text[order - 1]
-        new = np.ones(len(text), np.uint64)
-        new[0] = 0
-        new[1:] = rank[order[1:]] != rank[order[:-1]]
+            return order, pairs[order]
+        ordered = rank[order]
+        new = np.zeros(len(text), np.uint64)
+        new[1:] = ordered[1:] != ordered[:-1]
         rank[order] = np.cumsum(new, dtype=np.uint64)
         rank = rank << np.uint64(32) | np.roll(rank, -size)
         size *= 2
 
 
-def merge(transforms: list[np.ndarray], length: int = LENGTH) -> tuple[np.ndarray, np.ndarray]:
-    """Interleave transforms: the shard of each merged suffix, and its interval.
+def merge(first: np.ndarray, second: np.ndarray, length: int = LENGTH) -> tuple[np.ndarray, np.ndarray]:
+    """Interleave two transforms: which suffixes are the second's, and the interval of each.
 
-    Suffixes in one interval share their first ``length`` symbols.
+    Suffixes in one interval share their first ``length`` bytes, an even
+    number, as a symbol is a pair of bytes.
     """
-    shard = np.repeat(np.arange(len(transforms), dtype=np.uint8), [len(t) for t in transforms])
-    symbols = np.concatenate(transforms)
-    interval = np.zeros(len(symbols), np.int32)
-    before = np.empty_like(symbols)
-    for _ in range(length):
-        before[np.argsort(shard, kind="stable")] = symbols
+    other = np.repeat([False, True], [len(first), len(second)])
+    interval = np.zeros(len(other), np.int32)
+    before = np.empty(len(other), np.uint16)
+    for _ in range(length // 2):
+        before[~other], before[other] = first, second
         order = np.argsort(before, kind="stable")
-        shard, interval, sorted_symbols = shard[order], interval[order], before[order]
-        new = (interval[1:] != interval[:-1]) | (sorted_symbols[1:] != sorted_symbols[:-1])
+        other, interval, symbols = other[order], interval[order], before[order]
+        new = (interval[1:] != interval[:-1]) | (symbols[1:] != symbols[:-1])
         interval[0] = 0
         np.cumsum(new, out=interval[1:])
-    return shard, interval
+    return other, interval
 
 
 def earlier_windows(strings: list[bytes]) -> list[np.ndarray]:
@@ -132,13 +132,11 @@ def earlier_windows(strings: list[bytes]) -> list[np.ndarray]:
     """
     ends = np.cumsum([len(s) + 1 for s in strings])
     text = np.frombuffer(b"\xff".join(strings) + b"\xff", np.uint8) + np.uint8(1)
-    shards = min(255, len(text) // SHARD_BYTES + 2)
-    cuts = [0, *(int(ends[min(len(ends) - 1, np.searchsorted(ends, k * len(text) // shards))])
-                 for k in range(1, shards)), len(text)]
-    parts = [(a, *transform(text[a:b])) for a, b in zip(cuts[:-1], cuts[1:], strict=True) if b > a]
-    shard, interval = merge([symbols for _, _, symbols in parts])
+    half = int(ends[np.searchsorted(ends, len(text) // 2)]) if len(strings) > 1 else 0
+    (low, low_symbols), (high, high_symbols) = transform(text[:half]), transform(text[half:])
+    other, interval = merge(low_symbols, high_symbols)
     suffix = np.empty(len(text), np.int64)
-    suffix[np.argsort(shard, kind="stable")] = np.concatenate([a + order for a, order, _ in parts])
+    suffix[~other], suffix[other] = low, high + half
     owner = np.searchsorted(ends, suffix, "right")
     whole = suffix + LENGTH < ends[owner]
     suffix, interval = suffix[whole], interval[whole]
@@ -221,8 +219,10 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         return df.sparkSession.read.schema(df.schema).parquet(f"{folder}/{name}")
 
     text = F.col(text_col).cast("string")
-    source = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(-2**63)).alias("id"),
-                         F.xxhash64(text).alias("version"), text.alias("text"))
+    ids = F.coalesce(F.col(id_col).cast("long"), F.lit(-2**63)).alias("id")
+    repeated = docs.select(ids).groupBy("id").count().where("count > 1").limit(1).count()
+    version = F.xxhash64(text) if repeated else F.lit(0).cast("long")  # tells rows with one id apart
+    source = docs.select(ids, version.alias("version"), text.alias("text"))
     cut = source.mapInArrow(_segment_rows, "anchor long, segment long, id long, version long, start int, n int")
     shared = cut.groupBy("anchor").agg(F.count("*").alias("seen")).where("seen > 1").select("anchor")
     found = stored(cut.join(shared, "anchor"), "segments")
