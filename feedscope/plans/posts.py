@@ -124,14 +124,17 @@ def submission_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.submission_quality_audit(_sightings(spark, data_dir), table(spark, data_dir, "channels"))
 
 
-def approx_distinct_posts_hourly(spark: SparkSession, data_dir: str,
-                                 rsd: float = 0.02) -> DataFrame:
-    """Per channel and fetch hour: exact sightings and estimated distinct posts (HyperLogLog++)."""
+def approx_distinct_posts_hourly(spark: SparkSession, data_dir: str, log_buckets: int = 14) -> DataFrame:
+    """Per channel and fetch hour: exact sightings and estimated distinct posts.
+
+    A HyperLogLog sketch counts small hours exactly; its standard error for
+    large ones is 0.8 % with 2**14 buckets.
+    """
     df = P.distinct_sightings(_sightings(spark, data_dir), ["channel", "fetched_at", "post_id"])
     return (df.groupBy(channel_key(F.col("channel")).alias("channel"),
                        F.date_trunc("hour", "fetched_at").alias("hour"))
             .agg(F.count(F.lit(1)).alias("sightings"),
-                 F.approx_count_distinct("post_id", rsd).alias("approx_posts")))
+                 F.hll_sketch_estimate(F.hll_sketch_agg("post_id", log_buckets)).alias("approx_posts")))
 
 
 def top_terms_daily(spark: SparkSession, data_dir: str, n: int = 10,

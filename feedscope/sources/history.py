@@ -1,8 +1,8 @@
 """The history store: post rows partitioned by UTC date, and incremental loads.
 
-The store is Parquet partitioned by ``date``.  Writes replace only the dates
-they carry (dynamic partition overwrite), so rerunning a write for the same
-input leaves the store unchanged, and reads that filter on ``date`` list and
+The store is Parquet partitioned by load and ``date``.  A write adds its rows
+under its load id.  Writing a load again replaces that load only, so a rerun
+leaves the store unchanged, and reads that filter on ``date`` list and
 open only those partitions.
 """
 
@@ -19,12 +19,15 @@ from feedscope.operators.history import with_parsed_time
 HISTORY_STORE_COLUMNS = ["row_id", "text", "likes", "time", "date"]
 
 
-def write_history_store(rows: DataFrame, path: str) -> None:
-    """Store ``row_id, text, likes, time`` rows partitioned by the UTC date of time."""
+def write_history_store(rows: DataFrame, path: str, load_id: str = "0") -> None:
+    """Add ``row_id, text, likes, time`` rows as one load, partitioned by the UTC date of time.
+
+    Rows of one date go to one task, or to several where there are many.
+    """
     (rows.withColumn("date", F.to_date("time"))
-     .repartition("date")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("date").parquet(path))
+     .hint("rebalance", "date")
+     .write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .partitionBy("date").parquet(f"{path.rstrip('/')}/load={load_id}"))
 
 
 def read_history_store(spark: SparkSession, path: str,

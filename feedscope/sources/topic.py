@@ -39,7 +39,7 @@ def read_topic_stream(spark: SparkSession, location: str, topic: str | None = No
         if topic is None:
             raise ValueError("a Kafka topic name is required")
         start = "earliest"
-        if starting_offsets:
+        if starting_offsets is not None:
             start = json.dumps({topic: {str(p): int(o) for p, o in starting_offsets.items()}})
         reader = (spark.readStream.format(KAFKA)
                   .option("kafka.bootstrap.servers", location)
@@ -55,7 +55,7 @@ def read_topic_stream(spark: SparkSession, location: str, topic: str | None = No
 
 def _from_offsets(df: DataFrame, spark: SparkSession,
                   starting_offsets: dict[int, int] | None) -> DataFrame:
-    if not starting_offsets:
+    if starting_offsets is None:
         return df
     if len(starting_offsets) > MAX_TOPIC_PARTITIONS:
         raise ValueError("more topic partitions than a start-offset map can hold")
@@ -68,10 +68,12 @@ def start_offsets_at(topic_rows: DataFrame, start_time) -> DataFrame:
     """Per partition, the first offset whose send time is at or after ``start_time``.
 
     Send times never fall as offsets rise within a partition, so every later
-    offset is at or after ``start_time`` too.
+    offset is at or after ``start_time`` too.  A partition without such a
+    message starts at its end: nothing of it is read again.
     """
-    return (topic_rows.where(F.col("timestamp") >= F.lit(start_time))
-            .groupBy("partition").agg(F.min("offset").alias("start_offset")))
+    late = F.when(F.col("timestamp") >= F.lit(start_time), F.col("offset"))
+    return topic_rows.groupBy("partition").agg(
+        F.coalesce(F.min(late), F.max("offset") + 1).alias("start_offset"))
 
 
 def replay_from(topic_rows: DataFrame, start_time) -> DataFrame:

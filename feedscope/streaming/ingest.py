@@ -8,12 +8,16 @@ Each micro-batch fans out to three sinks through ``foreachBatch``:
   retried batch republishes);
 * the quarantine, with the reason each rejected record failed.
 
-Records landed twice are removed by a streaming deduplication on
-``sighting_id`` whose state the fetch-time watermark bounds.
+A record that landed before is dropped, however late its copy arrives: each
+batch looks up its sighting ids among those stored for the same fetch dates.
+Copies carry the same fetch time, so no other date has to be read.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -37,17 +41,22 @@ def validated(records: DataFrame, channels: DataFrame) -> DataFrame:
     reason = (F.when(F.col("_known").isNull(), F.lit("unknown_channel"))
               .when(F.col("created_utc").isNull(), F.lit("missing_created")))
     return joined.select(
-        "sighting_id", "post_id", "channel_key",
+        "sighting_id", "post_id", "channel_key", F.to_date("fetched_at").alias("fetch_date"),
         F.col("channel_key").alias("channel"),
         F.col("title").alias("text"), F.col("score").alias("likes"),
         epoch_to_timestamp(F.col("created_utc")).alias("timestamp"),
         reason.alias("reason"))
 
 
-def dedup_landings(records: DataFrame, horizon: str = "6 hours") -> DataFrame:
-    """Drop repeated landings of a sighting within ``horizon`` of its fetch time."""
-    return (records.withWatermark("fetched_at", horizon)
-            .dropDuplicatesWithinWatermark(["sighting_id"]))
+def stored_ids(spark: SparkSession, path: str, batch_id: int, dates: list[dt.date]) -> DataFrame | None:
+    """Sighting ids that other batches stored for these fetch dates; None before the first write."""
+    try:
+        stored = spark.read.schema("sighting_id long, batch_id long, fetch_date date").parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+    return stored.where(F.col("fetch_date").isin(dates) & (F.col("batch_id") != batch_id)).select("sighting_id")
 
 
 class IngestBatch:
@@ -63,23 +72,35 @@ class IngestBatch:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         batch = batch.distinct().persist()
+        new = batch
         try:
-            valid = batch.where(F.col("reason").isNull()).select(*INGESTED_COLUMNS)
-            valid.write.mode("overwrite").parquet(batch_folder(self.history_path, batch_id))
-            (batch.where(F.col("reason").isNotNull())
-             .select("sighting_id", "post_id", "channel_key", "reason")
-             .write.mode("overwrite").parquet(batch_folder(self.quarantine_path, batch_id)))
+            dates = [r[0] for r in batch.select("fetch_date").distinct().collect()]
+            for path in (self.history_path, self.quarantine_path):
+                known = stored_ids(batch.sparkSession, path, batch_id, dates)
+                if known is not None:
+                    new = new.join(known, "sighting_id", "left_anti")
+            valid = new.where(F.col("reason").isNull()).select(*INGESTED_COLUMNS, "fetch_date")
+            self._store(valid, self.history_path, batch_id)
+            self._store(new.where(F.col("reason").isNotNull())
+                        .select("sighting_id", "post_id", "channel_key", "reason", "fetch_date"),
+                        self.quarantine_path, batch_id)
             write_topic(encode_posts(valid), self.topic_location, self.topic, self.topic_format)
         finally:
             batch.unpersist()
 
+    @staticmethod
+    def _store(rows: DataFrame, path: str, batch_id: int) -> None:
+        """Write a batch's own folder, replacing what a stopped attempt left there."""
+        (rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+         .partitionBy("fetch_date").parquet(batch_folder(path, batch_id)))
+
 
 def start_ingest(records: DataFrame, channels: DataFrame, history_path: str,
                  quarantine_path: str, topic_location: str, topic: str, checkpoint: str,
                  topic_format: str = "parquet", available_now: bool = True,
-                 processing_time: str = "1 minute", horizon: str = "6 hours") -> StreamingQuery:
+                 processing_time: str = "1 minute") -> StreamingQuery:
     """Start the ingest stream over landed ``records`` (a streaming DataFrame)."""
-    stream = validated(dedup_landings(records, horizon), channels)
+    stream = validated(records, channels)
     writer = (stream.writeStream
               .foreachBatch(IngestBatch(history_path, quarantine_path, topic_location, topic,
                                         topic_format))
@@ -91,4 +112,5 @@ def start_ingest(records: DataFrame, channels: DataFrame, history_path: str,
 
 def read_history_store(spark: SparkSession, history_path: str) -> DataFrame:
     """The ingested history rows (all committed batches)."""
-    return spark.read.parquet(history_path).select(*INGESTED_COLUMNS)
+    schema = "sighting_id long, channel string, text string, likes int, timestamp timestamp"
+    return spark.read.schema(schema).parquet(history_path)

@@ -65,3 +65,21 @@ def test_retried_batch_replaces_its_history_folder(spark, odd):
     first = read_history_store(spark, f"{base}/history").count()
     sink(batch, 7)
     assert read_history_store(spark, f"{base}/history").count() == first
+
+
+def test_late_record_in_a_later_batch_is_stored_once(spark, odd):
+    base = work_path(spark, "test_ingest_late")
+    channels = read_table(spark, odd, "channels")
+    sightings = (validated(read_table(spark, odd, "submission_polls"), channels).where("reason IS NULL")
+                 .select("sighting_id").join(read_table(spark, odd, "submission_polls"), "sighting_id")
+                 .dropDuplicates(["sighting_id"]).select(*[f.name for f in SUBMISSION.fields]))
+    ordered = sightings.orderBy(F.col("fetched_at").desc()).limit(3000).orderBy("fetched_at").cache()
+    last, first = ordered.orderBy(F.col("fetched_at").desc()).limit(5), ordered.limit(5)
+    _land(last, f"{base}/landing", 0)
+    _land(first, f"{base}/landing", 1)  # fetched long before the records already stored
+    _run(spark, base, channels)
+    _land(last.union(first), f"{base}/landing", 2)
+    _run(spark, base, channels)
+    assert first.agg(F.max("fetched_at")).first()[0] < last.agg(F.min("fetched_at")).first()[0]
+    stored = [r[0] for r in read_history_store(spark, f"{base}/history").select("sighting_id").collect()]
+    assert sorted(stored) == sorted(r.sighting_id for r in last.union(first).collect())

@@ -76,3 +76,13 @@ def test_post_state_merge_is_order_free_and_idempotent(spark, odd):
     merge_sightings(spark, path, parts[0])
     got = _sorted(read_post_state(spark, path).collect())
     assert got == _sorted(post_state(sightings).collect())
+
+
+def test_second_load_to_a_date_keeps_the_first(spark):
+    path = work_path(spark, "test_history_loads")
+    at = dt.datetime(2026, 2, 10, 8)
+    load = lambda row_id: spark.createDataFrame([(row_id, "a", 1, at)], "row_id long, text string, likes int, time timestamp")
+    write_history_store(load(1), path, "first")
+    write_history_store(load(2), path, "second")
+    write_history_store(load(2), path, "second")
+    assert sorted(r.row_id for r in read_history_store(spark, path).collect()) == [1, 2]
