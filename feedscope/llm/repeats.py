@@ -222,6 +222,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     ids = F.coalesce(F.col(id_col).cast("long"), F.lit(-2**63)).alias("id")
     repeated = docs.select(ids).groupBy("id").count().where("count > 1").limit(1).count()
     version = F.xxhash64(text) if repeated else F.lit(0).cast("long")  # tells rows with one id apart
+    key = ["id", "version"] if repeated else ["id"]
     source = docs.select(ids, version.alias("version"), text.alias("text"))
     cut = source.mapInArrow(_segment_rows, "anchor long, segment long, id long, version long, start int, n int")
     shared = cut.groupBy("anchor").agg(F.count("*").alias("seen")).where("seen > 1").select("anchor")
@@ -236,15 +237,15 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     buckets = unequal.agg(F.sum("kinds")).first()[0] or 0
     wanted = first.join(unequal, "anchor").select("f.*", F.struct(
         F.pmod("anchor", F.lit(buckets // 6000 + 1)).alias("bucket"), "f.start", "f.n",
-        F.ceil(F.col("kinds") / HOT_ANCHOR).alias("parts")).alias("w")).groupBy("id", "version").agg(
+        F.ceil(F.col("kinds") / HOT_ANCHOR).alias("parts")).alias("w")).groupBy(*key).agg(
         F.collect_list("w").alias("wanted"))
-    strings = source.dropDuplicates(["id", "version"]).join(wanted, ["id", "version"]).select(
+    strings = (source.dropDuplicates(key) if repeated else source).join(wanted, key).select(
         "id", "version", "text", "wanted").mapInArrow(
         _strings, "bucket long, part long, id long, version long, start int, string binary")
     partly = strings.groupBy("bucket", "part").applyInPandas(
         _repeated_spans, "id long, version long, start int, stop int")
 
-    spans = later.union(partly).groupBy("id", "version").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
-    out = source.join(spans, ["id", "version"], "left").select("id", "text", "spans").mapInArrow(
+    spans = later.union(partly).groupBy(*key).agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
+    out = source.join(spans, key, "left").select("id", "text", "spans").mapInArrow(
         _cut, "id long, n_bytes long, kept_bytes binary, removed array<struct<start:int,stop:int>>")
     return out.select(F.when(F.col("id") != -2**63, F.col("id")).alias(id_col), "n_bytes", "kept_bytes", "removed")
