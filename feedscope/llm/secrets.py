@@ -79,15 +79,17 @@ def fit_ratio(docs: DataFrame, text_col: str = "text") -> np.ndarray:
 
     Counts cover all texts; only the two tables of counts, with a fixed number
     of cells, reach the driver.  Both models start from one count a cell, so
-    a corpus without secrets, or without texts, gives a usable model.
+    a corpus without secrets, or without texts, gives a usable model.  The model
+    of random strings is half the known secrets' and half an even choice of all
+    characters, so that keys in another alphabet are found too.
     """
     rows = (docs.select(F.col(text_col).cast("string")).mapInArrow(_counts, "label long, cell long, n long")
             .groupBy("label", "cell").agg(F.sum("n").alias("n")).collect())
     total = np.ones((2, _N, _N))
     for row in rows:
         total[row.label, row.cell // _N, row.cell % _N] += row.n
-    share = np.log(total / total.sum(axis=2, keepdims=True))
-    return (share[1] - share[0]).ravel()
+    ordinary, known = total / total.sum(axis=2, keepdims=True)
+    return np.log((known + 1 / _N) / 2 / ordinary).ravel()
 
 
 def find_spans(text: str, ratio: np.ndarray, min_ratio: float = MIN_RATIO) -> list[dict]:

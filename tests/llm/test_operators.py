@@ -10,6 +10,7 @@ import hashlib
 import os
 import random
 import re
+import string
 
 import pytest
 from pyspark.sql import functions as F
@@ -21,9 +22,9 @@ DOCS = "doc_id long, text string, id string, words string, row int"  # the last
 RANKS = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_50k.tiktoken")
 
 
-def _words(seed: int, n: int) -> list[str]:
+def _words(seed: int, n: int, letters: str = "abcdefghij") -> list[str]:
     rng = random.Random(seed)
-    return ["".join(rng.choice("abcdefghij") for _ in range(rng.randint(3, 8))) for _ in range(n)]
+    return ["".join(rng.choice(letters) for _ in range(rng.randint(3, 8))) for _ in range(n)]
 
 
 def _docs(spark, texts, first=0):
@@ -136,9 +137,9 @@ def test_secrets_by_pattern_and_by_randomness(spark):
     random_key = "qX7vR2mK9pLw4TzB8nYc3HdF"
     texts = [*ODD, f'Token = "{key}" end', "password=short", "AKIAABCDEFGHIJKL012", f"é {random_key} x", "ſecret: abcdefghij"]
     docs = _docs(spark, texts)
-    names = _docs(spark, [f"{'_'.join(_words(k, 40))} {'Name'.join(_words(k, 40))}" for k in range(200)], 100)
+    names = _docs(spark, ["".join(w.title() for w in _words(k, 200, string.ascii_lowercase)) for k in range(200)], 100)
     keys = _docs(spark, [f"token={hashlib.sha256(str(k).encode()).hexdigest()}" for k in range(200)], 300)
-    ratio = secrets.fit_ratio(docs.union(names).union(keys))
+    ratio = secrets.fit_ratio(names.union(keys))
     found = docs.withColumn("spans", secrets.secrets_column("text", ratio))
     rows = {r.doc_id: r for r in found.select("doc_id", secrets.spans_text("spans").alias("s"),
                                               secrets.redacted("text", "spans").alias("masked")).collect()}
