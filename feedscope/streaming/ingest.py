@@ -113,4 +113,4 @@ def start_ingest(records: DataFrame, channels: DataFrame, history_path: str,
 def read_history_store(spark: SparkSession, history_path: str) -> DataFrame:
     """The ingested history rows (all committed batches)."""
     schema = "sighting_id long, channel string, text string, likes int, timestamp timestamp"
-    return spark.read.schema(schema).parquet(history_path)
+    return spark.read.schema(schema).parquet(history_path).select(*INGESTED_COLUMNS)
