@@ -68,7 +68,10 @@ def resolve_revisits(captures: DataFrame) -> DataFrame:
     sources = named.where("status = 200").select(
         F.col("capture_id").alias("source_id"), F.col("headers").alias("stored"), F.col("body").alias("stored_body")
     ).dropDuplicates(["source_id"])
-    joined = named.join(found, "capture_id", "left").join(sources, "source_id", "left")
+    # Most records refer to none; a key of their own spreads them over all tasks.
+    key = F.coalesce(F.col("source_id").cast("string"), F.concat(F.lit("none "), "capture_id"))
+    joined = named.join(found, "capture_id", "left").withColumn("key", key).join(
+        sources.withColumn("key", F.col("source_id").cast("string")).drop("source_id"), "key", "left")
     agree = _agree(F.col("headers")["etag"], F.col("stored")["etag"]) & _agree(
         F.col("headers")["last-modified"], F.col("stored")["last-modified"])
     state = (F.when(F.col("status") == 200, "full").when(~F.coalesce(F.col("status") == 304, F.lit(False)), "other")
