@@ -115,25 +115,32 @@ def components(nodes: DataFrame, links: DataFrame, folder: str, name: str) -> Da
         "id", F.coalesce("component", "id").alias("component"))
 
 
-def _prefix_pairs(rest: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _prefix_pairs(rest: DataFrame, sets: DataFrame, percent: int, folder: str) -> DataFrame:
     """Pairs across components that can reach the threshold.
 
-    Each set is put in order of how few texts have a shingle.  Two sets as
-    similar as asked share one among the first ``n - percent * n + 1`` of
-    both.  In a large group of edited copies these are the edits, so copies
-    with different edits don't meet.
+    Each set is put in order of how few texts have a shingle.  Of two linked
+    sets, the smaller shares more than ``2 * percent / (100 + percent)`` of its
+    shingles with the other, so one of its first few is among them; the larger
+    is searched a little deeper.  An edited copy that misses the threshold with
+    the text it came from has more edits than that, so it meets only copies
+    with the same edits, however many share the rest.
     """
-    items = rest.join(sets, "id").select("id", "component", "n_shingles", F.explode("shingles").alias("shingle"))
+    items = rest.join(sets, "id").select("id", "component", F.explode("shingles").alias("shingle"))
     seen = items.groupBy("shingle").agg(F.count("*").alias("seen"))
     size = F.size("items")
-    first = items.join(seen, "shingle").groupBy("id", "component").agg(
-        F.sort_array(F.collect_list(F.struct("seen", "shingle"))).alias("items")).select(
-        "id", "component", size.alias("n"), F.explode(F.slice(
-            "items", F.lit(1), (size - F.ceil(size * percent / 100) + 1).cast("int"))).alias("item")).where("item.seen > 1")
-    one = first.select("id", "component", "n", "item.shingle")
-    other = first.select(F.col("id").alias("b"), F.col("component").alias("cb"), F.col("n").alias("nb"), "item.shingle")
-    return one.join(other, "shingle").where(
-        (F.col("component") < F.col("cb")) & (100 * F.least("n", "nb") >= percent * F.greatest("n", "nb"))).select(
+    ordered = items.join(seen, "shingle").groupBy("id", "component").agg(
+        F.sort_array(F.collect_list(F.struct("seen", "shingle"))).alias("items"))
+    first = _stored(ordered.select(
+        "id", "component", size.alias("n"),
+        F.posexplode(F.slice("items", F.lit(1), (size - F.ceil(size * percent / 100) + 1).cast("int"))).alias("at", "item"))
+        .where("item.seen > 1").select("id", "component", "n", "at", "item.shingle"), folder, "leftovers")
+    small = first.where(F.col("at") <= F.col("n") - F.ceil(F.col("n") * 2 * percent / (100 + percent)))
+    large = first.select(F.col("id").alias("b"), F.col("component").alias("cb"), F.col("n").alias("nb"),
+                         F.col("at").alias("bt"), F.col("shingle").alias("of_b"))
+    common = F.least(F.col("n") - F.col("at"), F.col("nb") - F.col("bt"))
+    return small.join(large, (F.col("shingle") == F.col("of_b")) & (F.col("component") != F.col("cb"))
+                      & (F.struct("n", "id") < F.struct("nb", "b"))
+                      & ((100 + percent) * common >= percent * (F.col("n") + F.col("nb")))).select(
         F.least("id", "b").alias("a"), F.greatest("id", "b").alias("b"))
 
 
@@ -192,7 +199,7 @@ def near_duplicate_components(docs: DataFrame, id_col: str = "doc_id", text_col:
             mixed = state.groupBy("band", "key").agg(
                 F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo < hi").select("band", "key")
             rest = state.join(mixed, ["band", "key"]).select("id", "n_shingles", "component").distinct()
-            pairs = _prefix_pairs(rest, sets, percent)
+            pairs = _prefix_pairs(rest, sets, percent, folder)
         found = confirmed(_stored(pairs.distinct(), folder, f"pairs-{step}"), f"links-{step}")
         links = found if links is None else links.union(found)
         labels = _stored(components(members, links, folder, f"step-{step}"), folder, f"labels-{step}")
