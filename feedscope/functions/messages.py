@@ -3,7 +3,7 @@
 A message body is one JSON object ``{"text": ..., "likes": ..., "timestamp":
 "yyyy-MM-dd HH:mm:ss"}`` in UTC.  Decoding is lenient and never drops a row: a
 field that is missing, null or of the wrong type decodes to NULL, and a value
-that is not a JSON object decodes to NULL in every field.
+that is not one whole JSON object decodes to NULL in every field.
 """
 
 from __future__ import annotations
@@ -24,6 +24,8 @@ POST_WITH_CHANNEL = T.StructType(POST.fields + [T.StructField("channel", T.Strin
 # Raw view of the body: every top-level value as text, JSON null as NULL.
 _RAW_FIELDS = T.MapType(T.StringType(), T.StringType())
 
+_EPOCH_FIELD = T.StructType([T.StructField("timestamp", T.DoubleType())])
+
 # Reasons a message is quarantined, in the order they are tested.
 QUARANTINE_REASONS = ("null_value", "empty", "not_json", "bad_timestamp",
                       "bad_likes", "missing_likes", "missing_text")
@@ -34,10 +36,26 @@ def body_text(value: Column) -> Column:
     return value.cast("string")
 
 
+def _parse_object(value: Column, schema: T.DataType) -> Column:
+    """Message bytes as one JSON object; NULL when anything else is in them.
+
+    Spark's reader ignores what follows the first JSON value.  Read as the only
+    element of an array, an object with text behind it is malformed.
+    """
+    text = body_text(value)
+    items = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(schema), JSON_OPTIONS)
+    return F.when(text.rlike(r"\}\s*\z") & (F.size(items) == 1), F.get(items, 0))
+
+
 def decode_body(value: Column, with_channel: bool = False) -> Column:
     """Parse message bytes into a ``text, likes, timestamp`` struct (never NULL fields dropped)."""
-    schema = POST_WITH_CHANNEL if with_channel else POST
-    return F.from_json(body_text(value), schema, JSON_OPTIONS)
+    return _parse_object(value, POST_WITH_CHANNEL if with_channel else POST)
+
+
+def _post_time(value: Column, post: Column) -> Column:
+    """The decoded time; epoch seconds with a fraction, which the time reader refuses, are read as a number."""
+    number = _parse_object(value, _EPOCH_FIELD).getField("timestamp")
+    return F.coalesce(post.getField("timestamp"), F.timestamp_seconds(number))
 
 
 def decode_posts(df: DataFrame, value_col: str = "value", keep: tuple[str, ...] = (),
@@ -47,8 +65,8 @@ def decode_posts(df: DataFrame, value_col: str = "value", keep: tuple[str, ...]
     ``keep`` names topic columns to carry along (for example partition, offset).
     With ``with_channel`` the body's ``channel`` is added as a channel key.
     """
-    decoded = df.select(*keep, decode_body(F.col(value_col), with_channel).alias("_post"))
-    cols = [*keep, "_post.text", "_post.likes", "_post.timestamp"]
+    decoded = df.select(*keep, F.col(value_col).alias("_value"), decode_body(F.col(value_col), with_channel).alias("_post"))
+    cols = [*keep, "_post.text", "_post.likes", _post_time(F.col("_value"), F.col("_post")).alias("timestamp")]
     out = decoded.select(*cols)
     if with_channel:
         out = decoded.select(*cols, channel_key(F.col("_post.channel")).alias("channel"))
@@ -75,13 +93,13 @@ def quarantine_reason(value: Column) -> Column:
     The first reason that applies wins: null_value, empty, not_json,
     bad_timestamp, bad_likes, missing_likes, missing_text.
     """
-    raw = F.from_json(body_text(value), _RAW_FIELDS)
+    raw = _parse_object(value, _RAW_FIELDS)
     post = decode_body(value)
     likes_given = raw.getItem("likes").isNotNull()
     return (F.when(value.isNull(), F.lit("null_value"))
             .when(F.length(value) == 0, F.lit("empty"))
             .when(raw.isNull(), F.lit("not_json"))
-            .when(post.getField("timestamp").isNull(), F.lit("bad_timestamp"))
+            .when(_post_time(value, post).isNull(), F.lit("bad_timestamp"))
             .when(post.getField("likes").isNull() & likes_given, F.lit("bad_likes"))
             .when(post.getField("likes").isNull(), F.lit("missing_likes"))
             .when(post.getField("text").isNull(), F.lit("missing_text")))

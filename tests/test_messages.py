@@ -27,6 +27,15 @@ MESSAGES = [
     ('{"text":"a","likes":3,"timestamp":"2024-02-30 10:00:00"}', ("a", 3, None), "bad_timestamp"),
     ('{"text":"a","likes":3,"timestamp":"2024-01-01T12:00:30"}', ("a", 3, None), "bad_timestamp"),
     ('{"text": "truncated", "likes": 3, "timest', (None, None, None), "not_json"),
+    ('{"text":5,"likes":3,"timestamp":"%s"}' % T, ("5", 3, TS), None),
+    ('{"text":"a","likes":3,"timestamp":1704110430.5}', ("a", 3, TS.replace(microsecond=500000)), None),
+    ('{"text":"a","likes":3,"timestamp":"1704110430.5"}', ("a", 3, None), "bad_timestamp"),
+    (' {"text":"a","likes":3,"timestamp":"%s"} \n' % T, ("a", 3, TS), None),
+    ('{"text":"a","likes":3,"timestamp":"%s"} and more' % T, (None, None, None), "not_json"),
+    ('{"text":"a","likes":3,"timestamp":"%s"}}' % T, (None, None, None), "not_json"),
+    ('{"text":"a","likes":3,"timestamp":"%s"}]' % T, (None, None, None), "not_json"),
+    ('{"text":"a"}, {"text":"b"}', (None, None, None), "not_json"),
+    ("null", (None, None, None), "not_json"),
     ("not json", (None, None, None), "not_json"),
     ("[1, 2]", (None, None, None), "not_json"),
     ("", (None, None, None), "empty"),
