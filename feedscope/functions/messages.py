@@ -69,7 +69,9 @@ def decode_posts(df: DataFrame, value_col: str = "value", keep: tuple[str, ...]
     cols = [*keep, "_post.text", "_post.likes", _post_time(F.col("_value"), F.col("_post")).alias("timestamp")]
     out = decoded.select(*cols)
     if with_channel:
-        out = decoded.select(*cols, channel_key(F.col("_post.channel")).alias("channel"))
+        # The JSON reader turns numbers into text; a channel counts only when it is a string.
+        kind = F.schema_of_variant(F.try_variant_get(F.try_parse_json(body_text(F.col("_value"))), "$.channel", "variant"))
+        out = decoded.select(*cols, F.when(kind == "STRING", channel_key(F.col("_post.channel"))).alias("channel"))
     return out
 
 

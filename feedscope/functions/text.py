@@ -20,5 +20,5 @@ def word_set(text: Column) -> Column:
 
 
 def channel_key(channel: Column) -> Column:
-    """Canonical channel key: surrounding spaces removed, lower case."""
-    return F.lower(F.trim(channel))
+    """Canonical channel key: surrounding white space removed, lower case."""
+    return F.lower(F.btrim(channel, F.lit(" \t\n\x0b\f\r")))

@@ -223,3 +223,26 @@ def late_sighting_report(state: DataFrame, late_after_minutes: float = 20.0) ->
             .agg(F.count(F.lit(1)).alias("posts"),
                  F.count(F.when(F.col("delay") > late_after_minutes, True)).alias("late_posts"),
                  F.max("delay").alias("max_delay_minutes")))
+
+
+def audience_overlap(sightings: DataFrame) -> DataFrame:
+    """Authors that each pair of channels shares, for pairs that share any.
+
+    Authors with the same set of channels are counted together before pairs
+    are formed, so the pairs grow with the kinds of audience, not with authors.
+    """
+    active = (sightings.where(F.col("author").isNotNull() & (F.col("author") != "[deleted]") & F.col("channel").isNotNull())
+              .groupBy("author").agg(F.array_sort(F.collect_set(channel_key(F.col("channel")))).alias("channels")))
+    audiences = active.groupBy("channels").agg(F.count("*").alias("authors"))
+    one = audiences.select("channels", "authors", F.explode("channels").alias("channel_a"))
+    # A channel paired with itself gives its own number of authors.
+    pairs = (one.select("channel_a", "authors", F.explode("channels").alias("channel_b"))
+             .where("channel_a <= channel_b")
+             .groupBy("channel_a", "channel_b").agg(F.sum("authors").alias("shared_authors")))
+    own = pairs.where("channel_a = channel_b")
+    a = own.select("channel_a", F.col("shared_authors").alias("authors_a"))
+    b = own.select("channel_b", F.col("shared_authors").alias("authors_b"))
+    union = F.col("authors_a") + F.col("authors_b") - F.col("shared_authors")
+    return (pairs.where("channel_a < channel_b").join(a, "channel_a").join(b, "channel_b")
+            .select("channel_a", "channel_b", "shared_authors", "authors_a", "authors_b",
+                    (F.col("shared_authors") / union).alias("jaccard")))

@@ -148,3 +148,8 @@ def top_terms_daily(spark: SparkSession, data_dir: str, n: int = 10,
     counts = terms.groupBy("day", "term").agg(F.count(F.lit(1)).alias("posts_with_term"))
     ranked = top_n_per_group(counts, ["day"], [F.col("posts_with_term").desc(), F.col("term").asc()], n)
     return ranked.select("day", F.col("rank").cast("int").alias("rank"), "term", "posts_with_term")
+
+
+def channel_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Channels that share authors, to find further channels worth following."""
+    return P.audience_overlap(_sightings(spark, data_dir))

@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from feedscope.operators.history import with_parsed_time
-from feedscope.plans.common import table
+from feedscope.plans.common import DEFAULT_AS_OF, table
+from feedscope.plans.jobs import run_hourly_report
 from feedscope.session import work_path
 from feedscope.sources.history import (load_new_history_rows, read_history_store,
                                        read_loaded_history, write_history_store)
 from feedscope.sources.tables import stream_table
+from feedscope.streaming.ingest import as_history_table, start_ingest
 from feedscope.streaming.ingest import read_history_store as read_ingested
-from feedscope.streaming.ingest import start_ingest
 from feedscope.streaming.sinks import run_available, state_partitions
 
 TOPIC_NAME = "social_posts"
@@ -48,3 +51,12 @@ def submission_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
                              checkpoint=f"{base}/checkpoint")
         run_available(query)
     return read_ingested(spark, f"{base}/history")
+
+
+def ingested_hourly_report(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Ingest all landed submissions, then write the hourly engagement report on
+    what the ingest stored, and return it by hour."""
+    stored = as_history_table(submission_ingest(spark, data_dir))
+    out = work_path(spark, "ingested_hourly_report")
+    run_hourly_report(stored, out, as_of)
+    return spark.read.parquet(out).orderBy("hour")

@@ -24,7 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from feedscope.functions.messages import encode_posts
 from feedscope.functions.text import channel_key
-from feedscope.functions.times import epoch_to_timestamp
+from feedscope.functions.times import STORED_TIME_FORMAT, epoch_to_timestamp
 from feedscope.operators.joins import broadcast_if_small
 from feedscope.operators.quality import known_channels
 from feedscope.streaming.sinks import batch_folder
@@ -114,3 +114,9 @@ def read_history_store(spark: SparkSession, history_path: str) -> DataFrame:
     """The ingested history rows (all committed batches)."""
     schema = "sighting_id long, channel string, text string, likes int, timestamp timestamp"
     return spark.read.schema(schema).parquet(history_path).select(*INGESTED_COLUMNS)
+
+
+def as_history_table(ingested: DataFrame) -> DataFrame:
+    """Ingested rows with the columns of the history table, which the reports read."""
+    return ingested.select(F.col("sighting_id").alias("row_id"), "text", "likes",
+                           F.date_format("timestamp", STORED_TIME_FORMAT).alias("timestamp"))

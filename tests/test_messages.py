@@ -56,6 +56,13 @@ def test_decode_never_drops_and_nulls_bad_fields(spark):
         assert got[i] == expected, (i, MESSAGES[i][0])
 
 
+def test_channel_must_be_a_string(spark):
+    bodies = ['{"text":"a","channel":" News\\t"}', '{"text":"a","channel":7}', '{"text":"a"}', '{"channel":null}', "x"]
+    df = spark.createDataFrame([(i, bytearray(b.encode())) for i, b in enumerate(bodies)], "offset long, value binary")
+    got = {r.offset: r.channel for r in decode_posts(df, keep=("offset",), with_channel=True).collect()}
+    assert got == {0: "news", 1: None, 2: None, 3: None, 4: None}
+
+
 def test_quarantine_reasons(spark):
     topic = _topic(spark)
     df = topic.select("offset", quarantine_reason(topic["value"]).alias("reason"))
