@@ -65,21 +65,31 @@ def resolve_revisits(captures: DataFrame) -> DataFrame:
              .join(before, ["page", "hour"]).select("capture_id", F.coalesce("own", "carried")["capture_id"].alias("source_id"))
              .dropDuplicates(["capture_id"]))
 
-    sources = named.where("status = 200").select(
-        F.col("capture_id").alias("source_id"), F.col("headers").alias("stored"), F.col("body").alias("stored_body")
-    ).dropDuplicates(["source_id"])
-    # Most records refer to none; a key of their own spreads them over all tasks.
-    key = F.coalesce(F.col("source_id").cast("string"), F.concat(F.lit("none "), "capture_id"))
-    joined = named.join(found, "capture_id", "left").withColumn("key", key).join(
-        sources.withColumn("key", F.col("source_id").cast("string")).drop("source_id"), "key", "left")
+    def result(rows: DataFrame, state: Column, source_id: Column, headers: Column, body: Column) -> DataFrame:
+        return rows.select("capture_id", "url", "captured_at", state.alias("state"), source_id.alias("source_id"),
+                           headers.alias("headers"), body.alias("body"))
+
+    # Only revisits and the responses they may refer to are shuffled, and each body once.
+    revisit = F.coalesce(F.col("status") == 304, F.lit(False))
+    none = F.lit(None).cast(captures.schema["capture_id"].dataType)
+    own_content = none, F.col("headers"), F.col("body")
+    plain = result(named.where(~revisit), F.when(F.col("status") == 200, "full").otherwise("other"), *own_content)
+    revisits = named.where(revisit).join(found, "capture_id", "left")
+    missing = result(revisits.where("source_id is null"), F.lit("missing"), *own_content)
+
+    responses = named.where("status = 200")
+    sources = responses.select(F.col("capture_id").alias("source_id"), F.col("headers").alias("stored"),
+                               F.col("body").alias("stored_body"))
+    if responses.groupBy("capture_id").count().where("count > 1").limit(1).count():
+        sources = sources.dropDuplicates(["source_id"])
+    # A key that no earlier step is dealt out by lets Spark split a source with very many revisits.
+    joined = revisits.where("source_id is not null").withColumn("key", F.col("source_id").cast("string")).join(
+        sources.withColumn("key", F.col("source_id").cast("string")).drop("source_id"), "key")
     agree = _agree(F.col("headers")["etag"], F.col("stored")["etag"]) & _agree(
         F.col("headers")["last-modified"], F.col("stored")["last-modified"])
-    state = (F.when(F.col("status") == 200, "full").when(~F.coalesce(F.col("status") == 304, F.lit(False)), "other")
-             .when(F.col("source_id").isNull(), "missing").when(agree, "resolved").otherwise("changed"))
     update = F.map_filter("headers", lambda k, v: ~k.isin(*BODY_HEADERS))
     kept = F.map_filter("stored", lambda k, v: ~F.array_contains(F.map_keys(update), k))
-    resolved = F.col("state") == "resolved"
-    return joined.withColumn("state", state).select(
-        "capture_id", "url", "captured_at", "state", F.when(resolved, F.col("source_id")).alias("source_id"),
-        F.when(resolved, F.map_concat(kept, update)).otherwise(F.col("headers")).alias("headers"),
-        F.when(resolved, F.col("stored_body")).otherwise(F.col("body")).alias("body"))
+    referring = result(joined, F.when(agree, "resolved").otherwise("changed"), F.when(agree, F.col("source_id")),
+                       F.when(agree, F.map_concat(kept, update)).otherwise(F.col("headers")),
+                       F.when(agree, F.col("stored_body")).otherwise(F.col("body")))
+    return plain.unionByName(missing).unionByName(referring)
