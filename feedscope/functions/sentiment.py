@@ -21,6 +21,8 @@ worker.
 
 from __future__ import annotations
 
+import json
+import zlib
 from dataclasses import dataclass, field
 
 import pandas as pd
@@ -33,10 +35,6 @@ from feedscope.functions.text import TOKEN_PATTERN
 # The factor a contraction ending in n't applies when it is not a lexicon negator.
 CONTRACTION_NEGATION = -50
 
-# Lexicons are inlined into the plan as literal maps; past this many terms the
-# lexicon is no longer a small dimension table and scoring should be re-planned.
-MAX_INLINE_TERMS = 20_000
-
 
 @dataclass(frozen=True)
 class Lexicon:
@@ -45,20 +43,14 @@ class Lexicon:
     intensifiers: dict[str, int] = field(default_factory=dict)
     negators: dict[str, int] = field(default_factory=dict)
 
-    @property
-    def size(self) -> int:
-        return len(self.polarity) + len(self.intensifiers) + len(self.negators)
-
 
-def load_lexicon(lexicon_df: DataFrame, max_terms: int = MAX_INLINE_TERMS) -> Lexicon:
+def load_lexicon(lexicon_df: DataFrame) -> Lexicon:
     """Read a ``term, kind, weight`` table into a Lexicon.
 
-    The table's size is checked before it is brought to the driver; terms are
-    lower-cased, as tokens are.
+    A lexicon lists words of a language, so it does not grow with the posts, and
+    every task holds it whole.  Terms are lower-cased, as tokens are.
     """
-    rows = lexicon_df.select(F.lower("term").alias("term"), "kind", "weight").limit(max_terms + 1).collect()
-    if len(rows) > max_terms:
-        raise ValueError(f"lexicon has more than {max_terms} terms; too large to inline")
+    rows = lexicon_df.select(F.lower("term").alias("term"), "kind", "weight").collect()
     kinds: dict[str, dict[str, int]] = {"polarity": {}, "intensifier": {}, "negator": {}}
     for row in rows:
         if row.term is None or row.weight is None or row.kind not in kinds:
@@ -71,33 +63,36 @@ def _sql_string(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def _sql_map(terms: dict[str, int]) -> str:
+def _weight_sql(terms: dict[str, int], token: str) -> str:
+    """Weight of the SQL expression ``token``, NULL if it is none of the terms.
+
+    The terms are one constant: an array of as many small maps, in which the
+    CRC-32 of a term gives its place.  A lookup thus takes the same time in a
+    lexicon of any size.
+    """
     if not terms:
-        return "map_from_arrays(array(), array())"
-    pairs = ", ".join(f"{_sql_string(t)}, {int(w)}" for t, w in sorted(terms.items()))
-    return f"map({pairs})"
+        return "CAST(NULL AS INT)"
+    slots: list[dict[str, int]] = [{} for _ in terms]
+    for term, weight in sorted(terms.items()):
+        slots[zlib.crc32(term.encode()) % len(slots)][term] = int(weight)
+    constant = f"from_json({_sql_string(json.dumps(slots, ensure_ascii=False))}, 'array<map<string,int>>')"
+    return f"try_element_at(get({constant}, CAST(crc32(CAST({token} AS BINARY)) % {len(slots)} AS INT)), {token})"
 
 
 def sentiment_sql(lexicon: Lexicon, text_sql: str) -> str:
     """SQL expression scoring the SQL expression ``text_sql``; returns FLOAT."""
-    pol = _sql_map(lexicon.polarity)
-    inten = _sql_map(lexicon.intensifiers)
-    neg = _sql_map(lexicon.negators)
     pattern = _sql_string(TOKEN_PATTERN)
-    prev1 = "get(toks, i - 1)"
-    intensifier = f"try_element_at({inten}, {prev1})"
+    # One-element transforms bind a value that is read more than once.
+    negation = (f"coalesce({_weight_sql(lexicon.negators, 'before')}, "
+                f"IF(endswith(before, 'n\\'t'), {CONTRACTION_NEGATION}, NULL))")
     # The token before the phrase: two back when an intensifier is present.
-    before = f"get(toks, i - IF({intensifier} IS NULL, 1, 2))"
-    negation = (f"coalesce(try_element_at({neg}, {before}), "
-                f"IF(endswith({before}, 'n\\'t'), {CONTRACTION_NEGATION}, NULL))")
-    # A hash-set test first, so tokens that are not polarity terms skip the map lookups.
-    terms = ", ".join(_sql_string(t) for t in sorted(lexicon.polarity)) or "NULL"
-    weight = f"IF(tok IN ({terms}), try_element_at({pol}, tok), NULL)"
+    phrase = (f"transform(array(get(toks, i - IF(factor IS NULL, 1, 2))), before -> "
+              f"IF(factor IS NULL, CAST(weight AS DOUBLE), greatest(-100D, least(100D, weight * factor / 100D))) "
+              f"* coalesce({negation} / 100D, 1D))[0]")
     contribution = (
-        f"CASE WHEN {weight} IS NULL THEN NULL ELSE "
-        f"IF({intensifier} IS NULL, CAST({weight} AS DOUBLE), "
-        f"greatest(-100D, least(100D, {weight} * {intensifier} / 100D))) "
-        f"* coalesce({negation} / 100D, 1D) END")
+        f"transform(array({_weight_sql(lexicon.polarity, 'tok')}), weight -> IF(weight IS NULL, NULL, "
+        f"transform(array(get(toks, i - 1)), prev -> "
+        f"transform(array({_weight_sql(lexicon.intensifiers, 'prev')}), factor -> {phrase})[0])[0]))[0]")
     mean = (f"aggregate(transform(toks, (tok, i) -> {contribution}), "
             f"named_struct('s', 0D, 'n', 0L), "
             f"(acc, c) -> IF(c IS NULL, acc, named_struct('s', acc.s + c, 'n', acc.n + 1L)), "
@@ -127,12 +122,9 @@ def register_sentiment(spark: SparkSession, lexicon: Lexicon, name: str = "senti
     return name
 
 
-def polarity_matched(lexicon: Lexicon, toks: Column) -> Column:
-    """Whether a token array holds at least one polarity term."""
-    terms = sorted(lexicon.polarity)
-    if not terms:
-        return F.lit(False)
-    return F.exists(toks, lambda t: t.isin(terms))
+def polarity_matched(lexicon: Lexicon, tokens_col: str) -> Column:
+    """Whether a column of token arrays holds at least one polarity term."""
+    return F.expr(f"exists(`{tokens_col}`, tok -> {_weight_sql(lexicon.polarity, 'tok')} IS NOT NULL)")
 
 
 def python_scorer(fn, name: str = "sentiment") -> "F.UserDefinedFunction":

@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedscope.functions.sentiment import Lexicon, sentiment
-from feedscope.functions.text import tokens
-from feedscope.functions.times import minutes_between
+from feedscope.functions.text import channel_key, tokens
+from feedscope.functions.times import epoch_to_timestamp, minutes_between
+
 
 def held_out(post_id) -> F.Column:
     """Posts kept out of training to measure accuracy: post_id % 5 == 0."""
@@ -69,15 +70,14 @@ def held_out_accuracy(predictions: DataFrame, labelled: DataFrame) -> DataFrame:
                     F.avg((F.col("label") == F.lit(major_label)).cast("double")).alias("majority_share"))
 
 
-def learn_lexicon_weights(labelled: DataFrame, lexicon_df: DataFrame, min_posts: int = 5,
-                          smoothing: float = 1.0) -> DataFrame:
+def learn_lexicon_weights(labelled: DataFrame, lexicon_df: DataFrame, smoothing: float = 1.0) -> DataFrame:
     """Per term of labelled titles: a polarity weight in hundredths from the
     smoothed log-odds of positive against negative labels of posts containing it.
 
     ``learned_weight = round(100 * tanh(log_odds / 2))``; terms already in the
-    lexicon keep their kind and current weight beside the learned one.  Terms
-    seen in fewer than ``min_posts`` labelled posts are left out unless they are
-    lexicon polarity terms.
+    lexicon keep their kind and current weight beside the learned one.  Every
+    term of the titles and of the lexicon has a row; ``posts`` tells how much a
+    weight rests on.
     """
     per_post = (labelled.where(F.col("title").isNotNull())
                 .select("post_id", "label", F.explode(F.array_distinct(tokens(F.col("title")))).alias("term")))
@@ -91,9 +91,7 @@ def learn_lexicon_weights(labelled: DataFrame, lexicon_df: DataFrame, min_posts:
     learned = F.round(F.lit(100.0) * F.tanh(log_odds / F.lit(2.0))).cast("int")
     lex = lexicon_df.select(F.lower("term").alias("term"), "kind", F.col("weight").alias("current_weight"))
     joined = counts.join(lex, "term", "full_outer")
-    keep = (F.col("posts") >= min_posts) | (F.col("kind") == "polarity")
-    return (joined.where(keep)
-            .select("term", F.coalesce("kind", F.lit("candidate")).alias("kind"), "current_weight",
+    return (joined.select("term", F.coalesce("kind", F.lit("candidate")).alias("kind"), "current_weight",
                     F.when(F.col("posts").isNotNull(), learned).alias("learned_weight"),
                     F.coalesce("posts", F.lit(0)).alias("posts"),
                     F.coalesce("positive_posts", F.lit(0)).alias("positive_posts"),
@@ -106,16 +104,14 @@ FORECAST_FEATURES = ["first_score", "age_minutes", "first_comments", "first_rati
 
 
 def forecast_features(sightings: DataFrame, channels: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """One row per post: features of its first sighting and its final score."""
-    order = F.struct("fetched_at", "sighting_id")
-    first = F.min_by(F.struct("score", "num_comments", "upvote_ratio", "fetched_at"), order)
-    final = F.max_by("score", F.when(F.col("score").isNotNull(), order))
-    needed = ["post_id", "channel", "title", "created_utc", "score", "num_comments", "upvote_ratio", "fetched_at"]
-    per_post = (sightings.select("sighting_id", *needed).distinct().groupBy("post_id")
-                .agg(F.max(F.lower(F.trim("channel"))).alias("channel"), F.max("title").alias("title"),
-                     F.max(F.timestamp_seconds(F.floor("created_utc"))).alias("created"),
-                     first.alias("_first"), final.alias("final_score")))
-    subs = channels.select(F.lower(F.trim("name")).alias("channel"), "subscribers")
+    """One row per post: features of its first sighting with a score, and its final score."""
+    scored = F.when(F.col("score").isNotNull(), F.struct("fetched_at", "sighting_id"))
+    first = F.min_by(F.struct("score", "num_comments", "upvote_ratio", "fetched_at"), scored)
+    per_post = (sightings.groupBy("post_id")
+                .agg(F.max(channel_key(F.col("channel"))).alias("channel"), F.max("title").alias("title"),
+                     F.max(epoch_to_timestamp(F.col("created_utc"))).alias("created"),
+                     first.alias("_first"), F.max_by("score", scored).alias("final_score")))
+    subs = channels.select(channel_key(F.col("name")).alias("channel"), "subscribers")
     df = per_post.join(subs, "channel", "left")
     return df.select(
         "post_id", "channel", "final_score",
@@ -140,18 +136,19 @@ def _signed_exp(x) -> F.Column:
 def fit_score_forecast(features: DataFrame, max_iter: int = 30, max_depth: int = 4):
     """Gradient-boosted trees on the growth from the first score, on a signed
     log scale (scores span orders of magnitude), trained outside the held-out
-    split."""
+    split.  Absolute error is fitted: its best answer, the median, is the same
+    on the log scale and on that of the scores."""
     train = (features.where(~held_out(F.col("post_id")) & F.col("final_score").isNotNull()
                             & F.col("first_score").isNotNull())
              .withColumn("_target", _signed_log(F.col("final_score")) - _signed_log(F.col("first_score"))))
     assembler = VectorAssembler(inputCols=FORECAST_FEATURES, outputCol="_features", handleInvalid="keep")
     gbt = GBTRegressor(featuresCol="_features", labelCol="_target", maxIter=max_iter,
-                       maxDepth=max_depth, seed=7)
+                       maxDepth=max_depth, lossType="absolute", seed=7)
     return Pipeline(stages=[assembler, gbt]).fit(train.cache())
 
 
 def forecast_scores(model, features: DataFrame) -> DataFrame:
-    """Predicted final score for every post with a first score."""
+    """Predicted final score for every post that ever had a score."""
     scored = model.transform(features.where(F.col("first_score").isNotNull()))
     predicted = _signed_exp(_signed_log(F.col("first_score")) + F.col("prediction"))
     return scored.select("post_id", "channel", F.col("first_score").cast("int").alias("first_score"),

@@ -115,10 +115,12 @@ def landed_per_poll(sightings: DataFrame) -> DataFrame:
 def possible_missed_posts(polls: DataFrame, sightings: DataFrame, limit: int = 10) -> DataFrame:
     """Successful fetches that returned a full listing whose oldest post is newer
     than anything the channel's previous fetch saw: posts may have been pushed
-    out unseen."""
+    out unseen.  The previous fetch started strictly earlier; of several at one
+    time the one that saw the newest post counts."""
     oks = polls.where(F.col("status") == OK).select("poll_id", "channel", "started_at")
     landed = oks.join(landed_per_poll(sightings), "poll_id")
-    with_prev = previous_value(landed, "channel", "started_at", "poll_id", "newest", "previous_newest")
+    with_prev = _max_earlier(landed, "channel", "started_at", F.struct("started_at", "newest"), "previous").withColumn(
+        "previous_newest", F.col("previous.newest"))
     flagged = with_prev.where((F.col("posts") >= limit) & (F.col("oldest") > F.col("previous_newest")))
     return flagged.select("poll_id", "channel", "started_at", "posts",
                           epoch_to_timestamp(F.col("oldest")).alias("oldest"),

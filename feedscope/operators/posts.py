@@ -78,12 +78,10 @@ def post_catalog(sightings: DataFrame) -> DataFrame:
     """One row per distinct post: channel key, title, creation time and final score.
 
     The final score is the score of the latest sighting among those with a
-    non-NULL score.
+    non-NULL score.  Records that landed twice change none of these values.
     """
     scored = F.when(F.col("score").isNotNull(), F.struct("fetched_at", "sighting_id"))
-    needed = ["post_id", "channel", "title", "created_utc", "fetched_at", "score"]
-    return (distinct_sightings(sightings, needed)
-            .groupBy("post_id")
+    return (sightings.groupBy("post_id")
             .agg(F.max(channel_key(F.col("channel"))).alias("channel"),
                  F.max("title").alias("title"),
                  F.max(epoch_to_timestamp(F.col("created_utc"))).alias("created"),
@@ -96,9 +94,9 @@ def newest_posts(sightings: DataFrame, n: int = 10,
 
     Posts are ranked by creation time, then greater post_id; posts without a
     creation time are skipped.  likes is the score of the post's latest sighting.
+    Records that landed twice change none of these values.
     """
-    needed = ["post_id", "channel", "title", "created_utc", "fetched_at", "score"]
-    df = distinct_sightings(sightings, needed).withColumn("channel", channel_key(F.col("channel")))
+    df = sightings.withColumn("channel", channel_key(F.col("channel")))
     if channels is not None:
         df = df.where(F.col("channel").isin([c.strip().lower() for c in channels]))
     latest = _latest(F.struct("title", "score"))
@@ -118,10 +116,10 @@ def score_growth(sightings: DataFrame) -> DataFrame:
 
     Only sightings with a score count; a post needs two at different fetch
     times.  first_seen is the fetch time of the first scored sighting.
+    Records that landed twice change none of these values.
     """
     order = F.struct("fetched_at", "sighting_id")
-    per_post = (distinct_sightings(sightings, ["post_id", "channel", "score", "fetched_at"])
-                .where(F.col("score").isNotNull())
+    per_post = (sightings.where(F.col("score").isNotNull())
                 .groupBy("post_id")
                 .agg(F.max(channel_key(F.col("channel"))).alias("channel"),
                      F.min_by(F.struct("score", "fetched_at"), order).alias("_first"),

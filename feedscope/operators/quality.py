@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedscope.functions.text import channel_key
-from feedscope.functions.times import epoch_seconds, epoch_to_timestamp, minutes_between
+from feedscope.functions.times import epoch_seconds
 from feedscope.operators.joins import broadcast_if_small
 from feedscope.operators.posts import distinct_sightings
 
@@ -79,8 +79,8 @@ def submission_quality_audit(sightings: DataFrame, channels: DataFrame,
                 .agg(F.sum(F.col("_copies") - F.lit(1)).alias("repeated_landing"),
                      *[F.count(F.when(c, True)).alias(k) for k, c in flags.items()],
                      F.min("fetched_at").alias("first_seen"),
-                     F.max(epoch_to_timestamp(created)).alias("created")))
-    late = minutes_between(F.col("first_seen"), F.col("created")) > late_after_minutes
+                     F.max(created).alias("created")))
+    late = epoch_seconds(F.col("first_seen")) - F.col("created") > 60 * late_after_minutes
     names_in_order = ["repeated_landing", *flags, "late_first_sighting"]
     totals = per_post.agg(F.sum("repeated_landing").alias("repeated_landing"),
                           *[F.sum(k).alias(k) for k in flags],

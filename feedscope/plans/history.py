@@ -52,8 +52,8 @@ def hourly_report_backfill(spark: SparkSession, data_dir: str,
                            first_as_of: dt.datetime = dt.datetime(2026, 2, 3),
                            last_as_of: dt.datetime = dt.datetime(2026, 3, 2)) -> DataFrame:
     """The hourly report for every whole-hour as_of in a range, bounded above at each as_of."""
-    cleaned = H.with_parsed_time(_history(spark, data_dir))
-    return H.hourly_report_backfill(cleaned, first_as_of, last_as_of)
+    needed = H.recent_history(_history(spark, data_dir), first_as_of, until=last_as_of)
+    return H.hourly_report_backfill(needed, first_as_of, last_as_of)
 
 
 def hour_over_hour_change(spark: SparkSession, data_dir: str) -> DataFrame:

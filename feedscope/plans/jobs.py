@@ -9,12 +9,10 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from feedscope.functions.sentiment import load_lexicon
-from feedscope.functions.times import parse_stored_time
 from feedscope.operators.history import DAY, hourly_metrics, input_status, recent_history
 from feedscope.sources.topic import read_topic_stream
 from feedscope.streaming.ingest import start_ingest
@@ -37,29 +35,19 @@ class ReportStatus:
 def run_hourly_report(history: DataFrame, out_path: str, as_of: dt.datetime | None = None,
                       lookback: dt.timedelta = DAY) -> ReportStatus:
     """Read the history table, record the input status and write the hourly
-    report ordered by hour, in one pass over the input.
+    report ordered by hour.
 
-    The status counts every row read and every row with a valid time (not only
-    the last day), observed while the report is written.  With no rows, or no
-    valid rows, an empty report is written and the status says which.
+    The status counts every row and every row with a valid time, not only the
+    last day's.  It reads the time column alone; the report reads the other
+    columns only where the lookback reaches.  With no rows, or no valid rows,
+    an empty report is written and the status says which.
     """
     as_of = as_of or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    observed = Observation("report_input")
-    watched = history.observe(observed, F.count(F.lit(1)).alias("rows_read"),
-                              F.count(parse_stored_time(F.col("timestamp"))).alias("valid_rows"))
-    # The lookback is applied after observing, so the counts cover the whole input.
-    cutoff = F.lit(as_of - lookback)
-    parsed = watched.select("text", "likes", parse_stored_time(F.col("timestamp")).alias("time"))
+    counts = input_status(history).first()
+    report = hourly_metrics(recent_history(history, as_of, lookback))
     # One row per hour: a single sorted file, without the sampling pass a global sort needs.
-    report = hourly_metrics(parsed.where(F.col("time") >= cutoff)).coalesce(1).sortWithinPartitions("hour")
-    report.write.mode("overwrite").parquet(out_path)
-    try:
-        metrics = observed.get
-    except Exception:
-        # An input with no partitions runs no task, so nothing was observed.
-        counts = input_status(history).first()
-        metrics = {"rows_read": counts.rows_read, "valid_rows": counts.valid_rows}
-    return ReportStatus(int(metrics.get("rows_read", 0)), int(metrics.get("valid_rows", 0)))
+    report.repartition(1).sortWithinPartitions("hour").write.mode("overwrite").parquet(out_path)
+    return ReportStatus(counts.rows_read, counts.valid_rows)
 
 
 def recent_report(history: DataFrame, as_of: dt.datetime | None = None) -> DataFrame:

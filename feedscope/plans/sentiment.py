@@ -12,15 +12,14 @@ from feedscope.operators import posts as P
 from feedscope.operators.history import likes_measures, recent_history
 from feedscope.plans.common import DEFAULT_AS_OF
 from feedscope.operators.ranking import top_n_per_group
-from feedscope.operators.sentiment import score_table
 from feedscope.operators.windows import sliding_metrics
 from feedscope.plans.common import lexicon, table
 
 
 def _scored_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct posts with channel key, title, creation time, final score and sentiment."""
-    return score_table(P.post_catalog(table(spark, data_dir, "submission_polls")), ["post_id"], "title",
-                       table(spark, data_dir, "sentiment_lexicon"))
+    posts = P.post_catalog(table(spark, data_dir, "submission_polls"))
+    return posts.withColumn("sentiment", sentiment(lexicon(spark, data_dir), "title"))
 
 
 def current_labels(labels: DataFrame) -> DataFrame:
@@ -83,7 +82,8 @@ def lexicon_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     lex = lexicon(spark, data_dir)
     posts = (P.post_catalog(table(spark, data_dir, "submission_polls"))
              .where(F.col("title").isNotNull())
-             .withColumn("matched", polarity_matched(lex, tokens(F.col("title")))))
+             .withColumn("tokens", tokens(F.col("title")))
+             .withColumn("matched", polarity_matched(lex, "tokens")))
     return (posts.groupBy("channel")
             .agg(F.count(F.lit(1)).alias("posts"),
                  F.count(F.when(F.col("matched"), True)).alias("matched_posts"))

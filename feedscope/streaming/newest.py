@@ -4,6 +4,8 @@ After every micro-batch the stored table is replaced by a new version (one
 folder per batch id).  Ranking is by creation time, which never changes, so a
 post that has fallen out of a channel's newest ``n`` can never return: the
 state is the current top ``n`` per channel plus the batch, never all posts.
+Posts seen only without a creation time stay beside them without a rank, as
+another sighting may bring the time.
 """
 
 from __future__ import annotations
@@ -35,9 +37,10 @@ def refresh_newest(previous: DataFrame | None, batch: DataFrame, n: int = 10) ->
     merged = (cand.groupBy("channel", "post_id")
               .agg(F.max("timestamp").alias("timestamp"),
                    F.max_by("latest", F.struct(F.col("latest.fetched_at"), F.col("latest.sighting_id")))
-                   .alias("latest"))
-              .where(F.col("timestamp").isNotNull()))
-    return top_n_per_group(merged, ["channel"], [F.col("timestamp").desc(), F.col("post_id").desc()], n)
+                   .alias("latest")))
+    ranked = top_n_per_group(merged.where(F.col("timestamp").isNotNull()), ["channel"],
+                             [F.col("timestamp").desc(), F.col("post_id").desc()], n)
+    return ranked.unionByName(merged.where(F.col("timestamp").isNull()), allowMissingColumns=True)
 
 
 def _latest_version(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
@@ -84,6 +87,6 @@ def read_newest(spark: SparkSession, path: str) -> DataFrame:
     latest = _latest_version(spark, path)
     if latest is None:
         raise FileNotFoundError(path)
-    return latest.select("channel", F.col("rank").cast("int").alias("rank"), "post_id",
+    return latest.where(F.col("rank").isNotNull()).select("channel", F.col("rank").cast("int").alias("rank"), "post_id",
                          F.col("latest.text").alias("text"), F.col("latest.likes").alias("likes"),
                          "timestamp")

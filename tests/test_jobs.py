@@ -1,4 +1,4 @@
-"""The report job records its input status in the same pass; the Python scorer hook."""
+"""The report job and its input status; the Python scorer hook."""
 
 from __future__ import annotations
 

@@ -29,8 +29,9 @@ def test_classifier_labels_every_titled_post_by_title(spark, sf001):
     assert per_title.where("n > 1").count() == 0
 
 
-def test_forecast_beats_no_change_on_the_log_scale(spark):
+def test_forecast_beats_no_change(spark):
     error = models.forecast_quality(spark, data_dir("sf0.1")).first()
+    assert error.mae < error.no_change_mae
     assert error.log_rmse < error.no_change_log_rmse
     assert error.growth_correlation > 0
 

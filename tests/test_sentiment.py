@@ -5,7 +5,7 @@ from __future__ import annotations
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from feedscope.functions.sentiment import Lexicon, register_sentiment, sentiment
+from feedscope.functions.sentiment import Lexicon, load_lexicon, register_sentiment, sentiment
 
 LEXICON = Lexicon(
     polarity={"good": 60, "great": 80, "win": 50, "bad": -60, "terrible": -90, "dull": -30},
@@ -68,32 +68,20 @@ def test_scores_stay_in_range(spark, texts):
         assert -1.0 <= s <= 1.0
 
 
-def test_lexicon_size_is_checked(spark):
-    from feedscope.functions.sentiment import load_lexicon
-    lex = spark.createDataFrame([("a", "polarity", 10), ("b", "polarity", 20)], "term string, kind string, weight int")
-    assert load_lexicon(lex).polarity == {"a": 10, "b": 20}
-    try:
-        load_lexicon(lex, max_terms=1)
-    except ValueError:
-        pass
-    else:
-        raise AssertionError("an oversized lexicon must be refused")
-
-
-def test_join_scorer_equals_inline_scorer(spark, sf001):
-    from feedscope.operators.posts import post_catalog
-    from feedscope.operators.sentiment import score_by_join, score_table
-    from feedscope.sources.tables import read_table
-    posts = post_catalog(read_table(spark, sf001, "submission_polls")).select("post_id", "title")
-    lexicon = read_table(spark, sf001, "sentiment_lexicon")
-    inline = {r.post_id: r.sentiment for r in score_table(posts, ["post_id"], "title", lexicon).collect()}
-    joined = {r.post_id: r.sentiment for r in score_by_join(posts, ["post_id"], "title", lexicon).collect()}
-    forced = {r.post_id: r.sentiment
-              for r in score_table(posts, ["post_id"], "title", lexicon, max_inline_terms=10).collect()}
-    assert inline.keys() == joined.keys() == forced.keys()
-    for key, value in inline.items():
-        if value is None:
-            assert joined[key] is None and forced[key] is None
-        else:
-            assert abs(joined[key] - value) < 1e-6 and abs(forced[key] - value) < 1e-6
-    assert sum(1 for v in inline.values() if v) > 100
+def test_large_lexicon_gives_the_same_scores(spark):
+    # Invented terms beside the real ones; none of them is in the phrases.
+    more = {f"zz{k:x}".translate(str.maketrans("0123456789", "ghijklmnop")): 10 for k in range(25_000)}
+    large = Lexicon({**more, **LEXICON.polarity}, LEXICON.intensifiers, LEXICON.negators)
+    assert len(large.polarity) == 25_006
+    df = spark.createDataFrame([(i, p[0]) for i, p in enumerate(PHRASES)], "i int, text string")
+    scored = df.select("i", sentiment(large, "text").alias("s"))
+    assert [r.s for r in scored.orderBy("i").collect()] == _scores(spark, [p[0] for p in PHRASES])
+    # The lexicon is read once for a query, not for each token.
+    assert "from_json" not in scored._jdf.queryExecution().optimizedPlan().toString()
+    assert "JsonToStructs" not in scored._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_lexicon_table_by_kind(spark):
+    rows = [("A", "polarity", 10), ("b", "negator", -50), (None, "polarity", 1), ("c", "other", 1)]
+    found = load_lexicon(spark.createDataFrame(rows, "term string, kind string, weight int"))
+    assert found == Lexicon({"a": 10}, {}, {"b": -50})
