@@ -89,12 +89,12 @@ def state_partitions(spark: SparkSession, partitions: int | None = None):
     """Start streams inside this block with ``partitions`` state partitions.
 
     A stream fixes its number of state partitions when its checkpoint is first
-    created, from ``spark.sql.shuffle.partitions``.  The default here is the
-    cluster's default parallelism (its total task slots), so each slot holds
-    one state partition.  The session's setting is restored on exit.
+    created, from ``spark.sql.shuffle.partitions``.  Where that is not set,
+    each of the cluster's task slots gets one.  The session's setting is
+    restored on exit.
     """
-    partitions = partitions or spark.sparkContext.defaultParallelism
     key = "spark.sql.shuffle.partitions"
+    partitions = partitions or int(spark.conf.getAll.get(key, spark.sparkContext.defaultParallelism))
     previous = spark.conf.get(key)
     spark.conf.set(key, str(partitions))
     try:

@@ -3,7 +3,7 @@ dimensions, and no Python in the hot path."""
 
 from __future__ import annotations
 
-from feedscope.plans import messages, posts, sentiment
+from feedscope.plans import history, messages, posts, sentiment
 
 
 def _plan(df) -> str:
@@ -25,6 +25,16 @@ def test_lookback_reaches_the_scan(spark, sf001):
     assert "ReadSchema: struct<text:string,likes:int,timestamp:string>" in plan
 
 
+def test_backfill_reads_only_its_days(spark, sf001):
+    plan = _plan(history.hourly_report_backfill(spark, sf001))
+    assert "GreaterThanOrEqual(timestamp,2026-02-02), LessThan(timestamp,2026-03-03)" in plan
+
+
+def test_posts_are_grouped_in_one_shuffle(spark, sf001):
+    assert _plan(posts.score_growth(spark, sf001)).count("Exchange hashpartitioning") == 1
+    assert _plan(sentiment.sentiment_score(spark, sf001)).count("Exchange hashpartitioning") == 1
+
+
 def test_projection_is_pruned(spark, sf001):
     plan = _plan(posts.top_posts_daily(spark, sf001))
     # Only the columns the ranking uses are read; landing copies cannot change a

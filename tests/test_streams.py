@@ -13,6 +13,7 @@ from feedscope.session import work_path
 from feedscope.sources.topic import read_topic_stream
 from feedscope.streaming.late import dropped_by_watermark
 from feedscope.streaming.live import live_window_metrics
+from feedscope.streaming.newest import refresh_newest
 from feedscope.streaming.sinks import latest_per_key, run_available, start_files, start_update_log
 
 EMPTY = Lexicon()
@@ -95,6 +96,17 @@ def test_restart_resumes_without_double_counting(spark):
     assert sum(final.values()) == 5 * 4
 
 
+def test_newest_posts_wait_for_a_creation_time(spark):
+    # One post made up for the test; its later sighting arrives first and has no creation time.
+    schema = ("sighting_id long, post_id long, channel string, title string, score int, created_utc double, "
+              "fetched_at timestamp")
+    later = spark.createDataFrame([(2, 1, "a", "t", 50, None, D.replace(hour=2))], schema)
+    earlier = spark.createDataFrame([(1, 1, "a", "t", 5, 1704067200.0, D.replace(hour=1))], schema)
+    waiting = refresh_newest(None, later)
+    assert [r["rank"] for r in waiting.collect()] == [None]
+    assert [(r["rank"], r.latest.likes, r.timestamp) for r in refresh_newest(waiting, earlier).collect()] == [(1, 50, D)]
+
+
 def test_window_counts_sum_to_five_per_post(spark, sf001):
     from feedscope.plans.sentiment import sliding_window_metrics
     from feedscope.operators.posts import distinct_sightings
