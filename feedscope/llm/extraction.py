@@ -3,8 +3,9 @@
 Pages of one host share a template, so where the article sits is decided per
 host and not per page.  Each page scores its containers by the prose directly
 in them and names the best one by its path of tags and classes, with digits
-generalised.  Votes are summed per host; every page is then read again and
-its text taken from the path that won.
+generalised.  Votes are summed per host.  The path that won is widened to the
+whole article around it, titles and further sections included; every page is
+then read again and its text taken from there.
 """
 
 from __future__ import annotations
@@ -114,14 +115,48 @@ def blocks(page: str) -> Iterator[tuple[tuple[str, ...], str, float]]:
 _LEAVES = re.compile(r"(p|h\d|li|dd|dt|pre|blockquote|ul|ol|dl|td|th|tr|tbody|figcaption)(\.|$)")
 
 
-def best_path(page: str) -> tuple[str, float]:
-    """The container with the most prose, and its score; no prose, no path.
+_HEADING = re.compile(r"h[1-6](\.|$)")
+_ARTICLE = re.compile(r"(article|main)(\.|$)")
+_SENTENCE_END = re.compile(r"""[.!?:;\u2026\u3002\uff01\uff1f]["'\u00bb\u201c\u201d\u2019)\]]*$""")
+_RIGHTS = re.compile(r"\u00a9|\(c\)|\bcopyright\b|\ball rights reserved\b", re.IGNORECASE)
+
+
+def whole_article(path: str, found: list[tuple[tuple[str, ...], str, float]]) -> str:
+    """The path of the whole article that the container at ``path`` is part of.
+
+    That is the outermost article or main element around it.  Without one it
+    is the highest ancestor that adds more headings and sentences than links,
+    labels and copyright lines.
+    """
+    steps = path.split("/")
+    for k, step in enumerate(steps):
+        if _ARTICLE.match(step):
+            return "/".join(steps[:k + 1])
+    gain = [0.0] * len(steps)  # by the number of steps shared with the path
+    for around, text, share in found:
+        shared = next((k for k, (a, b) in enumerate(zip(around, steps, strict=False)) if a != b), min(len(around), len(steps)))
+        if shared < len(steps):
+            good = _HEADING.match(around[-1]) if around else None
+            good = share > 0.5 and (good or _SENTENCE_END.search(text)) and not _RIGHTS.search(text)
+            gain[shared] += len(text) if good else -len(text)
+    total, best = 0.0, len(steps)
+    for k in range(len(steps) - 1, 0, -1):
+        total += gain[k]
+        if gain[k] and total > 0:
+            best = k
+    return "/".join(steps[:best])
+
+
+def best_path(page: str) -> tuple[str, str, float]:
+    """The container with the most prose, the path of the whole article around
+    it, and the container's score; no prose, no path.
 
     A block counts in full for the nearest container and half for the next.
     Equal scores go to the first path by name.
     """
     scores: dict[str, float] = defaultdict(float)
-    for path, text, share in blocks(page):
+    found = list(blocks(page))
+    for path, text, share in found:
         around = list(path)
         while len(around) > 1 and _LEAVES.match(around[-1]):
             around.pop()
@@ -129,17 +164,18 @@ def best_path(page: str) -> tuple[str, float]:
             if around:
                 scores["/".join(around)] += weight * share * len(text)
                 around.pop()
-    return min(((p, s) for p, s in scores.items()), key=lambda x: (-x[1], x[0]), default=("", 0.0))
+    path, score = min(scores.items(), key=lambda x: (-x[1], x[0]), default=("", 0.0))
+    return path, whole_article(path, found), score
 
 
 def text_at(page: str, path: str | None) -> str:
     """Blocks under ``path`` joined by line ends.
 
-    A page without that path uses its own best container.
+    A page without that path uses the article around its own best container.
     """
     found = [("/".join(p) + "/", text) for p, text, _ in blocks(page)]
     if not path or not any(p.startswith(path + "/") for p, _ in found):
-        path = best_path(page)[0]
+        path = best_path(page)[1]
     return "\n".join(text for p, text in found if p.startswith(path + "/"))
 
 
@@ -150,11 +186,13 @@ def host_of(url: str | Column) -> Column:
                       F.lit(""))
 
 
-@F.arrow_udf(StructType().add("path", StringType()).add("score", DoubleType()))
+@F.arrow_udf(StructType().add("path", StringType()).add("whole", StringType()).add("score", DoubleType()))
 def _vote(column: pa.Array) -> pa.Array:
     found = [best_path(x.as_py() or "") for x in column]
-    return pa.StructArray.from_arrays([pa.array([p for p, _ in found], pa.string()),
-                                       pa.array([s for _, s in found], pa.float64())], names=["path", "score"])
+    return pa.StructArray.from_arrays([pa.array([p for p, _, _ in found], pa.string()),
+                                       pa.array([w for _, w, _ in found], pa.string()),
+                                       pa.array([s for _, _, s in found], pa.float64())],
+                                      names=["path", "whole", "score"])
 
 
 @F.arrow_udf(StringType())
@@ -163,11 +201,14 @@ def _extract(column: pa.Array, path: pa.Array) -> pa.Array:
 
 
 def host_paths(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
-    """``(host, path)``: the path most pages of each host chose, ties by score."""
+    """``(host, path)``: the path most pages of each host chose, ties by score,
+    widened to the whole article as most of these pages have it."""
     votes = pages.select(host_of(url_col).alias("host"), _vote(F.col(html_col).cast("string")).alias("v"))
-    return (votes.where("v.path != ''").groupBy("host", "v.path")
+    return (votes.where("v.path != ''").groupBy("host", "v.path", "v.whole")
             .agg(F.count("*").alias("n"), F.sum("v.score").alias("score"))
-            .groupBy("host").agg(F.max_by("path", F.struct("n", F.round("score"), "path")).alias("path")))
+            .groupBy("host", "path").agg(F.max_by("whole", F.struct("n", "whole")).alias("whole"),
+                                         F.sum("n").alias("n"), F.sum("score").alias("score"))
+            .groupBy("host").agg(F.max_by("whole", F.struct("n", F.round("score"), "path")).alias("path")))
 
 
 def extract_text(pages: DataFrame, url_col: str = "url", html_col: str = "html", out: str = "text") -> DataFrame:

@@ -207,6 +207,20 @@ def test_extraction_by_host(spark):
     assert extraction.extract_text(found.limit(0)).count() == 0
 
 
+def test_extraction_keeps_titles_and_all_sections(spark):
+    body = "".join(f"<p>Sentence number {k} of the story goes on for a while.</p>" for k in range(9))
+    story = "\n".join(f"Sentence number {k} of the story goes on for a while." for k in range(9))
+    inner = f'<h1>Title</h1><p>Lead.</p><div class="entry-content">{body}</div>'
+    parts = f'<section class="intro"><p>It began early.</p></section><section class="rest">{body}</section>'
+    links = '<div class="more"><a href="/a">Another story.</a></div><div class="legal">\u00a9 Example. All rights reserved.</div>'
+    pages = [("a", f"<body><article>{inner}</article>{links}"), ("b", f"<body><main><article>{parts}</article></main>"),
+             ("c", f'<body><div class="page">{inner}</div>{links}'), ("d", f'<body><div class="page">{parts}</div>{links}')]
+    found = extraction.extract_text(spark.createDataFrame([(f"http://{h}.example/", p) for h, p in pages], "url string, html string"))
+    texts = {r.url[7]: r.text for r in found.collect()}
+    assert texts["a"] == texts["c"] == f"Title\nLead.\n{story}"
+    assert texts["b"] == texts["d"] == f"It began early.\n{story}"
+
+
 def test_licence_rules(spark):
     mit = " ".join(licences.SENTENCES[k] for k in ("mit-grant", "mit-notice"))
     texts = [*ODD, "x\nReleased under the MIT licence", "a b\nLicensed under CC BY-NC 4.0.", mit.replace(" ", "\n "),
