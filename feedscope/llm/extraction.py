@@ -14,6 +14,7 @@ import html
 import re
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -31,10 +32,19 @@ RAW_TAGS = frozenset("script style textarea title xmp iframe noembed noframes".s
 #: Elements that hold no article text.
 SKIPPED_TAGS = RAW_TAGS | frozenset("""nav header footer aside form head noscript template button select dialog svg
     math canvas object menu""".split())
-#: Words in a class, id or role that mark page furniture.
+#: Classes, ids and roles that mark page furniture.
 SKIPPED_NAMES = frozenset("""ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent
     cookie cookies disqus footer header masthead menu nav navbar navigation newsletter notice notices pager pagination
     popup promo promoted related respond share sharing sidebar social sponsor sponsored subscribe widget""".split())
+#: Words that may stand before or after them in one name, as in site-footer or comment-list.
+NAME_PREFIXES = frozenset("""article blog bottom entry global inline left main mobile page post primary right
+    secondary site sticky top wp""".split())
+NAME_SUFFIXES = frozenset("""area bar block body box button buttons column container content form icons inner item items
+    left link links list message panel posts right section signup slot text thread title top unit widgets wrap
+    wrapper""".split())
+#: Furniture whose text is no article however long it is.
+SIDE_TEXTS = frozenset("""ad ads advert adverts advertisement comment comments consent cookie cookies disqus newsletter
+    popup promo promoted related respond sponsor sponsored subscribe""".split())
 #: Start tags that end an open element of the same group.
 _CLOSES = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"},
            "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
@@ -43,27 +53,75 @@ _TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?
                     re.DOTALL)
 _NAMES = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 _SPACE = re.compile(r"\s+")
+_NO_LETTERS = re.compile(r"[^a-z]+")
 
 
-def _open(tag: str, attributes: str) -> tuple[str, bool]:
-    """An element's step in a path, and whether it is page furniture."""
+@lru_cache(1 << 14)
+def furniture_words(name: str) -> frozenset[str]:
+    """The words by which one class, id or role marks furniture; none if it doesn't.
+
+    A layout's name such as has-sidebar only mentions furniture, and the
+    header of an entry holds its title.
+    """
+    words = [w for w in _NO_LETTERS.split(name) if len(w) > 1]
+    first, last = 0, len(words)
+    while first < last and words[first] in NAME_PREFIXES:
+        first += 1
+    while last > first and words[last - 1] in NAME_SUFFIXES:
+        last -= 1
+    found = frozenset(words[first:last])
+    own_title = found == {"header"} and first and words[first - 1] in ("article", "entry", "post")
+    return found if found <= SKIPPED_NAMES and not own_title else frozenset()
+
+
+def _open(tag: str, attributes: str) -> tuple[str, set[str]]:
+    """An element's step in a path, and the words that mark it as page furniture."""
     classes, names = "", set()
     if "=" in attributes:
         for kind, *values in _NAMES.findall(attributes):
             value = html.unescape("".join(values)).lower()
-            names |= set(re.split(r"[^a-z]+", value))
+            for name in value.split():
+                names |= furniture_words(name)
             if kind.lower() == "class":
                 classes = ".".join(["", *sorted(re.sub(r"\d+", "0", value).split())])
-    return tag + classes, tag in SKIPPED_TAGS or tag not in ("body", "html", "article", "main") and bool(
-        names & SKIPPED_NAMES)
+    return tag + classes, names
+
+
+class _Furniture:
+    """Elements hidden for their names or as forms, by where they start, and
+    what speaks for showing them after all."""
 
+    def __init__(self):
+        self.mains: set[int] = set()
+        self.articles: set[int] = set()
+        self.prose: dict[int, int] = defaultdict(int)
+        self.side_texts: set[int] = set()
+        self.total, self.article_outside = 0, False
 
-def blocks(page: str) -> Iterator[tuple[tuple[str, ...], str, float]]:
+    def misjudged(self) -> frozenset[int]:
+        """Elements around the page's main part.  Articles in furniture are
+        teasers or comments if the page has one elsewhere."""
+        if self.article_outside:
+            return frozenset(self.mains)
+        most = {k for k, size in self.prose.items() if 2 * size > self.total} - self.side_texts
+        return frozenset(self.mains | self.articles | most)
+
+
+def blocks(page: str) -> list[tuple[tuple[str, ...], str, float]]:
     """``(path, text, share outside links)`` of each block of text outside furniture.
 
-    Character references are decoded, white space is one space.
+    Character references are decoded, white space is one space.  An element
+    named like furniture counts as a wrapper if it holds the page's main part.
     """
-    stack: list[tuple[str, str, bool]] = []
+    furniture = _Furniture()
+    found = list(_blocks(page, frozenset(), furniture))
+    shown = furniture.misjudged()
+    return list(_blocks(page, shown, _Furniture())) if shown else found
+
+
+def _blocks(page: str, shown: frozenset[int], furniture: _Furniture) -> Iterator[tuple[tuple[str, ...], str, float]]:
+    """Blocks outside furniture; elements that start at ``shown`` are none."""
+    stack: list[tuple[str, str, bool, tuple[int, ...]]] = []  # tag, step, hidden for its tag, furniture around
     parts: list[str] = []
     linked, at = 0, 0
 
@@ -74,17 +132,23 @@ def blocks(page: str) -> Iterator[tuple[tuple[str, ...], str, float]]:
         parts.clear()
         linked = 0
         if text:
-            yield tuple(step for tag, step, _ in stack if tag in BLOCK_TAGS), text, share
+            yield tuple(step for tag, step, *_ in stack if tag in BLOCK_TAGS), text, share
 
     while token := _TOKEN.match(page, at):
         at = token.end()
         end, tag = token[1], (token[2] or "").lower()
-        hidden = bool(stack) and stack[-1][2]
         if not tag:
+            hidden, around = stack[-1][2:] if stack else (False, ())
             if not hidden and not token[0].startswith(("<!", "<?")):
-                text = html.unescape(token[0])
-                parts.append(text)
-                linked += len(text) * any(x[0] == "a" for x in stack)
+                in_link = any(x[0] == "a" for x in stack)
+                if not in_link:
+                    furniture.total += len(token[0])
+                    for k in around:
+                        furniture.prose[k] += len(token[0])
+                if not around:
+                    text = html.unescape(token[0])
+                    parts.append(text)
+                    linked += len(text) * in_link
             continue
         if tag in BLOCK_TAGS:
             yield from flush()
@@ -102,13 +166,24 @@ def blocks(page: str) -> Iterator[tuple[tuple[str, ...], str, float]]:
                         break
                     if stack[k][0] in BLOCK_TAGS:
                         break
-            hidden = bool(stack) and stack[-1][2]
+            hidden, around = stack[-1][2:] if stack else (False, ())
             if tag in RAW_TAGS:
                 close = re.compile(rf"</{re.escape(tag)}\s*>", re.IGNORECASE).search(page, at)
                 at = close.end() if close else len(page)
             elif not token[3].endswith("/") or tag in BLOCK_TAGS:
-                step, furniture = _open(tag, token[3])
-                stack.append((tag, step, hidden or furniture))
+                step, names = _open(tag, token[3])
+                hidden = hidden or tag in SKIPPED_TAGS and tag != "form"
+                if tag in ("article", "main"):
+                    if not hidden and tag == "main":
+                        furniture.mains.update(around)
+                    if not hidden and not names:
+                        furniture.articles.update(around)
+                        furniture.article_outside |= not around
+                elif (names or tag == "form") and tag not in ("body", "html") and token.start() not in shown:
+                    around = (*around, token.start())
+                    if names & SIDE_TEXTS:
+                        furniture.side_texts.add(token.start())
+                stack.append((tag, step, hidden, around))
     yield from flush()
 
 
@@ -155,7 +230,7 @@ def best_path(page: str) -> tuple[str, str, float]:
     Equal scores go to the first path by name.
     """
     scores: dict[str, float] = defaultdict(float)
-    found = list(blocks(page))
+    found = blocks(page)
     for path, text, share in found:
         around = list(path)
         while len(around) > 1 and _LEAVES.match(around[-1]):
@@ -204,8 +279,9 @@ def host_paths(pages: DataFrame, url_col: str = "url", html_col: str = "html") -
     """``(host, path)``: the path most pages of each host chose, ties by score,
     widened to the whole article as most of these pages have it."""
     votes = pages.select(host_of(url_col).alias("host"), _vote(F.col(html_col).cast("string")).alias("v"))
-    return (votes.where("v.path != ''").groupBy("host", "v.path", "v.whole")
-            .agg(F.count("*").alias("n"), F.sum("v.score").alias("score"))
+    # Pages without a path are counted out after the sum; a filter before it would read every page twice.
+    return (votes.groupBy("host", "v.path", "v.whole")
+            .agg(F.count_if(F.col("v.path") != "").alias("n"), F.sum("v.score").alias("score")).where("n > 0")
             .groupBy("host", "path").agg(F.max_by("whole", F.struct("n", "whole")).alias("whole"),
                                          F.sum("n").alias("n"), F.sum("score").alias("score"))
             .groupBy("host").agg(F.max_by("whole", F.struct("n", F.round("score"), "path")).alias("path")))

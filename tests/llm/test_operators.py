@@ -221,6 +221,21 @@ def test_extraction_keeps_titles_and_all_sections(spark):
     assert texts["b"] == texts["d"] == f"It began early.\n{story}"
 
 
+def test_wrappers_named_like_furniture_are_no_furniture():
+    text = lambda page: extraction.text_at(page, None)
+    story = "<p>A story of some length, told in one line.</p>"
+    told = "A story of some length, told in one line."
+    side = "<p>Words at the side that are a little longer than the story itself.</p>"
+    for name in ("layout has-sidebar", "no-sidebar", "elementor-widget", "widget", "page-header"):
+        assert text(f'<body><div class="{name}"><article>{story}</article></div>') == told
+        assert text(f'<body><div class="{name}"><div class="text">{story}</div></div><p>End</p>').startswith(told)
+    assert text(f'<body><form id="all"><main>{story}</main></form>') == told
+    for name in ("sidebar", "site-footer", "comment-list", "cookie-notice", "widget_2", "related-posts", "ad-300x250"):
+        assert text(f'<body><article>{story}<div class="{name}">{side}</div></article>') == told
+        assert text(f'<body><article>{story}</article><div class="{name}"><article>{side}</article></div>') == told
+    assert text(f'<body><div class="post">{story}</div><div id="comments">{side}</div>') == told
+
+
 def test_licence_rules(spark):
     mit = " ".join(licences.SENTENCES[k] for k in ("mit-grant", "mit-notice"))
     texts = [*ODD, "x\nReleased under the MIT licence", "a b\nLicensed under CC BY-NC 4.0.", mit.replace(" ", "\n "),
