@@ -10,7 +10,8 @@ is found where a text has a stretch within one edit for every five item words.
    whether to move on.  Sequences a few edits apart then agree in many places
    position by position, so edit distance becomes Hamming distance.
 3. Bit-sampling LSH compares the embeddings: a window is a candidate if it has
-   the item's words at all places of one of many random samples.
+   the item's words at all places of one of many random samples.  Windows at
+   the start of a text, where an item may be cut off, are all candidates.
 4. An exact alignment confirms each candidate.
 """
 
@@ -116,6 +117,7 @@ class Matcher:
             hashes = texts.word_hashes(data, starts, ends)
             self.items += [(items[first + k][0], hashes[a:b])
                            for k, (a, b) in enumerate(zip(rows[:-1], rows[1:], strict=True)) if b - a >= MIN_WORDS]
+        self.limit = np.array([allowed_edits(len(words)) for _, words in self.items], np.int64)
         self.width = np.array([1 << (len(words) - 1).bit_length() for _, words in self.items], np.int64)
         self.classes = [SizeClass(w, {k: self.items[k][1] for k in np.flatnonzero(self.width == w).tolist()})
                         for w in np.unique(self.width).tolist()]
@@ -144,6 +146,9 @@ class Matcher:
             place, owner = np.repeat(hit, times), self.owner[entry]
             row = np.searchsorted(rows, place, "right") - 1
             begin = place - self.offset[entry]
+            # A run further into the item than the edits allow for words missing before the text is no match.
+            near = rows[row] - begin <= self.limit[owner]
+            owner, row, begin = owner[near], row[near], np.maximum(begin, rows[row])[near]
             order = np.lexsort((begin, row, owner))
             owner, row, begin = owner[order], row[order], begin[order]
             new = np.ones(len(order), bool)
@@ -153,7 +158,8 @@ class Matcher:
             for size_class in self.classes:
                 own = np.flatnonzero(self.width[owner] == size_class.width)
                 for part in np.array_split(own, len(own) * size_class.width // 1_000_000 + 1):
-                    good = part[size_class.candidates(owner[part], self._windows(
+                    # Words may be missing before a text's first, so windows there need no agreement place by place.
+                    good = part[(begin[part] == rows[row[part]]) | size_class.candidates(owner[part], self._windows(
                         hashes, rows, owner[part], row[part], begin[part], size_class.width))]
                     for k, r, b in zip(owner[good].tolist(), row[good].tolist(), begin[good].tolist(), strict=True):
                         words = self.items[k][1]

@@ -12,6 +12,7 @@ import random
 import re
 import string
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -169,6 +170,25 @@ def test_edited_passages_are_found(spark):
     assert decontamination.find_passages(docs, passages.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("at_end", [False, True])
+@pytest.mark.parametrize("kind", ["cut off", "deleted", "inserted"])
+def test_passages_edited_at_the_edge_of_a_text_are_found(kind, at_end):
+    rng, items, texts = random.Random(6), [], []
+    for k in range(60):
+        words = _words(3000 + k, rng.randint(7, 60))
+        items.append((k, " ".join(words)))
+        words = words[::-1] if at_end else words
+        edits = decontamination.allowed_edits(len(words))
+        if kind == "cut off":
+            words = words[edits:]
+        for _ in range(edits if kind != "cut off" else 0):
+            place = rng.randrange(3)
+            words[place:place + (kind == "deleted")] = ["new"] * (kind == "inserted")
+        texts.append(f"{LONG} {' '.join(words[::-1])}" if at_end else f"{' '.join(words)} {LONG}")
+    found = {(row, item) for row, item, _, _ in decontamination.Matcher(items).find(pa.array(texts))}
+    assert found == {(k, k) for k in range(60)}
+
+
 def test_toxicity_on_held_out_texts(spark):
     rng, rows = random.Random(2), []
     for k in range(600):
