@@ -265,6 +265,45 @@ def test_licence_rules(spark):
     assert {k: v for k, v in names.items() if v} == {11: ["CC-BY-NC-4.0"], 12: ["MIT"]}
 
 
+BSD = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the
+following conditions are met:
+1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.
+2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following
+   disclaimer in the documentation and/or other materials provided with the distribution.
+"""
+GNU = """# {0} is free software; you can redistribute it and/or modify
+# it under the terms of the GNU {1} Public License as published by
+# the Free Software Foundation; either version {2} of the License, or
+# (at your option) any later version."""
+
+
+@pytest.mark.parametrize("text, expected", [
+    (GNU.format("This program", "General", "2"), ["GPL-2.0-or-later"]),
+    (GNU.format("Example", "General", "3"), ["GPL-3.0-or-later"]),
+    (GNU.format("This library", "Lesser General", "2.1"), ["LGPL-2.1-or-later"]),
+    (GNU.format("This program", "Affero General", "3"), ["AGPL-3.0-or-later"]),
+    ("This work is licensed under a Creative Commons Attribution 4.0 International License.", ["CC-BY-4.0"]),
+    ("licensed under the Creative Commons Attribution-NonCommercial-ShareAlike 3.0 Unported License", ["CC-BY-NC-SA-3.0"]),
+    ("Licensed under the MIT License", ["MIT"]),
+    ("To the extent possible under law, Ann Example has waived all copyright and related or neighboring rights to this.", ["CC0-1.0"]),
+    ("This is free and unencumbered software released into the public domain.", ["Unlicense"]),
+    ("// SPDX-License-Identifier: GPL-2.0-only", ["GPL-2.0"]),
+    (BSD, ["BSD-2-Clause"]),
+    (BSD + "3. Neither the name of Example Inc. nor the names of its contributors may be used to endorse or promote products "
+     "derived from this software without specific prior written permission.", ["BSD-3-Clause"]),
+    ("The law is free software for nobody; work licensed under the table", []),
+])
+def test_common_licence_notices(text, expected):
+    assert [x["licence"] for x in licences.licences(text)] == expected
+
+
+def test_a_licence_takes_its_closest_sentences():
+    third = "Nor the names of its contributors may be used to endorse or promote products derived from this software without " \
+            "specific prior written permission"
+    found = licences.licences(f"{BSD}{BSD}{third}")
+    assert [(x["licence"], x["start"]) for x in found] == [("BSD-2-Clause", 0), ("BSD-3-Clause", len(BSD))]
+
+
 def test_revisits_take_the_latest_earlier_response(spark):
     at = lambda h: dt.datetime(2026, 1, 1) + dt.timedelta(hours=h)
     row = lambda i, url, h, status, tag, body: (i, url, at(h) if h is not None else None, status,
