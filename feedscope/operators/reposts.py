@@ -1,16 +1,20 @@
 """Near-copy titles (reposts) and their clusters.
 
-Candidate pairs come from MinHash locality-sensitive hashing with banding
+Candidates for the list of pairs come from MinHash locality-sensitive hashing with banding
 (Broder, "On the resemblance and containment of documents", 1997; Leskovec,
 Rajaraman and Ullman, "Mining of Massive Datasets", ch. 3): a title's word set
 gets ``bands * rows`` min-hashes, and two sets become candidates when all
 ``rows`` hashes of some band agree.  With 10 bands of 4 rows a pair with
 Jaccard similarity 0.8 is a candidate with probability 1 - (1 - 0.8^4)^10,
-about 0.995, and a pair at 0.3 with probability under 0.08.  With 20 bands of 5 rows a pair with
-Jaccard similarity 0.8 is a candidate with probability 1 - (1 - 0.8^5)^20,
-above 0.999, while a pair at 0.3 collides with probability under 0.05.
+about 0.995, and a pair at 0.3 with probability under 0.08.
+
+One missed pair can split a cluster, so clusters take their candidates from
+the rarest words of each set (prefix filtering; Chaudhuri, Ganti and Kaushik,
+"A primitive operator for similarity joins in data cleaning", 2006), which
+misses none.
+
 Every candidate is then verified with its exact Jaccard similarity, so each
-listed pair is a true pair.
+pair is a true pair.
 
 Identical word sets are collapsed first: hashing, banding and verification
 run once per distinct set, and copies are paired only when the output is
@@ -19,6 +23,8 @@ expanded to posts.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -41,36 +47,69 @@ def jaccard(a, b):
     return F.size(F.array_intersect(a, b)) / F.size(F.array_union(a, b))
 
 
-def similar_sets(sets: DataFrame, threshold: float = 0.8, bands: int = BANDS,
-                 rows: int = ROWS) -> tuple[DataFrame, DataFrame]:
-    """Distinct word sets and the verified pairs among them.
-
-    Returns ``(members, pairs)``: members maps post_id to set_id (the smallest
-    post_id with that word set); pairs holds ``set_a < set_b`` with their exact
-    Jaccard similarity at or above ``threshold``.
-    """
-    checkpoint_root(sets.sparkSession)
-    # Word sets and signatures are read by several branches below; they are
-    # checkpointed once so the source table is scanned and hashed once.
-    sets = sets.checkpoint()
-    distinct = sets.groupBy("words").agg(F.min("post_id").alias("set_id"))
-    n = bands * rows
+def banded_candidates(distinct: DataFrame, bands: int = BANDS, rows: int = ROWS) -> DataFrame:
+    """``set_a < set_b`` for word sets that agree on a whole band of min-hashes."""
     signature = F.transform(
-        F.sequence(F.lit(0), F.lit(n - 1)),
+        F.sequence(F.lit(0), F.lit(bands * rows - 1)),
         lambda i: F.array_min(F.transform("words", lambda w: F.xxhash64(w, i))))
-    signed = distinct.select("set_id", "words", signature.alias("sig")).checkpoint()
-    members = sets.join(signed.select("words", "set_id"), "words").select("post_id", "set_id")
+    signed = distinct.select("set_id", signature.alias("sig")).checkpoint()
     band_keys = signed.select(
         "set_id",
         F.posexplode(F.transform(F.sequence(F.lit(0), F.lit(bands - 1)),
                                  lambda b: F.xxhash64(F.slice("sig", b * rows + 1, rows)))
                      ).alias("band", "bucket"))
     a, b = band_keys.alias("a"), band_keys.alias("b")
-    candidates = (a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.bucket") == F.col("b.bucket"))
-                         & (F.col("a.set_id") < F.col("b.set_id")))
-                  .select(F.col("a.set_id").alias("set_a"), F.col("b.set_id").alias("set_b"))
-                  .distinct())
-    words = signed.select("set_id", "words")
+    return (a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.bucket") == F.col("b.bucket"))
+                   & (F.col("a.set_id") < F.col("b.set_id")))
+            .select(F.col("a.set_id").alias("set_a"), F.col("b.set_id").alias("set_b"))
+            .distinct())
+
+
+def rare_word_candidates(distinct: DataFrame, threshold: float) -> DataFrame:
+    """``set_a < set_b`` for all word sets that can reach the threshold.
+
+    Words are put in order of how few sets have them.  Two sets that reach the
+    threshold share so many words that the first shared one is among the first
+    few of each, fewer for the smaller set; its places bound how many more
+    they can share.
+    """
+    def at_least(share: float, size):
+        """Whole words in a share of a size, safe from rounding."""
+        return F.ceil(size * share - 1e-9)
+
+    items = distinct.select("set_id", F.explode("words").alias("word"))
+    seen = items.groupBy("word").agg(F.count(F.lit(1)).alias("seen"))
+    ordered = items.join(seen, "word").groupBy("set_id").agg(
+        F.sort_array(F.collect_list(F.struct("seen", "word"))).alias("items"))
+    size = F.size("items")
+    first = (ordered.select("set_id", size.alias("n"), F.posexplode(
+        F.slice("items", F.lit(1), (size - at_least(threshold, size) + 1).cast("int"))).alias("at", "item"))
+        .where("item.seen > 1").select("set_id", "n", "at", "item.word").checkpoint())
+    small = first.where(F.col("at") <= F.col("n") - at_least(2 * threshold / (1 + threshold), F.col("n"))).alias("a")
+    large = first.alias("b")
+    common = F.least(F.col("a.n") - F.col("a.at"), F.col("b.n") - F.col("b.at"))
+    return (small.join(large, (F.col("a.word") == F.col("b.word"))
+                       & (F.struct("a.n", "a.set_id") < F.struct("b.n", "b.set_id"))
+                       & (common >= at_least(threshold / (1 + threshold), F.col("a.n") + F.col("b.n"))))
+            .select(F.least("a.set_id", "b.set_id").alias("set_a"), F.greatest("a.set_id", "b.set_id").alias("set_b"))
+            .distinct())
+
+
+def similar_sets(sets: DataFrame, threshold: float,
+                 find_candidates: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, DataFrame]:
+    """Distinct word sets and the verified pairs among their candidates.
+
+    Returns ``(members, pairs)``: members maps post_id to set_id (the smallest
+    post_id with that word set); pairs holds ``set_a < set_b`` with their exact
+    Jaccard similarity at or above ``threshold``.
+    """
+    checkpoint_root(sets.sparkSession)
+    # Word sets are read by several branches below; they are checkpointed once
+    # so the source table is scanned once.
+    sets = sets.checkpoint()
+    words = sets.groupBy("words").agg(F.min("post_id").alias("set_id")).select("set_id", "words").checkpoint()
+    members = sets.join(words, "words").select("post_id", "set_id")
+    candidates = find_candidates(words)
     wa = words.toDF("set_a", "words_a")
     wb = words.toDF("set_b", "words_b")
     # Jaccard >= t needs the smaller set to hold at least t times the larger's words.
@@ -88,7 +127,8 @@ def repost_pairs(posts: DataFrame, threshold: float = 0.8, min_words: int = 3,
                  bands: int = BANDS, rows: int = ROWS) -> DataFrame:
     """Pairs of different posts (post_a < post_b) whose titles' word sets have
     Jaccard similarity at or above ``threshold``."""
-    members, pairs = similar_sets(word_sets(posts, min_words), threshold, bands, rows)
+    members, pairs = similar_sets(word_sets(posts, min_words), threshold,
+                                  lambda sets: banded_candidates(sets, bands, rows))
     members = members.checkpoint()
     ma = members.toDF("post_x", "set_a")
     mb = members.toDF("post_y", "set_b")
@@ -103,15 +143,15 @@ def repost_pairs(posts: DataFrame, threshold: float = 0.8, min_words: int = 3,
     return across.unionByName(within)
 
 
-def repost_clusters(posts: DataFrame, threshold: float = 0.8, min_words: int = 3,
-                    bands: int = BANDS, rows: int = ROWS) -> DataFrame:
+def repost_clusters(posts: DataFrame, threshold: float = 0.8, min_words: int = 3) -> DataFrame:
     """Connected components of the near-copy graph: ``post_id, cluster_id,
     cluster_size`` for every post with at least one near copy.
 
     Components are found over distinct word sets; posts sharing a word set are
     in the same component, and the cluster id is the smallest post id in it.
     """
-    members, pairs = similar_sets(word_sets(posts, min_words), threshold, bands, rows)
+    members, pairs = similar_sets(word_sets(posts, min_words), threshold,
+                                  lambda sets: rare_word_candidates(sets, threshold))
     members = members.checkpoint()
     components = connected_components(pairs, "set_a", "set_b").toDF("set_id", "component")
     copies = members.groupBy("set_id").agg(F.count(F.lit(1)).alias("_copies"))

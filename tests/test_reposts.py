@@ -77,3 +77,14 @@ def test_clusters_are_components(spark):
         groups.setdefault(find(node), []).append(node)
     expected = {n: (min(g), len(g)) for g in groups.values() for n in g}
     assert got == expected
+
+
+def test_clusters_miss_no_pair_at_the_threshold(spark):
+    def word(k):
+        return "".join(chr(97 + k // 26**p % 26) for p in range(4))
+    titles = []
+    for k in range(4000):  # four of five words shared
+        words = [word(5 * k + j) for j in range(5)]
+        titles += [(2 * k, " ".join(words)), (2 * k + 1, " ".join(words[:4]))]
+    found = repost_clusters(spark.createDataFrame(titles, "post_id long, title string")).collect()
+    assert {(r.post_id, r.cluster_id, r.cluster_size) for r in found} == {(k, k - k % 2, 2) for k in range(8000)}
