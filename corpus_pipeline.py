@@ -27,9 +27,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents without a passage of the benchmark."""
-    leaks = decontamination.find_passages(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """Documents without a passage of the benchmark, whether they have an id or not."""
+    keyed = docs.withColumn("__key", F.xxhash64("doc_id", "text"))
+    leaks = decontamination.find_passages(keyed, spark.read.parquet(f"{data_dir}/benchmark.parquet"), id_col="__key")
+    return keyed.join(leaks.select("__key").distinct(), "__key", "left_anti").select(docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from feedscope.llm import (decontamination, extraction, licences, near_duplicates, quality, repeats, revisits, secrets,
                            tokens, toxicity)
 
@@ -170,6 +171,14 @@ def test_edited_passages_are_found(spark):
     assert decontamination.find_passages(docs, passages.limit(0)).count() == 0
 
 
+def test_documents_without_an_id_lose_their_passages_too(spark, tmp_path):
+    passage = " ".join(_words(70, 20))
+    spark.createDataFrame([(1, passage)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    rows = [(None, f"{LONG} {passage}"), (None, LONG), (1, passage), (2, LONG), (None, None)]
+    kept = corpus_pipeline.drop_benchmark_leaks(spark, spark.createDataFrame(rows, "doc_id long, text string"), str(tmp_path))
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([(None, LONG), (2, LONG), (None, None)], key=str)
+
+
 @pytest.mark.parametrize("at_end", [False, True])
 @pytest.mark.parametrize("kind", ["cut off", "deleted", "inserted"])
 def test_passages_edited_at_the_edge_of_a_text_are_found(kind, at_end):
