@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedscope.llm import texts
+from feedscope.session import work_path
 
 MIN_WORDS = 5
 RUN = 3
@@ -188,7 +189,9 @@ def find_passages(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", tex
     """``(id_col, item_id, item_words, edits)`` for every text that holds an item.
 
     Items go to the executors in blocks of about ``block_chars`` characters,
-    each matched against all texts, so neither side has a size limit.  Items
+    each matched against all texts.  With several blocks, each one's matches
+    are stored before the next is read, so the driver holds one at a time and
+    neither side has a size limit.  Items
     under five words are no passage and match nothing.  Null and empty texts
     match nothing.  Repeated rows, of texts or items, repeat their matches.
     """
@@ -197,7 +200,7 @@ def find_passages(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", tex
     blocks = total // block_chars + 1
     source = docs.select(F.col(id_col).cast("long").alias(id_col), F.col(text_col).cast("string"))
     schema = f"`{id_col}` long, item_id string, item_words int, edits int"
-    out = None
+    folder = work_path(docs.sparkSession, "benchmark_passages") if blocks > 1 else None
     for block in range(blocks):
         part = [tuple(r) for r in named.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == block).collect()]
 
@@ -212,5 +215,8 @@ def find_passages(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", tex
                     names=[id_col, "item_id", "item_words", "edits"])
 
         found = source.mapInArrow(match, schema)
-        out = found if out is None else out.union(found)
-    return out.withColumn("item_id", F.col("item_id").cast(items.schema[item_id_col].dataType))
+        if folder:
+            found.write.parquet(f"{folder}/{block}")
+    if folder:
+        found = docs.sparkSession.read.schema(schema).parquet(*(f"{folder}/{block}" for block in range(blocks)))
+    return found.withColumn("item_id", F.col("item_id").cast(items.schema[item_id_col].dataType))

@@ -168,6 +168,8 @@ def test_edited_passages_are_found(spark):
     found = pairs(10**7)
     assert found <= truth and len(found) >= 0.9 * len(truth)
     assert pairs(2000) == found
+    in_blocks = decontamination.find_passages(docs, passages, block_chars=2000)
+    assert "MapInArrow" not in in_blocks._jdf.queryExecution().executedPlan().toString()  # no block of items is kept
     assert decontamination.find_passages(docs, passages.limit(0)).count() == 0
 
 
