@@ -6,13 +6,15 @@ table and returns one row per document or page unless it says otherwise.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedscope.llm import (decontamination, extraction, licences, near_duplicates, quality, repeats, secrets, tokens,
-                           toxicity)
+                           toxicity, vector_codes)
+from feedscope.session import stored, work_path
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
 
@@ -89,3 +91,17 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate component of every document."""
     return near_duplicates.near_duplicate_components(_table(spark, data_dir, "documents"))
+
+
+def embedding_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Short code of every embedding, with its squared error and that of its label's embeddings together."""
+    vectors = vector_codes.codeable(_table(spark, data_dir, "embeddings").select("vec_id", "embedding", "label"))
+    books = vector_codes.fit(vectors)
+    if books is None:
+        return spark.createDataFrame([], "vec_id long, code string, error long, label_error long, codebooks_sha256 string")
+    coded = stored(vectors.select("vec_id", "label", vector_codes.code_column("embedding", books).alias("c"))
+                   .select("vec_id", "label", "c.*"), work_path(spark, "embedding_codes"))
+    errors = coded.groupBy(F.col("label").alias("of")).agg(F.try_sum("error").alias("label_error"))
+    digest = hashlib.sha256(",".join(map(str, books.components())).encode()).hexdigest()
+    return coded.join(errors, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))

@@ -96,6 +96,11 @@ def prefix_sums(data: np.ndarray, values: np.ndarray = _VALUES) -> tuple[np.ndar
     return sums, down
 
 
+def prefix_values(symbols: str) -> np.ndarray:
+    """What each ASCII character adds to ``prefix_sums`` at place 0."""
+    return _VALUES[np.frombuffer(symbols.encode(), np.uint8)]
+
+
 def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each word, with A-Z in lower case."""
     sums, down = prefix_sums(data)
