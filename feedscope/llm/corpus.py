@@ -12,11 +12,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedscope.llm import (decontamination, extraction, licences, near_duplicates, quality, repeats, secrets, tokens,
-                           toxicity, vector_codes)
+from feedscope.llm import (decontamination, extraction, licences, near_duplicates, packing, quality, repeats, secrets,
+                           tokens, toxicity, vector_codes)
 from feedscope.session import stored, work_path
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
+SPECIAL_TOKENS = {"<|endoftext|>": 50256}
+#: Ends every packed document.
+END_OF_DOCUMENT = b"\1\0\0\0"
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -105,3 +108,11 @@ def embedding_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     digest = hashlib.sha256(",".join(map(str, books.components())).encode()).hexdigest()
     return coded.join(errors, F.col("label").eqNullSafe(F.col("of"))).select(
         "vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents as token sequences of 2048, related ones together: one row per piece of a document."""
+    ids = F.concat(tokens.encode_column("text", rank_file(), SPECIAL_TOKENS), F.lit(END_OF_DOCUMENT))
+    pieces = packing.pack(_table(spark, data_dir, "documents").select("doc_id", ids.alias("ids")))
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
+                         F.col("sequence").alias("sequence_id"), "offset")

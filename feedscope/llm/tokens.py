@@ -49,20 +49,31 @@ def encode(text: str, rank_file: str) -> bytes:
                     for piece in pieces(text))
 
 
+def encode_with_special(text: str, rank_file: str, special: dict[str, int]) -> bytes:
+    """Packed ids of one text in which the names of ``special`` tokens stand for those tokens."""
+    for name, token in special.items():
+        if name in text:
+            others = {k: v for k, v in special.items() if k != name}
+            return np.array([token], "<u4").tobytes().join(
+                encode_with_special(part, rank_file, others) for part in text.split(name))
+    return encode(text, rank_file)
+
+
 def decode(packed: bytes, rank_file: str) -> bytes:
     """The bytes that packed ids stand for; ids may end inside a character."""
     return encoding(rank_file).decode_bytes(np.frombuffer(packed, "<u4").tolist())
 
 
-def encode_column(text: str | Column, rank_file: str) -> Column:
+def encode_column(text: str | Column, rank_file: str, special: dict[str, int] | None = None) -> Column:
     """Packed token ids of a text column; null and empty texts have none.
 
     Every worker reads ``rank_file`` from its own disk.  Texts are encoded
-    whole, in batches of rows, and rows do not affect each other.
+    whole, in batches of rows, and rows do not affect each other.  Names of
+    special tokens are plain text unless ``special`` gives their ids.
     """
     @F.arrow_udf("binary")
     def packed_ids(column: pa.Array) -> pa.Array:
-        return pa.array((encode(x.as_py() or "", rank_file) for x in column), pa.binary())
+        return pa.array((encode_with_special(x.as_py() or "", rank_file, special or {}) for x in column), pa.binary())
 
     return packed_ids(text)
 
