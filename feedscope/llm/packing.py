@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +29,7 @@ from feedscope.session import stored, work_path
 
 K1, B = 1.2, 0.75
 #: Tokens in one shard of the index, in one group of documents that stay together, and in one task.
-SHARD_TOKENS, GROUP_TOKENS, TASK_TOKENS = 1 << 20, 1 << 17, 1 << 22
+SHARD_TOKENS, GROUP_TOKENS, TASK_TOKENS = 1 << 19, 1 << 17, 1 << 22
 
 PIECES = "id long, start long, length long, ids binary, doc_tokens long, sequence long, offset long"
 
@@ -42,6 +42,7 @@ class TermStatistics:
     tokens: int
     seen: np.ndarray
 
+    @cached_property
     def rarity(self) -> np.ndarray:
         """Inverse document frequency of each term; terms in half of the documents or more have none."""
         return np.maximum(0, np.log((self.documents - self.seen + 0.5) / (self.seen + 0.5)))
@@ -49,7 +50,7 @@ class TermStatistics:
     def weights(self, counts: np.ndarray, terms: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """BM25 weight of terms with these counts in documents of these lengths."""
         mean = self.tokens / max(1, self.documents)
-        return self.rarity()[terms] * counts * (K1 + 1) / (counts + K1 * (1 - B + B * lengths / mean))
+        return self.rarity[terms] * counts * (K1 + 1) / (counts + K1 * (1 - B + B * lengths / mean))
 
 
 def _tokens(column: pa.Array) -> Iterator[np.ndarray]:
@@ -87,21 +88,19 @@ def term_statistics(docs: DataFrame, ids_col: str = "ids") -> TermStatistics:
     return TermStatistics(documents, int(tokens), seen)
 
 
-def group_column(ids: str, statistics: TermStatistics) -> Column:
+def group_column(id_col: str, ids_col: str, statistics: TermStatistics) -> Column:
     """The group of documents that each one belongs to: its most telling term, and a
     part of it where documents with that term would fill several groups."""
     @F.arrow_udf("long")
-    def group(column: pa.Array) -> pa.Array:
-        size = np.ceil(statistics.seen * (statistics.tokens / max(1, statistics.documents) / GROUP_TOKENS)).astype(np.int64)
-        out = []
-        for ids in _tokens(column):
+    def group(spread: pa.Array, column: pa.Array) -> pa.Array:
+        parts = np.ceil(statistics.seen * (statistics.tokens / statistics.documents / GROUP_TOKENS)).astype(np.int64)
+        best = np.zeros(len(column), np.int64)
+        for row, ids in enumerate(_tokens(column)):
             terms, counts = np.unique(ids, return_counts=True)
-            best = int(terms[statistics.weights(counts, terms, np.float64(len(ids))).argmax()]) if len(ids) else 0
-            part = int(ids.sum(dtype=np.uint64)) % int(max(1, size[best])) if len(ids) else 0
-            out.append(best << 32 | part)
-        return pa.array(out, pa.int64())
+            best[row] = terms[statistics.weights(counts, terms, np.float64(len(ids))).argmax()]
+        return pa.array(best << 32 | spread.to_numpy() % parts[best])
 
-    return group(ids)
+    return group(F.xxhash64(id_col), ids_col)
 
 
 class Index:
@@ -117,10 +116,11 @@ class Index:
 
     def scores(self, query: np.ndarray) -> np.ndarray:
         """Every document's score for a query's distinct terms."""
-        first, end = np.searchsorted(self.terms, query), np.searchsorted(self.terms, query, "right")
-        length = end - first
-        at = np.repeat(first - np.cumsum(length) + length, length) + np.arange(length.sum())
-        return np.bincount(self.owner[at], self.weights[at], self.size)
+        found = [slice(a, b) for a, b in zip(np.searchsorted(self.terms, query).tolist(),
+                                             np.searchsorted(self.terms, query, "right").tolist(), strict=True) if a < b]
+        if not found:
+            return np.zeros(self.size)
+        return np.bincount(np.concatenate([self.owner[f] for f in found]), np.concatenate([self.weights[f] for f in found]), self.size)
 
 
 class Packer:
@@ -216,9 +216,9 @@ def pack(docs: DataFrame, id_col: str = "doc_id", ids_col: str = "ids", length:
     whose lengths are powers of two; all others are full.
     """
     folder = work_path(docs.sparkSession, "packing")
-    source = stored(docs.select(F.col(id_col).cast("long").alias("id"), F.col(ids_col).alias("ids")).where(F.octet_length("ids") > 0),
-                    f"{folder}/tokens")
+    source = stored(docs.select(F.col(id_col).cast("long").alias("id"), F.col(ids_col).alias("ids")),
+                    f"{folder}/tokens").where(F.octet_length("ids") > 0)
     statistics = term_statistics(source)
-    dealt = source.withColumn("group", group_column("ids", statistics)).repartition(
+    dealt = source.withColumn("group", group_column("id", "ids", statistics)).repartition(
         statistics.tokens // TASK_TOKENS + 1, "group").sortWithinPartitions("group", "id", "ids")
     return dealt.select("id", "ids").mapInArrow(partial(_pack, statistics, length), PIECES).withColumnRenamed("id", id_col)
