@@ -18,8 +18,8 @@ from feedscope.session import stored, work_path
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
 SPECIAL_TOKENS = {"<|endoftext|>": 50256}
-#: Ends every packed document.
-END_OF_DOCUMENT = b"\1\0\0\0"
+#: The id that ends every packed document, in two bytes.
+END_OF_DOCUMENT = b"\1\0"
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -112,7 +112,7 @@ def embedding_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents as token sequences of 2048, related ones together: one row per piece of a document."""
-    ids = F.concat(tokens.encode_column("text", rank_file(), SPECIAL_TOKENS), F.lit(END_OF_DOCUMENT))
-    pieces = packing.pack(_table(spark, data_dir, "documents").select("doc_id", ids.alias("ids")))
+    ids = F.concat(tokens.encode_column("text", rank_file(), SPECIAL_TOKENS, id_bytes=2), F.lit(END_OF_DOCUMENT))
+    pieces = packing.pack(_table(spark, data_dir, "documents").select("doc_id", ids.alias("ids")), id_bytes=2)
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
                          F.col("sequence").alias("sequence_id"), "offset")

@@ -1,8 +1,8 @@
 """Training sequences filled with documents that are about the same things.
 
 Documents are packed into sequences of a fixed number of tokens.  A sequence
-starts with a seed document.  A BM25 index gives the seed's nearest unused
-neighbours, which fill the rest of the sequence in that order.  The last one is
+starts with a seed document.  A BM25 index, asked for the seed's most telling
+terms, gives its nearest unused neighbours, which fill the rest in that order.  The last one is
 cut where the sequence is full, and what is left of it seeds the next sequence,
 so nothing is dropped and nothing is padded.
 
@@ -28,8 +28,10 @@ from pyspark.sql import functions as F
 from feedscope.session import stored, work_path
 
 K1, B = 1.2, 0.75
+#: Terms of the seed that the index is asked for: those with the highest weights.
+QUERY_TERMS = 64
 #: Tokens in one shard of the index, in one group of documents that stay together, and in one task.
-SHARD_TOKENS, GROUP_TOKENS, TASK_TOKENS = 1 << 19, 1 << 17, 1 << 22
+SHARD_TOKENS, GROUP_TOKENS, TASK_TOKENS = 1 << 20, 1 << 17, 1 << 22
 
 PIECES = "id long, start long, length long, ids binary, doc_tokens long, sequence long, offset long"
 
@@ -53,50 +55,50 @@ class TermStatistics:
         return self.rarity[terms] * counts * (K1 + 1) / (counts + K1 * (1 - B + B * lengths / mean))
 
 
-def _tokens(column: pa.Array) -> Iterator[np.ndarray]:
-    return (np.frombuffer(x.as_buffer(), "<u4") for x in column)
+def _tokens(column: pa.Array, id_bytes: int) -> Iterator[np.ndarray]:
+    return (np.frombuffer(x.as_buffer(), f"<u{id_bytes}") for x in column)
 
 
-def _terms(documents: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Document, term and count of every distinct term of each document, in that order."""
-    found = [np.unique(ids, return_counts=True) for ids in documents]
-    owner = np.repeat(np.arange(len(found)), [len(terms) for terms, _ in found])
-    none = np.zeros(0, np.int64)
-    return owner, np.concatenate([none, *(t for t, _ in found)]), np.concatenate([none, *(n for _, n in found)])
+def _terms(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct terms of a document that has tokens, and their counts."""
+    ids = np.sort(ids, kind="stable")
+    edges = np.flatnonzero(ids[1:] != ids[:-1]) + 1
+    first = np.concatenate(([0], edges))
+    return ids[first], np.concatenate((edges, [len(ids)])) - first
 
 
-def _document_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _document_terms(id_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     seen = np.zeros(0, np.int64)
     for batch in batches:
-        for ids in _tokens(batch.column(0)):
-            terms = np.unique(ids)
-            if len(terms) and terms[-1] >= len(seen):
+        for ids in _tokens(batch.column(0), id_bytes):
+            terms, _ = _terms(ids)
+            if terms[-1] >= len(seen):
                 seen = np.append(seen, np.zeros(int(terms[-1]) + 1 - len(seen), np.int64))
             seen[terms] += 1
     terms = np.flatnonzero(seen)
     yield pa.RecordBatch.from_arrays([pa.array(terms), pa.array(seen[terms])], names=["term", "seen"])
 
 
-def term_statistics(docs: DataFrame, ids_col: str = "ids") -> TermStatistics:
-    """Statistics of all documents, one row per vocabulary entry at most."""
-    counts = docs.select(ids_col).mapInArrow(_document_terms, "term long, seen long").groupBy("term").agg(
+def term_statistics(docs: DataFrame, ids_col: str = "ids", id_bytes: int = 4) -> TermStatistics:
+    """Statistics of all documents, none of them without tokens; one row per vocabulary entry at most reaches the driver."""
+    counts = docs.select(ids_col).mapInArrow(partial(_document_terms, id_bytes), "term long, seen long").groupBy("term").agg(
         F.sum("seen").alias("seen")).collect()
     seen = np.zeros(max((r.term for r in counts), default=-1) + 1, np.int64)
     for r in counts:
         seen[r.term] = r.seen
-    documents, tokens = docs.agg(F.count("*"), F.coalesce(F.sum(F.octet_length(ids_col)) / 4, F.lit(0))).first()
-    return TermStatistics(documents, int(tokens), seen)
+    documents, size = docs.agg(F.count("*"), F.coalesce(F.sum(F.octet_length(ids_col)), F.lit(0))).first()
+    return TermStatistics(documents, size // id_bytes, seen)
 
 
-def group_column(id_col: str, ids_col: str, statistics: TermStatistics) -> Column:
+def group_column(id_col: str, ids_col: str, statistics: TermStatistics, id_bytes: int = 4) -> Column:
     """The group of documents that each one belongs to: its most telling term, and a
     part of it where documents with that term would fill several groups."""
     @F.arrow_udf("long")
     def group(spread: pa.Array, column: pa.Array) -> pa.Array:
         parts = np.ceil(statistics.seen * (statistics.tokens / statistics.documents / GROUP_TOKENS)).astype(np.int64)
         best = np.zeros(len(column), np.int64)
-        for row, ids in enumerate(_tokens(column)):
-            terms, counts = np.unique(ids, return_counts=True)
+        for row, ids in enumerate(_tokens(column, id_bytes)):
+            terms, counts = _terms(ids)
             best[row] = terms[statistics.weights(counts, terms, np.float64(len(ids))).argmax()]
         return pa.array(best << 32 | spread.to_numpy() % parts[best])
 
@@ -107,15 +109,20 @@ class Index:
     """The BM25 index of one shard."""
 
     def __init__(self, documents: list[np.ndarray], statistics: TermStatistics):
-        owner, terms, counts = _terms(documents)
+        found = [_terms(ids) for ids in documents]
+        owner = np.repeat(np.arange(len(found)), [len(terms) for terms, _ in found])
+        terms, counts = (np.concatenate([np.zeros(0, np.int64), *x]) for x in zip(*found, strict=True)) if found else (owner, owner)
         weights = statistics.weights(counts, terms, np.array([len(d) for d in documents], np.float64)[owner])
         telling = weights > 0
         order = np.argsort(terms[telling], kind="stable")
         self.terms, self.owner, self.weights = (x[telling][order] for x in (terms, owner, weights))
-        self.size = len(documents)
+        self.size, self.statistics = len(documents), statistics
 
-    def scores(self, query: np.ndarray) -> np.ndarray:
-        """Every document's score for a query's distinct terms."""
+    def scores(self, seed: np.ndarray) -> np.ndarray:
+        """Every document's score for the most telling terms of ``seed``."""
+        terms, counts = _terms(seed)
+        weights = self.statistics.weights(counts, terms, np.float64(len(seed)))
+        query = np.sort(terms[np.argsort(-weights, kind="stable")[:QUERY_TERMS]]).astype(np.int64)
         found = [slice(a, b) for a, b in zip(np.searchsorted(self.terms, query).tolist(),
                                              np.searchsorted(self.terms, query, "right").tolist(), strict=True) if a < b]
         if not found:
@@ -163,7 +170,7 @@ class Packer:
             else:
                 if asked is not self.seed:
                     asked = self.seed
-                    scores = index.scores(np.unique(asked))
+                    scores = index.scores(asked)
                     scores[used] = -1
                 best = int(scores.argmax())
             used[best], scores[best] = True, -1
@@ -180,12 +187,12 @@ class Packer:
             yield from self._put(key, ids, start)
 
 
-def _pack(statistics: TermStatistics, length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _pack(statistics: TermStatistics, length: int, id_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     packer, first = Packer(statistics, length), TaskContext.get().partitionId() << 40
     keys, documents, size = [], [], 0
 
     def rows(pieces: Iterator[tuple]) -> pa.RecordBatch:
-        out = [(key, start, stop - start, ids[start:stop].tobytes(), len(ids), first + sequence, offset)
+        out = [(key, start, stop - start, ids[start:stop].astype("<u4").tobytes(), len(ids), first + sequence, offset)
                for key, ids, start, stop, sequence, offset in pieces]
         kinds = (pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64())
         columns = zip(*out, strict=True) if out else [()] * len(kinds)
@@ -193,7 +200,7 @@ def _pack(statistics: TermStatistics, length: int, batches: Iterator[pa.RecordBa
                                           names=["id", "start", "length", "ids", "doc_tokens", "sequence", "offset"])
 
     for batch in batches:
-        for key, ids in zip(batch.column(0).to_pylist(), _tokens(batch.column(1)), strict=True):
+        for key, ids in zip(batch.column(0).to_pylist(), _tokens(batch.column(1), id_bytes), strict=True):
             keys.append(key)
             documents.append(ids)
             size += len(ids)
@@ -204,21 +211,23 @@ def _pack(statistics: TermStatistics, length: int, batches: Iterator[pa.RecordBa
     yield rows(packer.rest())
 
 
-def pack(docs: DataFrame, id_col: str = "doc_id", ids_col: str = "ids", length: int = 2048) -> DataFrame:
+def pack(docs: DataFrame, id_col: str = "doc_id", ids_col: str = "ids", length: int = 2048,
+         id_bytes: int = 4) -> DataFrame:
     """Pieces of documents and their places in sequences of ``length`` tokens, a power of two.
 
-    ``ids_col`` holds packed token ids (little-endian, four bytes each).  Every
+    ``ids_col`` holds packed token ids, little-endian with ``id_bytes`` each; two
+    bytes do for a vocabulary of up to 65,536 and halve what is shuffled.  Every
     row of ``docs`` with tokens is a document of its own, also where ids are
     null or repeated; rows without tokens have no piece.  Columns: ``id_col``,
-    ``start`` (the document's tokens before the piece), ``length``, ``ids``,
-    ``doc_tokens`` (of the whole document), ``sequence`` and ``offset`` (where
+    ``start`` (the document's tokens before the piece), ``length``, ``ids`` (four
+    bytes each), ``doc_tokens`` (of the whole document), ``sequence`` and ``offset`` (where
     the piece begins in it).  Each task's last sequence is cut into shorter ones
     whose lengths are powers of two; all others are full.
     """
     folder = work_path(docs.sparkSession, "packing")
     source = stored(docs.select(F.col(id_col).cast("long").alias("id"), F.col(ids_col).alias("ids")),
                     f"{folder}/tokens").where(F.octet_length("ids") > 0)
-    statistics = term_statistics(source)
-    dealt = source.withColumn("group", group_column("id", "ids", statistics)).repartition(
+    statistics = term_statistics(source, id_bytes=id_bytes)
+    dealt = source.withColumn("group", group_column("id", "ids", statistics, id_bytes)).repartition(
         statistics.tokens // TASK_TOKENS + 1, "group").sortWithinPartitions("group", "id", "ids")
-    return dealt.select("id", "ids").mapInArrow(partial(_pack, statistics, length), PIECES).withColumnRenamed("id", id_col)
+    return dealt.select("id", "ids").mapInArrow(partial(_pack, statistics, length, id_bytes), PIECES).withColumnRenamed("id", id_col)

@@ -64,16 +64,19 @@ def decode(packed: bytes, rank_file: str) -> bytes:
     return encoding(rank_file).decode_bytes(np.frombuffer(packed, "<u4").tolist())
 
 
-def encode_column(text: str | Column, rank_file: str, special: dict[str, int] | None = None) -> Column:
+def encode_column(text: str | Column, rank_file: str, special: dict[str, int] | None = None,
+                  id_bytes: int = 4) -> Column:
     """Packed token ids of a text column; null and empty texts have none.
 
     Every worker reads ``rank_file`` from its own disk.  Texts are encoded
     whole, in batches of rows, and rows do not affect each other.  Names of
-    special tokens are plain text unless ``special`` gives their ids.
+    special tokens are plain text unless ``special`` gives their ids.  With two
+    ``id_bytes``, ids must stay under 65,536.
     """
     @F.arrow_udf("binary")
     def packed_ids(column: pa.Array) -> pa.Array:
-        return pa.array((encode_with_special(x.as_py() or "", rank_file, special or {}) for x in column), pa.binary())
+        ids = (encode_with_special(x.as_py() or "", rank_file, special or {}) for x in column)
+        return pa.array(ids if id_bytes == 4 else (np.frombuffer(x, "<u4").astype(f"<u{id_bytes}").tobytes() for x in ids), pa.binary())
 
     return packed_ids(text)
 
