@@ -21,14 +21,15 @@ from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from functools import reduce
+from itertools import islice
 
 import ahocorasick
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Most labelled rows that a model is fitted on.
-TRAINING_ROWS = 5000
+#: Most labelled rows that a model is fitted on, and most characters in them.
+TRAINING_ROWS, TRAINING_CHARS = 5000, 100_000_000
 
 #: Verbs of harm: English, German, French, Spanish.
 THREATS = """kill hurt destroy strangle murder töte töten umbringen verprügeln erwürgen tuer tuerai frapper
@@ -157,7 +158,8 @@ def learn_stems(rows: list[tuple[str, int]]) -> list[str]:
         at_least[n] = total
 
     def by_chance(n: int, clean: int) -> float:
-        return sum(math.comb(n, k) * share ** (n - k) * (1 - share) ** k for k in range(clean + 1))
+        return sum(math.exp(math.lgamma(n + 1) - math.lgamma(k + 1) - math.lgamma(n - k + 1)
+                            + (n - k) * math.log(share) + k * math.log(1 - share)) for k in range(clean + 1))
 
     good = {}
     for stem, n in count[1].items():
@@ -171,15 +173,35 @@ def learn_stems(rows: list[tuple[str, int]]) -> list[str]:
     return sorted(stems)
 
 
-def fit(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic", max_rows: int = TRAINING_ROWS) -> Model:
+def training_rows(labelled: DataFrame, text_col: str, label_col: str, max_rows: int, max_chars: int) -> list[tuple[str, int]]:
+    """At most ``max_rows`` labelled texts of ``max_chars`` in all, those with the lowest hashes.
+
+    The cut is found from hashes and lengths alone.  Only the texts below it
+    are then collected, copies of one text as one row with their number.
+    """
+    known = labelled.select(F.col(text_col).cast("string").alias("text"), (F.col(label_col) > 0).cast("int").alias("toxic")).dropna()
+    known = known.withColumn("hash", F.xxhash64("text"))
+    lowest = known.select("hash", F.length("text").alias("size")).orderBy("hash", "size").limit(max_rows).collect()
+    total, wanted = 0, 0
+    while wanted < len(lowest) and (total := total + lowest[wanted].size) <= max_chars:
+        wanted += 1
+    if not wanted:
+        return []
+    groups = known.where(F.col("hash") <= lowest[wanted - 1].hash).groupBy("hash", "text", "toxic").count().collect()
+    rows = ((r.text, r.toxic) for r in sorted(groups) for _ in range(r["count"]))
+    return list(islice(rows, wanted))
+
+
+def fit(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic", max_rows: int = TRAINING_ROWS,
+        max_chars: int = TRAINING_CHARS) -> Model:
     """Learn stems and pattern weights from labelled texts.
 
-    Uses at most ``max_rows`` rows, chosen by a hash of the text; only these
-    reach the driver.  Rows without a text or label are left out.  Without
-    toxic or without other rows the model knows threats only.
+    Uses at most ``max_rows`` rows with ``max_chars`` characters, chosen by a
+    hash of the text; only these reach the driver.  Rows without a text or label
+    are left out.  Without toxic or without other rows the model knows threats
+    only.
     """
-    rows = [(r[0], int(r[1] > 0)) for r in labelled.select(F.col(text_col).cast("string"), label_col).dropna()
-            .orderBy(F.xxhash64(text_col), text_col).limit(max_rows).collect()]
+    rows = training_rows(labelled, text_col, label_col, max_rows, max_chars)
     model = Model(learn_stems(rows))
     attacks = model.automaton()
     seen: dict[Symbol, list[int]] = {}
