@@ -34,8 +34,10 @@ from feedscope.session import work_path
 LENGTH = 100
 ANCHOR = 28
 WINDOWS = LENGTH - ANCHOR + 1
-#: Distinct segments around one anchor beyond which its windows are dealt out singly.
-HOT_ANCHOR = 20_000
+#: Bytes of segments that are merged together, which takes about 75 times as much
+#: memory.  Where the segments around one anchor have more, each of their windows goes
+#: to a group by a hash of its bytes, so that equal windows meet.
+GROUP_BYTES = 1 << 19
 
 _VALUES = np.random.default_rng(29).integers(1, 2**63, 256, dtype=np.uint64)
 _PLACE = np.uint64(36)
@@ -152,18 +154,26 @@ def _strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Bytes of wanted segments; around hot anchors, of each window by itself."""
     for batch in batches:
         out = []
-        for key, version, text, wanted in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-            data = text.encode()
-            for w in wanted:
+        for key, version, text, wanted in zip(*batch.columns, strict=True):
+            key, version, data = key.as_py(), version.as_py(), text.as_buffer().to_pybytes()
+            for w in wanted.as_py():
+                start, n = w["start"], w["n"]
                 if w["parts"] == 1:
-                    out.append((w["bucket"], 0, key, version, w["start"], data[w["start"]:w["start"] + w["n"] + LENGTH - 1]))
+                    out.append((w["bucket"], 0, key, version, start, data[start:start + n + LENGTH - 1]))
                 else:
-                    for k in range(w["start"], w["start"] + w["n"]):
+                    for k in range(start, start + n):
                         window = data[k:k + LENGTH]
                         part = int.from_bytes(hashlib.blake2b(window, digest_size=6).digest()) % w["parts"]
                         out.append((w["bucket"], 1 + part, key, version, k, window))
-        yield pa.RecordBatch.from_pylist([dict(zip(("bucket", "part", "id", "version", "start", "string"), r, strict=True))
-                                          for r in out], schema=_STRINGS)
+            if len(out) > 5000:
+                yield _string_rows(out)
+                out = []
+        yield _string_rows(out)
+
+
+def _string_rows(rows: list[tuple]) -> pa.RecordBatch:
+    columns = zip(*rows, strict=True) if rows else [()] * len(_STRINGS)
+    return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, _STRINGS, strict=True)], schema=_STRINGS)
 
 
 _STRINGS = pa.schema([("bucket", pa.int64()), ("part", pa.int64()), ("id", pa.int64()), ("version", pa.int64()),
@@ -203,7 +213,8 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             names=["id", "n_bytes", "kept_bytes", "removed"])
 
 
-def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                   group_bytes: int = GROUP_BYTES) -> DataFrame:
     """``(id_col, n_bytes, kept_bytes, removed)`` for every row of ``docs``.
 
     ``removed`` lists the maximal removed runs of bytes.  ``kept_bytes`` may
@@ -233,12 +244,13 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         F.struct("id", "version", "start") > F.struct("f.id", "f.version", "f.start")).select(
         "id", "version", "start", (F.col("start") + F.col("n") + LENGTH - 1).alias("stop"))
 
-    unequal = first.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1")
-    buckets = unequal.agg(F.sum("kinds")).first()[0] or 0
+    unequal = first.groupBy("anchor").agg(F.count("*").alias("kinds"), F.sum("f.n").alias("windows")).where("kinds > 1").withColumn(
+        "bytes", F.col("windows") + (LENGTH - 1) * F.col("kinds"))
+    total = unequal.agg(F.sum("bytes")).first()[0] or 0
+    parts = F.when(F.col("bytes") > group_bytes, F.ceil(F.col("windows") * LENGTH / group_bytes) + 1).otherwise(1)
     wanted = first.join(unequal, "anchor").select("f.*", F.struct(
-        F.pmod("anchor", F.lit(buckets // 6000 + 1)).alias("bucket"), "f.start", "f.n",
-        F.ceil(F.col("kinds") / HOT_ANCHOR).alias("parts")).alias("w")).groupBy(*key).agg(
-        F.collect_list("w").alias("wanted"))
+        F.pmod("anchor", F.lit(total // group_bytes + 1)).alias("bucket"), "f.start", "f.n", parts.alias("parts")).alias("w")).groupBy(
+        *key).agg(F.collect_list("w").alias("wanted"))
     strings = (source.dropDuplicates(key) if repeated else source).join(wanted, key).select(
         "id", "version", "text", "wanted").mapInArrow(
         _strings, "bucket long, part long, id long, version long, start int, string binary")
