@@ -19,6 +19,7 @@ connected component of its links.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +32,8 @@ from feedscope.session import work_path
 BANDS, BAND_ROWS = 24, 6
 BINS = BANDS * BAND_ROWS
 STAR_PASSES = 2
+#: Counters, a power of two, that estimate how many texts have a shingle.
+COUNTERS = 1 << 20
 
 _EDGES = (np.arange(BINS, dtype=np.float64) * (2.0**64 / BINS)).astype(np.uint64)
 _ORDER = np.stack([np.random.default_rng(100 + j).permutation(BINS) for j in range(BINS)])
@@ -115,25 +118,54 @@ def components(nodes: DataFrame, links: DataFrame, folder: str, name: str) -> Da
         "id", F.coalesce("component", "id").alias("component"))
 
 
+def _count_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    total = np.zeros(COUNTERS, np.int64)
+    for batch in batches:
+        total += np.bincount(batch.column(0).flatten().to_numpy() & (COUNTERS - 1), minlength=COUNTERS)
+    used = np.flatnonzero(total)
+    yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], names=["counter", "n"])
+
+
+def _rarest(counts: np.ndarray, percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The shingles of each set that decide on a link, rarest first, with their places."""
+    for batch in batches:
+        sizes, rows, places, found = [], [], [], []
+        for row, shingles in enumerate(batch.column(2)):
+            own = shingles.values.to_numpy()
+            seen = counts[own & (COUNTERS - 1)]
+            first = np.lexsort((own, seen))[:len(own) * (100 - percent) // 100 + 1]
+            shared = np.flatnonzero(seen[first] > 1)  # what was counted once is in no other set
+            sizes.append(np.full(len(shared), len(own)))
+            rows.append(np.full(len(shared), row))
+            places.append(shared)
+            found.append(own[first[shared]])
+        if rows:
+            own_row = pa.array(np.concatenate(rows))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0).take(own_row), batch.column(1).take(own_row), *(pa.array(np.concatenate(x)) for x in (sizes, places, found))],
+                names=["id", "component", "n", "at", "shingle"])
+
+
 def _prefix_pairs(rest: DataFrame, sets: DataFrame, percent: int, folder: str) -> DataFrame:
     """Pairs across components that can reach the threshold.
 
-    Each set is put in order of how few texts have a shingle.  Of two linked
-    sets, the smaller shares more than ``2 * percent / (100 + percent)`` of its
+    Each set is put in order of how rare its shingles are.  Of two linked sets,
+    the smaller shares more than ``2 * percent / (100 + percent)`` of its
     shingles with the other, so one of its first few is among them; the larger
     is searched a little deeper.  An edited copy that misses the threshold with
     the text it came from has more edits than that, so it meets only copies
     with the same edits, however many share the rest.
+
+    Any order that all sets share gives every pair.  This one comes from a
+    fixed number of counters that shingles share, so sets are put in order where
+    they stand.
     """
-    items = rest.join(sets, "id").select("id", "component", F.explode("shingles").alias("shingle"))
-    seen = items.groupBy("shingle").agg(F.count("*").alias("seen"))
-    size = F.size("items")
-    ordered = items.join(seen, "shingle").groupBy("id", "component").agg(
-        F.sort_array(F.collect_list(F.struct("seen", "shingle"))).alias("items"))
-    first = _stored(ordered.select(
-        "id", "component", size.alias("n"),
-        F.posexplode(F.slice("items", F.lit(1), (size - F.ceil(size * percent / 100) + 1).cast("int"))).alias("at", "item"))
-        .where("item.seen > 1").select("id", "component", "n", "at", "item.shingle"), folder, "leftovers")
+    counted = sets.select("shingles").mapInArrow(_count_shingles, "counter long, n long").groupBy("counter").agg(
+        F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(COUNTERS, np.int64)
+    counts[counted["counter"].to_numpy()] = counted["n"].to_numpy()
+    first = _stored(rest.join(sets, "id").select("id", "component", "shingles").mapInArrow(
+        partial(_rarest, counts, percent), "id long, component long, n long, at long, shingle long"), folder, "leftovers")
     small = first.where(F.col("at") <= F.col("n") - F.ceil(F.col("n") * 2 * percent / (100 + percent)))
     large = first.select(F.col("id").alias("b"), F.col("component").alias("cb"), F.col("n").alias("nb"),
                          F.col("at").alias("bt"), F.col("shingle").alias("of_b"))
