@@ -11,7 +11,9 @@ the first model explains it better by a set log-likelihood ratio.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +35,7 @@ _INDEX = np.zeros(128, np.int64)
 _INDEX[[ord(c) for c in _CHARS]] = np.arange(1, _N)
 
 
-def pattern_spans(text: str) -> list[tuple[int, int, str]]:
+def pattern_spans(text: str) -> list[tuple[int, int, int]]:
     """``(start, kind number, end)`` of every fixed-format secret, in order.
 
     Offsets count code points.  Matches of one kind do not overlap; those of
@@ -54,12 +56,15 @@ def transitions(string: str) -> np.ndarray:
     return np.concatenate([[0], at[:-1]]) * _N + at
 
 
-def _labelled(text: str) -> Iterator[tuple[bool, int, int]]:
+def _labelled(text: str, known: list[tuple[int, int, int]] | None = None) -> Iterator[tuple[bool, int, int]]:
     """Long strings of a text with whether a pattern marks them as a secret."""
-    known = None
+    starts = None
     for m in _LONG.finditer(text):
-        known = pattern_spans(text) if known is None else known
-        yield any(a < m.end() and m.start() < b for a, _, b in known), m.start(), m.end()
+        if starts is None:
+            known = pattern_spans(text) if known is None else known
+            starts, furthest = [a for a, _, _ in known], list(accumulate((b for _, _, b in known), max))
+        before = bisect_left(starts, m.end())  # spans that start before the string ends
+        yield before > 0 and furthest[before - 1] > m.start(), m.start(), m.end()
 
 
 def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -96,9 +101,8 @@ def find_spans(text: str, ratio: np.ndarray, min_ratio: float = MIN_RATIO) -> li
     """All secrets of one text by start: pattern matches, then random strings
     that touch none of them."""
     known = pattern_spans(text)
-    found = [(m.start(), 3, m.end()) for m in _LONG.finditer(text)
-             if not any(a < m.end() and m.start() < b for a, _, b in known)
-             and ratio[transitions(m[0])].sum() >= min_ratio]
+    found = [(start, 3, end) for secret, start, end in _labelled(text, known)
+             if not secret and ratio[transitions(text[start:end])].sum() >= min_ratio]
     return [{"kind": KINDS[kind], "start": a, "end": b} for a, kind, b in sorted(known + found)]
 
 
