@@ -43,16 +43,23 @@ def resolve_revisits(captures: DataFrame) -> DataFrame:
     with an earlier response whose ``etag`` and ``last-modified`` agree where
     both have them, "changed" if they differ, "missing" without an earlier
     response, a URL or a time, and "other" for any other status.  Of responses
-    at one time the largest id counts.  A resolved record's headers are the
+    at one time the largest id counts.  Header names are in lower case; values
+    of names that differ in case only are joined by commas in order.  Every row
+    is returned: records without an id resolve to nothing ("missing"), and of
+    responses that share an id one is used.  A resolved record's headers are the
     stored ones, updated by its own except for those that describe the body.
 
     Only ids and times take part in the search.  It runs per URL and hour,
     with the last response of earlier hours carried in, so that a page fetched
     very often is not one task's work.
     """
-    lower = F.coalesce(F.map_from_entries(F.array_distinct(F.transform(
-        F.map_entries("headers"), lambda e: F.struct(F.lower(e["key"]).alias("key"), e["value"].alias("value"))))),
-        F.create_map().cast("map<string,string>"))
+    names = F.array_distinct(F.transform(F.map_keys("headers"), F.lower))
+
+    def value(name: Column) -> Column:
+        given = F.transform(F.filter(F.map_entries("headers"), lambda e: F.lower(e["key"]) == name), lambda e: e["value"])
+        return F.when(F.exists(given, F.isnotnull), F.array_join(F.array_distinct(F.array_sort(given)), ", "))
+
+    lower = F.coalesce(F.map_from_arrays(names, F.transform(names, value)), F.create_map().cast("map<string,string>"))
     named = captures.select("capture_id", "url", "captured_at", "status", lower.alias("headers"), "body")
     keyed = named.select("capture_id", "status", canonical_url("url").alias("page"),
                          F.unix_micros("captured_at").alias("at"), F.date_trunc("hour", "captured_at").alias("hour"))
