@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import html
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -49,10 +49,13 @@ SIDE_TEXTS = frozenset("""ad ads advert adverts advertisement comment comments c
 _CLOSES = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"},
            "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 
-_TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^>"'])*)>|[^<]+|<""",
+#: Outside quotes a "<" ends an unclosed tag, which is then text; so no tag is looked for twice.
+_TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^<>]*+>|<(/?)([a-zA-Z][^\s/<>]*+)((?:"[^"]*"|'[^']*'|[^<>"'])*+)>|[^<]+|<""",
                     re.DOTALL)
 _NAMES = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 _SPACE = re.compile(r"\s+")
+#: Steps of a path that count; deeper elements belong to the last of them.
+MAX_DEPTH = 64
 _NO_LETTERS = re.compile(r"[^a-z]+")
 
 
@@ -121,7 +124,9 @@ def blocks(page: str) -> list[tuple[tuple[str, ...], str, float]]:
 
 def _blocks(page: str, shown: frozenset[int], furniture: _Furniture) -> Iterator[tuple[tuple[str, ...], str, float]]:
     """Blocks outside furniture; elements that start at ``shown`` are none."""
-    stack: list[tuple[str, str, bool, tuple[int, ...]]] = []  # tag, step, hidden for its tag, furniture around
+    stack: list[tuple[str, bool, tuple[int, ...]]] = []  # tag, hidden for its tag, furniture around
+    opened: Counter[str] = Counter()  # tags in the stack
+    steps: list[tuple[int, str]] = []  # where blocks stand in the stack, and their steps in the path
     parts: list[str] = []
     linked, at = 0, 0
 
@@ -132,15 +137,21 @@ def _blocks(page: str, shown: frozenset[int], furniture: _Furniture) -> Iterator
         parts.clear()
         linked = 0
         if text:
-            yield tuple(step for tag, step, *_ in stack if tag in BLOCK_TAGS), text, share
+            yield tuple(step for _, step in steps[:MAX_DEPTH]), text, share
+
+    def leave(first: int):
+        while len(stack) > first:
+            opened[stack.pop()[0]] -= 1
+        while steps and steps[-1][0] >= first:
+            steps.pop()
 
     while token := _TOKEN.match(page, at):
         at = token.end()
         end, tag = token[1], (token[2] or "").lower()
         if not tag:
-            hidden, around = stack[-1][2:] if stack else (False, ())
+            hidden, around = stack[-1][1:] if stack else (False, ())
             if not hidden and not token[0].startswith(("<!", "<?")):
-                in_link = any(x[0] == "a" for x in stack)
+                in_link = opened["a"] > 0
                 if not in_link:
                     furniture.total += len(token[0])
                     for k in around:
@@ -155,18 +166,12 @@ def _blocks(page: str, shown: frozenset[int], furniture: _Furniture) -> Iterator
         elif tag == "br":
             parts.append(" ")
         if end:
-            if any(x[0] == tag for x in stack):
-                while stack.pop()[0] != tag:
-                    pass
+            if opened[tag]:
+                leave(next(k for k in range(len(stack) - 1, -1, -1) if stack[k][0] == tag))
         elif tag not in VOID_TAGS:
-            if tag in BLOCK_TAGS:
-                for k in range(len(stack) - 1, -1, -1):
-                    if stack[k][0] in _CLOSES.get(tag, ()) or tag not in _CLOSES and stack[k][0] == "p":
-                        del stack[k:]
-                        break
-                    if stack[k][0] in BLOCK_TAGS:
-                        break
-            hidden, around = stack[-1][2:] if stack else (False, ())
+            if tag in BLOCK_TAGS and steps and stack[steps[-1][0]][0] in _CLOSES.get(tag, {"p"}):
+                leave(steps[-1][0])
+            hidden, around = stack[-1][1:] if stack else (False, ())
             if tag in RAW_TAGS:
                 close = re.compile(rf"</{re.escape(tag)}\s*>", re.IGNORECASE).search(page, at)
                 at = close.end() if close else len(page)
@@ -183,7 +188,10 @@ def _blocks(page: str, shown: frozenset[int], furniture: _Furniture) -> Iterator
                     around = (*around, token.start())
                     if names & SIDE_TEXTS:
                         furniture.side_texts.add(token.start())
-                stack.append((tag, step, hidden, around))
+                if tag in BLOCK_TAGS:
+                    steps.append((len(stack), step))
+                stack.append((tag, hidden, around))
+                opened[tag] += 1
     yield from flush()
 
 
@@ -244,14 +252,14 @@ def best_path(page: str) -> tuple[str, str, float]:
 
 
 def text_at(page: str, path: str | None) -> str:
-    """Blocks under ``path`` joined by line ends.
+    """Blocks under ``path`` with an empty line between them.
 
     A page without that path uses the article around its own best container.
     """
     found = [("/".join(p) + "/", text) for p, text, _ in blocks(page)]
     if not path or not any(p.startswith(path + "/") for p, _ in found):
         path = best_path(page)[1]
-    return "\n".join(text for p, text in found if p.startswith(path + "/"))
+    return "\n\n".join(text for p, text in found if p.startswith(path + "/"))
 
 
 def host_of(url: str | Column) -> Column:

@@ -72,7 +72,8 @@ def test_near_duplicates_of_repeated_and_missing_ids(spark):
 
 def test_repeats_equal_byte_by_byte_search(spark):
     passage = " ".join(_words(7, 40))
-    texts = [*ODD, f"before {passage} after", f"{_words(8, 1)[0]} {passage}", passage[:99], passage[3:103], "ab" * 200]
+    texts = [*ODD, f"before {passage} after", f"{_words(8, 1)[0]} {passage}", passage[:99], passage[3:103], "ab" * 200,
+             *(f"{k} {passage[k:150]} {k}" for k in range(12))]
     seen, expected = set(), []
     for text in texts:
         data, hit = (text or "").encode(), set()
@@ -81,8 +82,9 @@ def test_repeats_equal_byte_by_byte_search(spark):
                 hit.update(range(k, k + 100))
             seen.add(data[k:k + 100])
         expected.append(bytes(b for k, b in enumerate(data) if k not in hit))
-    found = {r.doc_id: r for r in repeats.remove_repeats(_docs(spark, texts)).collect()}
-    assert [bytes(found[k].kept_bytes) for k in range(len(texts))] == expected
+    for group_bytes in (repeats.GROUP_BYTES, 300):  # with so few, windows around common anchors are dealt out singly
+        found = {r.doc_id: r for r in repeats.remove_repeats(_docs(spark, texts), group_bytes=group_bytes).collect()}
+        assert [bytes(found[k].kept_bytes) for k in range(len(texts))] == expected
     assert repeats.remove_repeats(_docs(spark, [])).count() == 0
 
 
@@ -233,14 +235,14 @@ def test_extraction_by_host(spark):
     pages = [(k, "http://a.example/", page.format(k)) for k in range(4)] + [(9, None, None), (10, "x", ""), (11, "x", "plain")]
     found = extraction.extract_text(spark.createDataFrame(pages, "page_id long, url string, html string"))
     texts = {r.page_id: r.text for r in found.collect()}
-    assert [texts[k] for k in range(4)] == [f"Title {k}\nFish & chips, a long story {k}.\nMore text." for k in range(4)]
+    assert [texts[k] for k in range(4)] == [f"Title {k}\n\nFish & chips, a long story {k}.\n\nMore text." for k in range(4)]
     assert texts[9] == texts[10] == ""
     assert extraction.extract_text(found.limit(0)).count() == 0
 
 
 def test_extraction_keeps_titles_and_all_sections(spark):
     body = "".join(f"<p>Sentence number {k} of the story goes on for a while.</p>" for k in range(9))
-    story = "\n".join(f"Sentence number {k} of the story goes on for a while." for k in range(9))
+    story = "\n\n".join(f"Sentence number {k} of the story goes on for a while." for k in range(9))
     inner = f'<h1>Title</h1><p>Lead.</p><div class="entry-content">{body}</div>'
     parts = f'<section class="intro"><p>It began early.</p></section><section class="rest">{body}</section>'
     links = '<div class="more"><a href="/a">Another story.</a></div><div class="legal">\u00a9 Example. All rights reserved.</div>'
@@ -248,8 +250,8 @@ def test_extraction_keeps_titles_and_all_sections(spark):
              ("c", f'<body><div class="page">{inner}</div>{links}'), ("d", f'<body><div class="page">{parts}</div>{links}')]
     found = extraction.extract_text(spark.createDataFrame([(f"http://{h}.example/", p) for h, p in pages], "url string, html string"))
     texts = {r.url[7]: r.text for r in found.collect()}
-    assert texts["a"] == texts["c"] == f"Title\nLead.\n{story}"
-    assert texts["b"] == texts["d"] == f"It began early.\n{story}"
+    assert texts["a"] == texts["c"] == f"Title\n\nLead.\n\n{story}"
+    assert texts["b"] == texts["d"] == f"It began early.\n\n{story}"
 
 
 def test_wrappers_named_like_furniture_are_no_furniture():
