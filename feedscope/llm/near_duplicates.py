@@ -18,12 +18,12 @@ connected component of its links.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedscope.llm import texts
@@ -34,6 +34,8 @@ BINS = BANDS * BAND_ROWS
 STAR_PASSES = 2
 #: Counters, a power of two, that estimate how many texts have a shingle.
 COUNTERS = 1 << 20
+#: Marks that tell which texts are in a shared bucket.
+MARKS = 1 << 20
 
 _EDGES = (np.arange(BINS, dtype=np.float64) * (2.0**64 / BINS)).astype(np.uint64)
 _ORDER = np.stack([np.random.default_rng(100 + j).permutation(BINS) for j in range(BINS)])
@@ -91,6 +93,21 @@ def _stored(df: DataFrame, folder: str, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(f"{folder}/{name}")
 
 
+def _likely(ids: DataFrame) -> Callable[[Column], Column]:
+    """A test that all of ``ids`` pass and few others, by a fixed number of marks.
+
+    It keeps most texts that aren't needed out of a shuffle; a join decides.
+    """
+    marks = np.zeros(MARKS, bool)
+    marks[ids.select(F.pmod(F.xxhash64("id"), F.lit(MARKS)).alias("mark")).distinct().toArrow()["mark"].to_numpy()] = True
+
+    @F.arrow_udf("boolean")
+    def marked(column: pa.Array) -> pa.Array:
+        return pa.array(marks[column.to_numpy()])
+
+    return lambda column: marked(F.pmod(F.xxhash64(column), F.lit(MARKS)))
+
+
 def components(nodes: DataFrame, links: DataFrame, folder: str, name: str) -> DataFrame:
     """Smallest reachable id for every node: ``(id, component)``.
 
@@ -203,7 +220,7 @@ def near_duplicate_components(docs: DataFrame, id_col: str = "doc_id", text_col:
     buckets = _stored(buckets.drop("n").join(neighbours, "id"), folder, "buckets")
 
     members = buckets.select("id").distinct()
-    sets = _stored(source.join(members, "id").groupBy("id").agg(F.min("text").alias("text"))
+    sets = _stored(source.where(_likely(members)(F.col("id"))).join(members, "id").groupBy("id").agg(F.min("text").alias("text"))
                    .mapInArrow(_full_sets, "id long, shingles array<long>"), folder, "sets")
 
     def confirmed(pairs: DataFrame, name: str) -> DataFrame:
