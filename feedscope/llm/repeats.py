@@ -35,8 +35,8 @@ LENGTH = 100
 ANCHOR = 28
 WINDOWS = LENGTH - ANCHOR + 1
 #: Bytes of segments that are merged together, which takes about 75 times as much
-#: memory.  Where the segments around one anchor have more, each of their windows goes
-#: to a group by a hash of its bytes, so that equal windows meet.
+#: memory.  Where the segments around one anchor have four times as many, each of their
+#: windows goes to a group by a hash of its bytes, so that equal windows meet.
 GROUP_BYTES = 1 << 19
 
 _VALUES = np.random.default_rng(29).integers(1, 2**63, 256, dtype=np.uint64)
@@ -247,7 +247,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     unequal = first.groupBy("anchor").agg(F.count("*").alias("kinds"), F.sum("f.n").alias("windows")).where("kinds > 1").withColumn(
         "bytes", F.col("windows") + (LENGTH - 1) * F.col("kinds"))
     total = unequal.agg(F.sum("bytes")).first()[0] or 0
-    parts = F.when(F.col("bytes") > group_bytes, F.ceil(F.col("windows") * LENGTH / group_bytes) + 1).otherwise(1)
+    parts = F.when(F.col("bytes") > 4 * group_bytes, F.ceil(F.col("windows") * LENGTH / group_bytes) + 1).otherwise(1)
     wanted = first.join(unequal, "anchor").select("f.*", F.struct(
         F.pmod("anchor", F.lit(total // group_bytes + 1)).alias("bucket"), "f.start", "f.n", parts.alias("parts")).alias("w")).groupBy(
         *key).agg(F.collect_list("w").alias("wanted"))

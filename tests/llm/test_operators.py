@@ -82,7 +82,7 @@ def test_repeats_equal_byte_by_byte_search(spark):
                 hit.update(range(k, k + 100))
             seen.add(data[k:k + 100])
         expected.append(bytes(b for k, b in enumerate(data) if k not in hit))
-    for group_bytes in (repeats.GROUP_BYTES, 300):  # with so few, windows around common anchors are dealt out singly
+    for group_bytes in (repeats.GROUP_BYTES, 100):  # with so few, windows around common anchors are dealt out singly
         found = {r.doc_id: r for r in repeats.remove_repeats(_docs(spark, texts), group_bytes=group_bytes).collect()}
         assert [bytes(found[k].kept_bytes) for k in range(len(texts))] == expected
     assert repeats.remove_repeats(_docs(spark, [])).count() == 0
