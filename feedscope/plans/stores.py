@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from feedscope.operators.history import with_parsed_time
 from feedscope.plans.common import DEFAULT_AS_OF, table
@@ -13,7 +15,9 @@ from feedscope.session import work_path
 from feedscope.sources.history import (load_new_history_rows, read_history_store,
                                        read_loaded_history, write_history_store)
 from feedscope.sources.tables import stream_table
-from feedscope.streaming.ingest import as_history_table, start_ingest
+from feedscope.functions.messages import decode_posts
+from feedscope.schemas import TOPIC_ROW
+from feedscope.streaming.ingest import StoppingBatch, arrival_counts, as_history_table, start_ingest, validated
 from feedscope.streaming.ingest import read_history_store as read_ingested
 from feedscope.streaming.sinks import run_available, state_partitions
 
@@ -25,8 +29,8 @@ def history_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     nothing) and read the store back."""
     path = work_path(spark, "history_store")
     cleaned = with_parsed_time(table(spark, data_dir, "post_history"))
-    write_history_store(cleaned, path)
-    write_history_store(cleaned, path)
+    write_history_store(cleaned, path, "all")
+    write_history_store(cleaned, path, "all")
     return read_history_store(spark, path)
 
 
@@ -60,3 +64,28 @@ def ingested_hourly_report(spark: SparkSession, data_dir: str, as_of: dt.datetim
     out = work_path(spark, "ingested_hourly_report")
     run_hourly_report(stored, out, as_of)
     return spark.read.parquet(out).orderBy("hour")
+
+
+def ingest_restart_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stop the ingest when posts are on the topic but not yet in the history table,
+    resume it from its checkpoint, and count per sink how often each valid sighting arrived."""
+    base = work_path(spark, "ingest_restart_audit")
+    channels = table(spark, data_dir, "channels")
+
+    def ingest(**options) -> None:
+        with state_partitions(spark):
+            run_available(start_ingest(stream_table(spark, data_dir, "submission_polls"), channels, f"{base}/history",
+                                       f"{base}/quarantine", f"{base}/topic", TOPIC_NAME, f"{base}/checkpoint", **options))
+
+    try:
+        ingest(sink=StoppingBatch)
+    except StreamingQueryException as error:
+        if "IngestStopped" not in str(error):
+            raise
+    ingest()
+    valid = (validated(table(spark, data_dir, "submission_polls"), channels).where(F.col("reason").isNull())
+             .select("sighting_id", "text", "likes", "timestamp").distinct())
+    published = decode_posts(spark.read.schema(TOPIC_ROW).parquet(f"{base}/topic"))
+    topic = arrival_counts(valid.drop("sighting_id"), published)
+    history = arrival_counts(valid.select("sighting_id"), read_ingested(spark, f"{base}/history").select("sighting_id"))
+    return topic.select(F.lit("topic").alias("sink"), "*").unionByName(history.select(F.lit("history").alias("sink"), "*"))

@@ -19,9 +19,10 @@ from feedscope.operators.history import with_parsed_time
 HISTORY_STORE_COLUMNS = ["row_id", "text", "likes", "time", "date"]
 
 
-def write_history_store(rows: DataFrame, path: str, load_id: str = "0") -> None:
+def write_history_store(rows: DataFrame, path: str, load_id: str) -> None:
     """Add ``row_id, text, likes, time`` rows as one load, partitioned by the UTC date of time.
 
+    ``load_id`` names the load.  Rows of other loads stay; writing a load again replaces it.
     Rows of one date go to one task, or to several where there are many.
     """
     (rows.withColumn("date", F.to_date("time"))

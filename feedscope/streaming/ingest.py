@@ -2,15 +2,15 @@
 
 Each micro-batch fans out to three sinks through ``foreachBatch``:
 
-* the history table, one folder per batch id, replaced when a batch is
-  retried, so every valid sighting is stored exactly once;
 * the topic, one keyless JSON message per valid sighting (at least once: a
   retried batch republishes);
+* the history table, one folder per fetch date and batch id, replaced when a
+  batch is retried, so every valid sighting is stored exactly once;
 * the quarantine, with the reason each rejected record failed.
 
 A record that landed before is dropped, however late its copy arrives: each
 batch looks up its sighting ids among those stored for the same fetch dates.
-Copies carry the same fetch time, so no other date has to be read.
+Copies carry the same fetch time, so no other date is listed or read.
 """
 
 from __future__ import annotations
@@ -27,7 +27,6 @@ from feedscope.functions.text import channel_key
 from feedscope.functions.times import STORED_TIME_FORMAT, epoch_to_timestamp
 from feedscope.operators.joins import broadcast_if_small
 from feedscope.operators.quality import known_channels
-from feedscope.streaming.sinks import batch_folder
 from feedscope.sources.topic import write_topic
 
 INGESTED_COLUMNS = ["sighting_id", "channel", "text", "likes", "timestamp"]
@@ -49,14 +48,19 @@ def validated(records: DataFrame, channels: DataFrame) -> DataFrame:
 
 
 def stored_ids(spark: SparkSession, path: str, batch_id: int, dates: list[dt.date]) -> DataFrame | None:
-    """Sighting ids that other batches stored for these fetch dates; None before the first write."""
+    """Sighting ids that other batches stored for these fetch dates; None before the first write.
+
+    Only the folders of these dates are listed.
+    """
+    folders = ",".join(str(d or "__HIVE_DEFAULT_PARTITION__") for d in dates)
     try:
-        stored = spark.read.schema("sighting_id long, batch_id long, fetch_date date").parquet(path)
+        stored = (spark.read.schema("sighting_id long, fetch_date date, batch_id long").option("basePath", path)
+                  .parquet(f"{path}/fetch_date={{{folders}}}"))
     except AnalysisException as error:
         if error.getCondition() == "PATH_NOT_FOUND":
             return None
         raise
-    return stored.where(F.col("fetch_date").isin(dates) & (F.col("batch_id") != batch_id)).select("sighting_id")
+    return stored.where(F.col("batch_id") != batch_id).select("sighting_id")
 
 
 class IngestBatch:
@@ -80,29 +84,33 @@ class IngestBatch:
                 if known is not None:
                     new = new.join(known, "sighting_id", "left_anti")
             valid = new.where(F.col("reason").isNull()).select(*INGESTED_COLUMNS, "fetch_date")
+            write_topic(encode_posts(valid), self.topic_location, self.topic, self.topic_format)
+            self.published(batch_id)
             self._store(valid, self.history_path, batch_id)
             self._store(new.where(F.col("reason").isNotNull())
                         .select("sighting_id", "post_id", "channel_key", "reason", "fetch_date"),
                         self.quarantine_path, batch_id)
-            write_topic(encode_posts(valid), self.topic_location, self.topic, self.topic_format)
         finally:
             batch.unpersist()
 
     @staticmethod
     def _store(rows: DataFrame, path: str, batch_id: int) -> None:
-        """Write a batch's own folder, replacing what a stopped attempt left there."""
-        (rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-         .partitionBy("fetch_date").parquet(batch_folder(path, batch_id)))
+        """Write a batch's own folders, replacing what a stopped attempt left there."""
+        (rows.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("fetch_date", "batch_id").parquet(path))
+
+    def published(self, batch_id: int) -> None:
+        """Called between the topic and the history table; a drill can stop the job here."""
 
 
 def start_ingest(records: DataFrame, channels: DataFrame, history_path: str,
                  quarantine_path: str, topic_location: str, topic: str, checkpoint: str,
                  topic_format: str = "parquet", available_now: bool = True,
-                 processing_time: str = "1 minute") -> StreamingQuery:
+                 processing_time: str = "1 minute", sink: type[IngestBatch] = IngestBatch) -> StreamingQuery:
     """Start the ingest stream over landed ``records`` (a streaming DataFrame)."""
     stream = validated(records, channels)
     writer = (stream.writeStream
-              .foreachBatch(IngestBatch(history_path, quarantine_path, topic_location, topic,
+              .foreachBatch(sink(history_path, quarantine_path, topic_location, topic,
                                         topic_format))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
@@ -120,3 +128,31 @@ def as_history_table(ingested: DataFrame) -> DataFrame:
     """Ingested rows with the columns of the history table, which the reports read."""
     return ingested.select(F.col("sighting_id").alias("row_id"), "text", "likes",
                            F.date_format("timestamp", STORED_TIME_FORMAT).alias("timestamp"))
+
+
+class IngestStopped(Exception):
+    """Raised by a drill that stops the ingest between its two writes."""
+
+
+class StoppingBatch(IngestBatch):
+    """An ingest that stops once posts are on the topic but not in the history table."""
+
+    def published(self, batch_id: int) -> None:
+        raise IngestStopped(f"stopped in batch {batch_id}, between topic and history")
+
+
+def arrival_counts(expected: DataFrame, arrived: DataFrame) -> DataFrame:
+    """``valid, missing, once, repeated``: how often the rows of ``expected`` arrived.
+
+    Both have the same columns.  Equal rows count one by one: two expected and
+    two arrived are two that arrived once.  Arrivals of equal rows are taken as
+    spread evenly among them.
+    """
+    sides = expected.withColumn("_due", F.lit(1)).unionByName(arrived.withColumn("_due", F.lit(0)))
+    due, came = F.sum("_due"), F.sum(1 - F.col("_due"))
+    groups = sides.groupBy(*expected.columns).agg(due.alias("due"), came.alias("came")).where("due > 0")
+    missing = F.greatest(F.col("due") - F.col("came"), F.lit(0))
+    repeated = F.least(F.col("due"), F.greatest(F.col("came") - F.col("due"), F.lit(0)))
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast("long")
+    return groups.agg(total("due").alias("valid"), total(missing).alias("missing"),
+                      total(F.col("due") - missing - repeated).alias("once"), total(repeated).alias("repeated"))

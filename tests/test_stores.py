@@ -22,11 +22,11 @@ def _sorted(rows):
 def test_history_store_round_trip(spark, odd):
     path = work_path(spark, "test_history_store")
     cleaned = with_parsed_time(read_table(spark, odd, "post_history"))
-    write_history_store(cleaned, path)
+    write_history_store(cleaned, path, "all")
     first = _sorted(read_history_store(spark, path).collect())
     expected = _sorted(cleaned.withColumn("date", F.to_date("time")).collect())
     assert first == expected
-    write_history_store(cleaned, path)
+    write_history_store(cleaned, path, "all")
     assert _sorted(read_history_store(spark, path).collect()) == first
     day = dt.date(2026, 2, 10)
     only = read_history_store(spark, path, [day])
