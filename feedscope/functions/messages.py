@@ -75,6 +75,19 @@ def decode_posts(df: DataFrame, value_col: str = "value", keep: tuple[str, ...]
     return out
 
 
+def post_id_of(value: Column) -> Column:
+    """The ``post_id`` that newer producers put in the body, if it is a whole number."""
+    body = F.try_parse_json(body_text(value))
+    kind = F.schema_of_variant(F.try_variant_get(body, "$.post_id", "variant"))
+    return F.when(kind == "BIGINT", F.try_variant_get(body, "$.post_id", "bigint"))
+
+
+def likes_given_as_text(value: Column) -> Column:
+    """Likes written as a string of digits, as a number if it fits 32 bits."""
+    given = _parse_object(value, _RAW_FIELDS).getItem("likes")
+    return F.when(given.rlike(r"\A-?[0-9]+\z"), given.try_cast("int"))
+
+
 def encode_body(text: Column, likes: Column, timestamp: Column) -> Column:
     """UTF-8 JSON bytes of one post; NULL fields are written as JSON null."""
     body = F.to_json(F.struct(text.alias("text"), likes.alias("likes"),

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from feedscope.functions.text import channel_key
 from feedscope.functions.times import epoch_to_timestamp
 from feedscope.operators.posts import distinct_sightings
+from feedscope.session import stored, work_path
+from feedscope.sources import days
 
 STATE_COLUMNS = ["post_id", "channel", "title", "author", "created", "sightings", "first_seen",
                  "last_seen", "score", "num_comments", "max_score"]
@@ -93,3 +95,65 @@ def read_post_state(spark: SparkSession, path: str) -> DataFrame:
                         "first_seen", "last_seen",
                         F.col("latest.score").alias("score"),
                         F.col("latest.num_comments").alias("num_comments"), "max_score")
+
+
+# The same state partitioned by creation day: a merge rewrites only the days that hold its posts.
+
+def _newest_value(column: F.Column) -> F.Column:
+    """The column's value in the latest sighting that has one."""
+    return F.max(F.when(column.isNotNull(), F.struct("fetched_at", "sighting_id", column.alias("value"))))
+
+
+def _posts_of(sightings: DataFrame) -> DataFrame:
+    return sightings.groupBy("post_id").agg(
+        _newest_value(channel_key(F.col("channel"))).alias("channel"), _newest_value(F.col("title")).alias("title"),
+        _newest_value(F.col("author")).alias("author"),
+        _newest_value(epoch_to_timestamp(F.col("created_utc"))).alias("created"),
+        F.max(_latest_struct()).alias("latest"), F.min("fetched_at").alias("first_seen"), F.max("score").alias("max_score"),
+        F.collect_set("sighting_id").alias("sighting_ids"))
+
+
+def _merged_posts(posts: DataFrame) -> DataFrame:
+    """One row per post from rows over any sets of sightings, the same ones included."""
+    newest = [F.max(c).alias(c) for c in ("channel", "title", "author", "created", "latest")]
+    return posts.groupBy("post_id").agg(
+        *newest, F.min("first_seen").alias("first_seen"), F.max("max_score").alias("max_score"),
+        F.array_distinct(F.flatten(F.collect_list("sighting_ids"))).alias("sighting_ids")).withColumn(
+        "day", F.to_date("created.value"))
+
+
+def merge_sightings_by_day(spark: SparkSession, path: str, batch: DataFrame) -> set[days.Day]:
+    """Merge a batch of sightings into the post table at ``path``; return the days it rewrote.
+
+    These are the days that hold a post of the batch before or after the merge.
+    Posts without a creation time have a partition of their own and move to
+    their day when a sighting brings one.  Each post keeps the ids of its
+    sightings, so batches may come in any order and more than once.  Finding
+    where the batch's posts are stored reads one column of the other days.
+    """
+    new = stored(_posts_of(batch.distinct()), work_path(spark, "post_state_batch"))
+    ids, table = new.select("post_id"), days.read_days(spark, path)
+    if table is None:
+        rows = _merged_posts(new)
+        touched = days.distinct_days(rows)
+    else:
+        before = days.distinct_days(table.join(ids, "post_id", "left_semi"))
+        held = days.read_days(spark, path, before)
+        known = new if held is None else new.unionByName(held.join(ids, "post_id", "left_semi").drop("day"))
+        changed = stored(_merged_posts(known), work_path(spark, "post_state_batch"))
+        touched = before | days.distinct_days(changed)
+        present = days.read_days(spark, path, touched)
+        rows = changed if present is None else present.join(ids, "post_id", "left_anti").unionByName(changed)
+    days.replace_days(spark, path, rows, touched)
+    return touched
+
+
+def read_post_state_by_day(spark: SparkSession, path: str) -> DataFrame:
+    """The post table with ``day``, the UTC date of creation."""
+    posts = days.read_days(spark, path)
+    if posts is None:
+        raise FileNotFoundError(path)
+    value = [F.col(f"{c}.value").alias(c) for c in ("channel", "title", "author", "created")]
+    return posts.select("day", "post_id", *value, F.size("sighting_ids").cast("long").alias("sightings"), "first_seen",
+                        F.col("latest.fetched_at").alias("last_seen"), F.col("latest.score").alias("score"),
+                        F.col("latest.num_comments").alias("num_comments"), "max_score")

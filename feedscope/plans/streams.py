@@ -89,6 +89,19 @@ def stream_channel_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_complete(spark, f"{base}/results")
 
 
+def channel_sliding_sessions_append(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions of channel activity, each appended once the watermark has closed it.
+
+    The stream is stopped and started again from its checkpoint, as a deployment
+    would be; sessions still open stay in its state.
+    """
+    base = work_path(spark, "channel_sliding_sessions_append")
+    for _ in range(2):
+        with state_partitions(spark):
+            run_available(start_files(live.channel_sessions(_topic_stream(spark, data_dir)), f"{base}/out", f"{base}/checkpoint"))
+    return spark.read.parquet(f"{base}/out")
+
+
 def stream_dedup_sightings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sighting stream reduced to one row per post within a 1-hour watermark."""
     sightings = stream_table(spark, data_dir, "submission_polls")

@@ -8,6 +8,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from feedscope.functions.messages import decode_posts, encode_posts, quarantine_reason
+from feedscope.operators.messages import (read_clean, read_quarantine, repaired_messages, reprocess_quarantine,
+                                          split_quarantine)
+from feedscope.session import work_path
 
 T = "2024-01-01 12:00:30"
 TS = dt.datetime(2024, 1, 1, 12, 0, 30)
@@ -106,3 +109,30 @@ def test_quarantine_split_holds_every_message_once(spark, odd):
                                                                       ["partition", "offset"])
     assert sorted(map(tuple, clean.collect()), key=repr) == sorted(map(tuple, decoded.collect()), key=repr)
     assert clean.where("text IS NULL OR likes IS NULL OR timestamp IS NULL").count() == 0
+
+
+def test_quarantined_messages_are_repaired_from_clean_ones(spark):
+    # Messages made up for the test: offset, body.
+    bodies = [
+        '{"text": "old", "likes": 1, "timestamp": "2026-02-01 10:00:00", "post_id": 7}',
+        '{"text": "new", "likes": 2, "timestamp": "2026-02-01 10:00:01", "post_id": 7}',
+        '{"text": "a", "likes": "-12", "timestamp": "2026-02-01 11:00:00"}',
+        '{"likes": "3", "timestamp": "soon", "post_id": 7}',
+        '{"text": "a", "timestamp": "2026-02-01 11:00:00", "post_id": 7}',
+        '{"text": "a", "likes": "99999999999", "timestamp": "2026-02-01 11:00:00"}',
+        '{"likes": 4, "timestamp": "2026-02-01 12:00:00", "post_id": "7"}',
+        '{"text": "cut', "", None]
+    rows = [(0, k, dt.datetime(2026, 2, 1, 13, k), None if b is None else bytearray(b.encode())) for k, b in enumerate(bodies)]
+    topic = spark.createDataFrame(rows, "partition int, offset long, timestamp timestamp, value binary")
+    found = {r.offset: r for r in repaired_messages(topic).collect()}
+    assert found.keys() == set(range(2, 10))
+    assert {k for k, r in found.items() if r.repaired} == {2, 3}
+    assert (found[2].reason, found[2].text, found[2].likes) == ("bad_likes", "a", -12)
+    assert (found[3].text, found[3].likes, found[3].timestamp) == ("new", 3, dt.datetime(2026, 2, 1, 10, 0, 1))
+    assert all(r.text is r.likes is r.timestamp is None for r in found.values() if not r.repaired)
+    base = work_path(spark, "test_reprocess")
+    split_quarantine(topic, f"{base}/first")
+    for _ in range(2):
+        reprocess_quarantine(topic, f"{base}/first", f"{base}/repaired")
+    assert sorted(r.offset for r in read_clean(spark, f"{base}/repaired").collect()) == [0, 1, 2, 3]
+    assert sorted(r.offset for r in read_quarantine(spark, f"{base}/repaired").collect()) == [4, 5, 6, 7, 8, 9]
