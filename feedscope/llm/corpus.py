@@ -36,7 +36,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
     labels = _table(spark, data_dir, "labels").select("doc_id", "toxic").where(~held_out)
-    model = toxicity.fit(docs.join(labels, "doc_id"))
+    model = toxicity.fit(docs, labels=labels)
     return docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"),
                        toxicity.score_column("text", model).alias("score")).withColumn(
         "predicted", (F.col("score") >= 0.7).cast("int"))

@@ -173,15 +173,21 @@ def learn_stems(rows: list[tuple[str, int]]) -> list[str]:
     return sorted(stems)
 
 
-def training_rows(labelled: DataFrame, text_col: str, label_col: str, max_rows: int, max_chars: int) -> list[tuple[str, int]]:
+def training_rows(labelled: DataFrame, text_col: str, label_col: str, max_rows: int, max_chars: int,
+                  labels: DataFrame | None = None, id_col: str = "doc_id") -> list[tuple[str, int]]:
     """At most ``max_rows`` labelled texts of ``max_chars`` in all, those with the lowest hashes.
 
     The cut is found from hashes and lengths alone.  Only the texts below it
-    are then collected, copies of one text as one row with their number.
+    are then joined with their labels and collected, copies of one text as one
+    row with their number.
     """
-    known = labelled.select(F.col(text_col).cast("string").alias("text"), (F.col(label_col) > 0).cast("int").alias("toxic")).dropna()
-    known = known.withColumn("hash", F.xxhash64("text"))
-    lowest = known.select("hash", F.length("text").alias("size")).orderBy("hash", "size").limit(max_rows).collect()
+    text, toxic = F.col(text_col).cast("string"), (F.col(label_col) > 0).cast("int").alias("toxic")
+    known = labelled.select(text.alias("text"), F.xxhash64(text).alias("hash"), F.length(text).alias("size"),
+                            toxic if labels is None else F.col(id_col).alias("id"))
+    if labels is not None:
+        known = known.join(labels.select(F.col(id_col).alias("id"), toxic), "id")
+    known = known.where("size is not null and toxic is not null")
+    lowest = known.select("hash", "size").orderBy("hash", "size").limit(max_rows).collect()
     total, wanted = 0, 0
     while wanted < len(lowest) and (total := total + lowest[wanted].size) <= max_chars:
         wanted += 1
@@ -193,15 +199,15 @@ def training_rows(labelled: DataFrame, text_col: str, label_col: str, max_rows:
 
 
 def fit(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic", max_rows: int = TRAINING_ROWS,
-        max_chars: int = TRAINING_CHARS) -> Model:
+        max_chars: int = TRAINING_CHARS, labels: DataFrame | None = None, id_col: str = "doc_id") -> Model:
     """Learn stems and pattern weights from labelled texts.
 
     Uses at most ``max_rows`` rows with ``max_chars`` characters, chosen by a
     hash of the text; only these reach the driver.  Rows without a text or label
     are left out.  Without toxic or without other rows the model knows threats
-    only.
+    only.  Labels may come in a table of their own, joined by ``id_col``.
     """
-    rows = training_rows(labelled, text_col, label_col, max_rows, max_chars)
+    rows = training_rows(labelled, text_col, label_col, max_rows, max_chars, labels, id_col)
     model = Model(learn_stems(rows))
     attacks = model.automaton()
     seen: dict[Symbol, list[int]] = {}
