@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedscope.operators import history as H
+from feedscope.operators import summaries
 from feedscope.plans.common import DEFAULT_AS_OF, table
-from feedscope.session import work_path
+from feedscope.session import stored, work_path
 
 log = logging.getLogger(__name__)
 
@@ -80,3 +81,17 @@ def approx_likes_quantiles_hourly(spark: SparkSession, data_dir: str,
             .agg(F.count(F.lit(1)).alias("rows"), q.alias("_q"))
             .select("hour", "rows", F.col("_q")[0].cast("int").alias("p50"),
                     F.col("_q")[1].cast("int").alias("p90")))
+
+
+def likes_quantiles_any_range(spark: SparkSession, data_dir: str, days: int = 7) -> DataFrame:
+    """Median and 90th percentile of likes over the ``days`` days that end with each
+    day, from one stored summary per clock hour."""
+    hours = stored(summaries.likes_by_hour(H.with_parsed_time(_history(spark, data_dir))),
+                   work_path(spark, "likes_summaries"))
+    daily = summaries.merged_likes(hours.withColumn("day", F.to_date("hour")), ["day"])
+    # Each day's summary takes part in the ranges that end with it or soon after.
+    ends = F.explode(F.sequence("day", F.date_add("day", days - 1))).alias("range_end")
+    ranges = summaries.merged_likes(daily.select(ends, "rows", "sketch"), ["range_end"])
+    ended = ranges.join(hours.select(F.to_date("hour").alias("range_end")).distinct(), "range_end", "left_semi")
+    return (summaries.with_likes_quantiles(ended, {"p50": 0.5, "p90": 0.9})
+            .select(F.date_sub("range_end", days - 1).alias("range_start"), "range_end", "rows", "p50", "p90"))

@@ -12,8 +12,10 @@ from feedscope.operators import models as M
 from feedscope.operators.posts import post_catalog
 from feedscope.operators.reposts import repost_clusters as clusters
 from feedscope.operators.reposts import repost_pairs
+from feedscope.operators.themes import fit_themes, theme_shares, theme_terms
 from feedscope.plans.common import lexicon, table
 from feedscope.plans.sentiment import current_labels
+from feedscope.session import stored, work_path
 
 log = logging.getLogger(__name__)
 
@@ -78,3 +80,14 @@ def final_score_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out error of the final-score forecast against predicting no change."""
     return M.forecast_error(final_score_forecast(spark, data_dir))
+
+
+def discussion_themes(spark: SparkSession, data_dir: str, themes: int = 10) -> DataFrame:
+    """Themes learned from all post titles: per day and theme its share of the posts, how
+    that compares with the week before, and the theme's most telling words."""
+    posts = stored(_posts(spark, data_dir).select("title", "created"), work_path(spark, "discussion_themes"))
+    model = fit_themes(posts, themes)
+    if model is None:
+        return spark.createDataFrame([], "day date, theme int, terms array<string>, posts double, share double, trend double")
+    return (theme_shares(model, posts).join(F.broadcast(theme_terms(model)), "theme")
+            .select("day", "theme", "terms", "posts", "share", "trend"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedscope.functions.sentiment import polarity_matched, register_sentiment, sentiment
@@ -11,6 +11,7 @@ from feedscope.functions.times import epoch_to_timestamp
 from feedscope.operators import posts as P
 from feedscope.operators.history import likes_measures, recent_history
 from feedscope.plans.common import DEFAULT_AS_OF
+from feedscope.operators.joins import broadcast_if_small
 from feedscope.operators.ranking import top_n_per_group
 from feedscope.operators.windows import sliding_metrics
 from feedscope.plans.common import lexicon, table
@@ -126,3 +127,20 @@ def hourly_sentiment_report(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS
             .agg(F.count("text").alias("post_count"), F.avg("sentiment").alias("avg_sentiment"),
                  *likes_measures(F.col("likes")))
             .orderBy("hour"))
+
+
+def subject_sentiment_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each subject, a title word that isn't itself a scoring term, is spoken of per
+    week, beside its mean sentiment of the week before."""
+    posts = _scored_posts(spark, data_dir).where(F.col("title").isNotNull() & F.col("created").isNotNull())
+    terms = table(spark, data_dir, "sentiment_lexicon").select(F.lower("term").alias("subject")).distinct()
+    score = F.col("sentiment")
+    weeks = (posts.select(F.to_date(F.date_trunc("week", "created")).alias("week_start"), "sentiment",
+                          F.explode(F.array_distinct(tokens(F.col("title")))).alias("subject"))
+             .where(F.length("subject") >= 3).join(broadcast_if_small(terms), "subject", "left_anti")
+             .groupBy("week_start", "subject")
+             .agg(F.count("*").alias("posts"), F.avg(score).alias("avg_sentiment"),
+                  F.count_if(score > 0).alias("positive_posts"), F.count_if(score < 0).alias("negative_posts")))
+    # A subject has one row per week here.
+    week_before = Window.partitionBy("subject").orderBy(F.unix_date("week_start")).rangeBetween(-7, -7)
+    return weeks.withColumn("previous_avg_sentiment", F.max("avg_sentiment").over(week_before))
