@@ -21,6 +21,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructType
 
+from feedscope.session import stored, work_path
+
 #: Elements that end the block of text before them.
 BLOCK_TAGS = frozenset("""address article aside blockquote body caption center dd details dialog div dl dt fieldset
     figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol p pre section summary
@@ -57,6 +59,10 @@ _SPACE = re.compile(r"\s+")
 #: Steps of a path that count; deeper elements belong to the last of them.
 MAX_DEPTH = 64
 _NO_LETTERS = re.compile(r"[^a-z]+")
+#: Host names and paths that may be copied to every task.
+BROADCAST_BYTES = 32 << 20
+#: Tasks that share a host's pages where there are more of them.
+HOST_PARTS = 32
 
 
 @lru_cache(1 << 14)
@@ -295,13 +301,29 @@ def host_paths(pages: DataFrame, url_col: str = "url", html_col: str = "html") -
             .groupBy("host").agg(F.max_by("whole", F.struct("n", F.round("score"), "path")).alias("path")))
 
 
-def extract_text(pages: DataFrame, url_col: str = "url", html_col: str = "html", out: str = "text") -> DataFrame:
+def extract_text(pages: DataFrame, url_col: str = "url", html_col: str = "html", out: str = "text",
+                 broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
     """``pages`` with the article text of each page in column ``out``.
 
     Null and empty pages, and pages without prose, have empty text.  Pages
     without a host vote together.  An existing column ``out`` is replaced;
     rows are otherwise kept as they are, repeated ones too.
+
+    The hosts' paths are stored first.  Up to ``broadcast_bytes`` of them go to
+    every task, and pages stay where they are.  Beyond that, both sides are
+    shuffled, with each host's pages dealt to ``HOST_PARTS`` tasks.
     """
-    paths = host_paths(pages, url_col, html_col).select(F.col("host").alias("__host"), F.col("path").alias("__path"))
-    return (pages.withColumn("__host", host_of(url_col)).join(paths, "__host", "left")
-            .withColumn(out, _extract(F.col(html_col).cast("string"), "__path")).drop("__host", "__path"))
+    spark = pages.sparkSession
+    paths = stored(host_paths(pages, url_col, html_col), work_path(spark, "host_paths"))
+    # Pages are one column here, so that no name of theirs meets those of the join.
+    rows = pages.select(F.struct("*").alias("page"), host_of(url_col).alias("host"))
+    size = paths.agg(F.sum(F.octet_length("host") + F.octet_length("path"))).first()[0] or 0
+    if size <= broadcast_bytes:
+        found = rows.join(F.broadcast(paths), "host", "left")
+    else:
+        parts = F.explode(F.sequence(F.lit(0), F.lit(HOST_PARTS - 1))).alias("part")
+        dealt = rows.withColumn("part", (F.monotonically_increasing_id() % HOST_PARTS).cast("int"))
+        found = dealt.join(paths.select("*", parts), ["host", "part"], "left")
+    columns = {c: F.col("page").getField(c) for c in pages.columns}
+    columns[out] = _extract(columns[html_col].cast("string"), "path")
+    return found.select(*[value.alias(c) for c, value in columns.items()])

@@ -240,6 +240,21 @@ def test_extraction_by_host(spark):
     assert extraction.extract_text(found.limit(0)).count() == 0
 
 
+def test_extraction_is_the_same_however_hosts_are_joined(spark):
+    body = "<body><div class='story'><p>Story {0} of this host, told in a line.</p></div><div class='more'><a href='/'>More stories</a></div>"
+    pages = [(k, f"http://{'busy' if k % 3 else k}.example/", body.format(k), "x", k, "y") for k in range(90)]
+    pages += [pages[0], (None, None, None, None, None, None)]
+    table = spark.createDataFrame(pages, "page long, url string, html string, host string, part int, path string").repartition(3)
+    results = []
+    for broadcast_bytes in (extraction.BROADCAST_BYTES, 0):
+        found = extraction.extract_text(table, broadcast_bytes=broadcast_bytes)
+        assert found.columns == [*table.columns, "text"]
+        results.append(sorted(map(tuple, found.collect()), key=repr))
+    assert results[0] == results[1] and len(results[0]) == len(pages)
+    assert all(row[-1] == ("" if row[0] is None else f"Story {row[0]} of this host, told in a line.") for row in results[0])
+    assert sorted((row[:-1] for row in results[0]), key=repr) == sorted(pages, key=repr)
+
+
 def test_extraction_keeps_titles_and_all_sections(spark):
     body = "".join(f"<p>Sentence number {k} of the story goes on for a while.</p>" for k in range(9))
     story = "\n\n".join(f"Sentence number {k} of the story goes on for a while." for k in range(9))
