@@ -17,7 +17,7 @@ def _title_words(posts: DataFrame) -> DataFrame:
 
 
 def fit_themes(posts: DataFrame, themes: int = 10, vocabulary: int = 20_000, min_posts: int = 5,
-               batch_posts: int = 50_000, rounds: int = 40, seed: int = 7) -> PipelineModel | None:
+               batch_posts: int = 1_000, rounds: int = 40, seed: int = 7) -> PipelineModel | None:
     """Learn ``themes`` themes from the titles of ``posts``; None without a usable word.
 
     Words in fewer than ``min_posts`` titles are left out, and the ``vocabulary``
