@@ -4,7 +4,9 @@ Texts and items are sequences of words without case and punctuation.  An item
 is found where a text has a stretch within one edit for every five item words.
 
 1. Such a stretch shares at least one run of three words with the item.  Each
-   shared run sets an item-sized window on the text.
+   shared run sets an item-sized window on the text.  An edit breaks three runs
+   at most, so runs that many items share are left out where an item has enough
+   rarer ones.
 2. The random-walk embedding of Chakraborty, Goldenberg and Koucky writes a
    sequence with repeats: at every step a random bit of the current word tells
    whether to move on.  Sequences a few edits apart then agree in many places
@@ -32,6 +34,8 @@ RUN = 3
 WALKS = 12
 SAMPLES = 24  # per walk
 SAMPLE_PLACES = 4
+#: Runs that more places of the items share are only looked for if an item needs them.
+COMMON_RUN = 8
 #: Characters of items matched in one pass over the corpus.
 BLOCK_CHARS = 20_000_000
 
@@ -124,10 +128,15 @@ class Matcher:
                         for w in np.unique(self.width).tolist()]
         found = [runs(words) for _, words in self.items]
         keys = np.concatenate([np.zeros(0, np.uint64), *found])
-        order = np.argsort(keys, kind="stable")
-        self.keys = keys[order]
-        self.owner = np.repeat(np.arange(len(found)), [len(f) for f in found])[order]
-        self.offset = np.concatenate([np.zeros(0, np.int64), *[np.arange(len(f)) for f in found]])[order]
+        sizes = np.array([len(f) for f in found], np.int64)
+        owner = np.repeat(np.arange(len(found)), sizes)
+        offset = np.arange(len(keys)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        _, kind, times = np.unique(keys, return_inverse=True, return_counts=True)
+        rarity = np.empty(len(keys), np.int64)  # the n-th rarest run of its item
+        rarity[np.lexsort((times[kind], owner))] = offset
+        used = np.flatnonzero((times[kind] <= COMMON_RUN) | (rarity <= RUN * self.limit[owner]))
+        order = used[np.argsort(keys[used], kind="stable")]
+        self.keys, self.owner, self.offset = keys[order], owner[order], offset[order]
         self.shift = np.uint64(64 - max(16, int(len(keys) * 16).bit_length()))
         self.known = np.zeros(1 << int(64 - self.shift), bool)
         self.known[self.keys >> self.shift] = True
