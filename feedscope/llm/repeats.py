@@ -12,9 +12,10 @@ share an anchor need comparing, and equal segments are compared once.
 Segments that share an anchor without being equal are compared by merging
 Burrows-Wheeler transforms.  Two shards of them are transformed by themselves.
 The merge starts with one shard after the other and refines how their suffixes
-interleave: one stable sort by the two bytes before each suffix extends the
-prefix by which suffixes are in order by two bytes.  Suffixes that stay in one
-interval for 50 rounds share 100 bytes.  No suffix is sorted again.
+interleave: one stable sort by the symbol before each suffix extends the prefix
+by which suffixes are in order by that symbol.  A symbol is two, four or five
+bytes, so suffixes that stay in one interval for 50, 25 or 20 rounds share 100
+bytes.  No suffix is sorted again.
 """
 
 from __future__ import annotations
@@ -35,9 +36,9 @@ LENGTH = 100
 ANCHOR = 28
 WINDOWS = LENGTH - ANCHOR + 1
 #: Bytes of segments that are merged together, which takes about 75 times as much
-#: memory.  Where the segments around one anchor have four times as many, each of their
+#: memory.  Where the segments around one anchor have eight times as many, each of their
 #: windows goes to a group by a hash of its bytes, so that equal windows meet.
-GROUP_BYTES = 1 << 19
+GROUP_BYTES = 1 << 18
 
 _VALUES = np.random.default_rng(29).integers(1, 2**63, 256, dtype=np.uint64)
 _PLACE = np.uint64(36)
@@ -85,8 +86,8 @@ def _segment_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 names=["anchor", "segment", "id", "version", "start", "n"])
 
 
-def transform(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Suffix order of a text by its first 128 bytes, and the pair of bytes before each suffix.
+def suffix_order(text: np.ndarray) -> np.ndarray:
+    """Suffixes of a text in order of their first 128 bytes.
 
     The text is cyclic.  Ranks by 8 bytes come from one sort, and each
     further sort doubles their length.
@@ -94,12 +95,11 @@ def transform(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     rank = np.zeros(len(text), np.uint64)
     for k in range(8):
         rank = rank << np.uint64(8) | np.roll(text, -k).astype(np.uint64)
-    pairs = np.roll(text, 2).astype(np.uint16) << np.uint16(8) | np.roll(text, 1)
     size = 8
     while True:
         order = np.argsort(rank)
         if size >= 128:
-            return order, pairs[order]
+            return order
         ordered = rank[order]
         new = np.zeros(len(text), np.uint64)
         new[1:] = ordered[1:] != ordered[:-1]
@@ -108,16 +108,31 @@ def transform(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         size *= 2
 
 
-def merge(first: np.ndarray, second: np.ndarray, length: int = LENGTH) -> tuple[np.ndarray, np.ndarray]:
+def symbols_before(shards: list[np.ndarray]) -> tuple[list[np.ndarray], int]:
+    """The symbol before each place of cyclic texts, and its width in bytes.
+
+    Symbols are 16-bit numbers in the order of their bytes, as wide as the
+    number of different ones allows.
+    """
+    for width in (5, 4, 2):
+        found = np.concatenate([sum((np.roll(s, k).astype(np.uint64) << np.uint64(8 * (k - 1)) for k in range(1, width + 1)),
+                                    np.zeros(len(s), np.uint64)) for s in shards])
+        if width > 2:
+            known, found = np.unique(found, return_inverse=True)
+        if width == 2 or len(known) <= 1 << 16:
+            break
+    return np.split(found.astype(np.uint16), np.cumsum([len(s) for s in shards])[:-1]), width
+
+
+def merge(first: np.ndarray, second: np.ndarray, rounds: int) -> tuple[np.ndarray, np.ndarray]:
     """Interleave two transforms: which suffixes are the second's, and the interval of each.
 
-    Suffixes in one interval share their first ``length`` bytes, an even
-    number, as a symbol is a pair of bytes.
+    Suffixes in one interval share their first ``rounds`` symbols.
     """
     other = np.repeat([False, True], [len(first), len(second)])
     interval = np.zeros(len(other), np.int32)
     before = np.empty(len(other), np.uint16)
-    for _ in range(length // 2):
+    for _ in range(rounds):
         before[~other], before[other] = first, second
         order = np.argsort(before, kind="stable")
         other, interval, symbols = other[order], interval[order], before[order]
@@ -135,8 +150,9 @@ def earlier_windows(strings: list[bytes]) -> list[np.ndarray]:
     ends = np.cumsum([len(s) + 1 for s in strings])
     text = np.frombuffer(b"\xff".join(strings) + b"\xff", np.uint8) + np.uint8(1)
     half = int(ends[np.searchsorted(ends, len(text) // 2)]) if len(strings) > 1 else 0
-    (low, low_symbols), (high, high_symbols) = transform(text[:half]), transform(text[half:])
-    other, interval = merge(low_symbols, high_symbols)
+    low, high = suffix_order(text[:half]), suffix_order(text[half:])
+    (low_symbols, high_symbols), width = symbols_before([text[:half], text[half:]])
+    other, interval = merge(low_symbols[low], high_symbols[high], LENGTH // width)
     suffix = np.empty(len(text), np.int64)
     suffix[~other], suffix[other] = low, high + half
     owner = np.searchsorted(ends, suffix, "right")
@@ -236,7 +252,8 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     key = ["id", "version"] if repeated else ["id"]
     source = docs.select(ids, version.alias("version"), text.alias("text"))
     cut = source.mapInArrow(_segment_rows, "anchor long, segment long, id long, version long, start int, n int")
-    shared = cut.groupBy("anchor").agg(F.count("*").alias("seen")).where("seen > 1").select("anchor")
+    # Stored, these tables have a known size, and the joins with them can split a common anchor.
+    shared = stored(cut.groupBy("anchor").agg(F.count("*").alias("seen")).where("seen > 1").select("anchor"), "shared")
     found = stored(cut.join(shared, "anchor"), "segments")
     first = stored(found.groupBy("anchor", "segment").agg(F.min(F.struct("id", "version", "start", "n")).alias("f")),
                    "first")
@@ -244,10 +261,10 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         F.struct("id", "version", "start") > F.struct("f.id", "f.version", "f.start")).select(
         "id", "version", "start", (F.col("start") + F.col("n") + LENGTH - 1).alias("stop"))
 
-    unequal = first.groupBy("anchor").agg(F.count("*").alias("kinds"), F.sum("f.n").alias("windows")).where("kinds > 1").withColumn(
-        "bytes", F.col("windows") + (LENGTH - 1) * F.col("kinds"))
+    unequal = stored(first.groupBy("anchor").agg(F.count("*").alias("kinds"), F.sum("f.n").alias("windows")).where(
+        "kinds > 1").withColumn("bytes", F.col("windows") + (LENGTH - 1) * F.col("kinds")), "unequal")
     total = unequal.agg(F.sum("bytes")).first()[0] or 0
-    parts = F.when(F.col("bytes") > 4 * group_bytes, F.ceil(F.col("windows") * LENGTH / group_bytes) + 1).otherwise(1)
+    parts = F.when(F.col("bytes") > 8 * group_bytes, F.ceil(F.col("windows") * LENGTH / group_bytes) + 1).otherwise(1)
     wanted = first.join(unequal, "anchor").select("f.*", F.struct(
         F.pmod("anchor", F.lit(total // group_bytes + 1)).alias("bucket"), "f.start", "f.n", parts.alias("parts")).alias("w")).groupBy(
         *key).agg(F.collect_list("w").alias("wanted"))

@@ -12,6 +12,7 @@ import random
 import re
 import string
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -99,6 +100,14 @@ def test_merged_transforms_find_equal_windows():
     assert [f.tolist() for f in repeats.earlier_windows(strings[:1])] == [[]]
 
 
+@pytest.mark.parametrize(("letters", "width"), [(8, 5), (14, 4), (90, 2)])
+def test_merged_transforms_with_symbols_of_every_width(letters, width):
+    text = bytes(np.random.default_rng(letters).integers(33, 33 + letters, 200_000, dtype=np.uint8))
+    strings = [text[:120_000], text[500:650], text[110_000:], text[119_000:119_300]]
+    assert repeats.symbols_before([np.frombuffer(text, np.uint8)])[1] == width
+    assert [len(f) for f in repeats.earlier_windows(strings)] == [0, 51, 9_901, 201]
+
+
 def test_quality_measures_and_cascade(spark):
     texts = [*ODD, "a b c d e f a b c d e x", "same line\nsame line\n\n other", "# * $ a|b <c>", "word*** " * 30]
     expected = []
@@ -202,6 +211,21 @@ def test_passages_edited_at_the_edge_of_a_text_are_found(kind, at_end):
     assert found == {(k, k) for k in range(60)}
 
 
+def test_items_that_share_a_phrase_are_told_apart():
+    phrase = ["which", "one", "of", "the", "following"]
+    rng, items, texts = random.Random(8), [], []
+    for k in range(300):
+        words = phrase + _words(5000 + k, 25)
+        items.append((k, " ".join(words)))
+        for _ in range(decontamination.allowed_edits(len(words)) - 1):
+            words[rng.randrange(len(words))] = "changed"
+        texts.append(f"{LONG} {' '.join(words)} {LONG}")
+    matcher = decontamination.Matcher(items)
+    found = {(row, item) for row, item, _, _ in matcher.find(pa.array([*texts, " ".join(phrase * 20_000)]))}
+    assert found <= {(k, k) for k in range(300)} and len(found) >= 0.97 * 300
+    assert max(np.unique(matcher.keys, return_counts=True)[1]) <= decontamination.COMMON_RUN
+
+
 def test_toxicity_on_held_out_texts(spark):
     rng, rows = random.Random(2), []
     for k in range(600):
