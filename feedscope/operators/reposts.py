@@ -1,39 +1,44 @@
 """Near-copy titles (reposts) and their clusters.
 
-Candidates for the list of pairs come from MinHash locality-sensitive hashing with banding
-(Broder, "On the resemblance and containment of documents", 1997; Leskovec,
-Rajaraman and Ullman, "Mining of Massive Datasets", ch. 3): a title's word set
-gets ``bands * rows`` min-hashes, and two sets become candidates when all
-``rows`` hashes of some band agree.  With 10 bands of 4 rows a pair with
-Jaccard similarity 0.8 is a candidate with probability 1 - (1 - 0.8^4)^10,
-about 0.995, and a pair at 0.3 with probability under 0.08.
-
-One missed pair can split a cluster, so clusters take their candidates from
-the rarest words of each set (prefix filtering; Chaudhuri, Ganti and Kaushik,
-"A primitive operator for similarity joins in data cleaning", 2006), which
-misses none.
+Candidates for the list of pairs come from banded min-hashes.  Clusters take
+theirs from the rarest words of each title's word set.  Two sets
+that reach the similarity threshold share so many words that several of the
+shared ones are among the first few of each, when words are put in one order
+(prefix filtering with more than one word; Wang, Li and Feng, "Can we beat the
+prefix filtering?", 2012).  No pair is missed, so no cluster is split, and few
+titles share several rare words by chance, even where all titles are written
+with a few hundred words.
 
 Every candidate is then verified with its exact Jaccard similarity, so each
 pair is a true pair.
 
-Identical word sets are collapsed first: hashing, banding and verification
-run once per distinct set, and copies are paired only when the output is
-expanded to posts.
+Identical word sets are collapsed first: the search runs once per distinct
+set, and copies are paired only when the output is expanded to posts.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import combinations
+from math import ceil, comb, floor
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedscope.functions.text import word_set
 from feedscope.operators.graph import connected_components
-from feedscope.session import checkpoint_root
+from feedscope.session import stored, work_path
 
 BANDS = 10
 ROWS = 4
+# Words that candidates share at least, and the most choices of them per set;
+# long sets have more choices and are compared by fewer words.
+MOST_WORDS = 5
+MOST_CHOICES = 300
+# Sets of this size and more are compared by single words whatever the threshold.
+LONG_SET = 200
+# Words are counted in this many groups by hash, which is enough to tell rare words from common ones.
+WORD_GROUPS = 4096
 
 
 def word_sets(posts: DataFrame, min_words: int = 3) -> DataFrame:
@@ -65,62 +70,99 @@ def banded_candidates(distinct: DataFrame, bands: int = BANDS, rows: int = ROWS)
             .distinct())
 
 
+def _at_least(share: float, size: int) -> int:
+    """Whole words in a share of a size, safe from rounding."""
+    return ceil(size * share - 1e-9)
+
+
+def _compared_words(smaller: int, threshold: float) -> int:
+    """By how many words a pair is found whose smaller set has ``smaller`` words."""
+    larger = floor(smaller / threshold + 1e-9)
+    spare = larger - _at_least(threshold, larger)
+    shared = _at_least(2 * threshold / (1 + threshold), smaller)
+    return max(k for k in range(1, MOST_WORDS + 1)
+               if k == 1 or k <= shared and comb(spare + k, k) <= MOST_CHOICES)
+
+
+def _choices(threshold: float) -> tuple[list[tuple], int]:
+    """Places of the words to compare, for each size of a set, and the size
+    from which pairs are found by single words."""
+    single = next((m for m in range(MOST_WORDS, LONG_SET) if _compared_words(m, threshold) == 1), LONG_SET)
+    rows = []
+    for n in range(1, floor(single / threshold) + 1):
+        least = _at_least(threshold, n)
+        for k in {_compared_words(m, threshold) for m in range(least, min(n + 1, single))}:
+            rows += [(n, k, *places, *[None] * (MOST_WORDS - k))
+                     for places in combinations(range(min(n, n - least + k)), k)]
+    return rows, single
+
+
+def _rarest_first(sets: DataFrame) -> DataFrame:
+    """``set_id, hashes``: the hashes of each set's words, rare words first."""
+    hashed = sets.select("set_id", F.transform("words", lambda w: F.xxhash64(w)).alias("hashes"))
+
+    def group(word: Column) -> Column:
+        return F.pmod(word, F.lit(WORD_GROUPS)).cast("int")
+
+    # At most WORD_GROUPS rows.
+    seen = dict(hashed.select(F.explode("hashes").alias("word")).groupBy(group(F.col("word"))).count().collect())
+    counts = F.split(F.lit(",".join(str(seen.get(g, 0)) for g in range(WORD_GROUPS))), ",").cast("array<long>")
+    ordered = F.sort_array(F.transform("hashes", lambda w: F.struct(F.get(counts, group(w)).alias("seen"), w.alias("word"))))
+    return hashed.select("set_id", ordered["word"].alias("hashes"))
+
+
 def rare_word_candidates(distinct: DataFrame, threshold: float) -> DataFrame:
     """``set_a < set_b`` for all word sets that can reach the threshold.
 
-    Words are put in order of how few sets have them.  Two sets that reach the
-    threshold share so many words that the first shared one is among the first
-    few of each, fewer for the smaller set; its places bound how many more
-    they can share.
+    Each set is listed under every choice of a few of its first words; pairs
+    meet under a choice that they share.  A bit per word, by its hash, drops
+    most pairs that differ in too many words before they leave the join.
     """
-    def at_least(share: float, size):
-        """Whole words in a share of a size, safe from rounding."""
-        return F.ceil(size * share - 1e-9)
-
-    items = distinct.select("set_id", F.explode("words").alias("word"))
-    seen = items.groupBy("word").agg(F.count(F.lit(1)).alias("seen"))
-    ordered = items.join(seen, "word").groupBy("set_id").agg(
-        F.sort_array(F.collect_list(F.struct("seen", "word"))).alias("items"))
-    size = F.size("items")
-    first = (ordered.select("set_id", size.alias("n"), F.posexplode(
-        F.slice("items", F.lit(1), (size - at_least(threshold, size) + 1).cast("int"))).alias("at", "item"))
-        .where("item.seen > 1").select("set_id", "n", "at", "item.word").checkpoint())
-    small = first.where(F.col("at") <= F.col("n") - at_least(2 * threshold / (1 + threshold), F.col("n"))).alias("a")
-    large = first.alias("b")
-    common = F.least(F.col("a.n") - F.col("a.at"), F.col("b.n") - F.col("b.at"))
-    return (small.join(large, (F.col("a.word") == F.col("b.word"))
-                       & (F.struct("a.n", "a.set_id") < F.struct("b.n", "b.set_id"))
-                       & (common >= at_least(threshold / (1 + threshold), F.col("a.n") + F.col("b.n"))))
-            .select(F.least("a.set_id", "b.set_id").alias("set_a"), F.greatest("a.set_id", "b.set_id").alias("set_b"))
+    spark = distinct.sparkSession
+    rows, single = _choices(threshold)
+    places = [f"place_{i}" for i in range(MOST_WORDS)]
+    choices = spark.createDataFrame(rows, ", ".join(f"{c} int" for c in ["n", "k", *places]))
+    bits = F.aggregate("hashes", F.lit(0).cast("long"), lambda all_bits, w: all_bits.bitwiseOR(
+        F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.shiftright(w, 20), F.lit(64)).cast("int"))))
+    sets = stored(_rarest_first(distinct).select("set_id", F.size("hashes").alias("n"), bits.alias("bits"), "hashes"),
+                  work_path(spark, "repost_words"))
+    several = sets.join(F.broadcast(choices), "n").select(
+        F.xxhash64("k", *[F.get("hashes", F.col(p)) for p in places]).alias("choice"), "set_id", "n", "bits")
+    first = F.slice("hashes", F.lit(1), (F.col("n") - F.ceil(F.col("n") * threshold - 1e-9) + 1).cast("int"))
+    one = sets.where(F.col("n") >= single).select(F.explode(first).alias("choice"), "set_id", "n", "bits")
+    listed = several.unionByName(one)
+    a, b = listed.alias("a"), listed.alias("b")
+    both = F.col("a.n") + F.col("b.n")
+    differing = both - 2 * F.ceil(both * (threshold / (1 + threshold)) - 1e-9)
+    return (a.join(b, (F.col("a.choice") == F.col("b.choice")) & (F.col("a.set_id") < F.col("b.set_id"))
+                   & (F.bit_count(F.col("a.bits").bitwiseXOR(F.col("b.bits"))) <= differing)
+                   & (F.abs(F.col("a.n") - F.col("b.n")) <= differing))
+            .select(F.col("a.set_id").alias("set_a"), F.col("b.set_id").alias("set_b"))
             .distinct())
 
 
 def similar_sets(sets: DataFrame, threshold: float,
-                 find_candidates: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, DataFrame]:
-    """Distinct word sets and the verified pairs among their candidates.
+                 find_candidates: Callable[[DataFrame, float], DataFrame] = rare_word_candidates) -> tuple[DataFrame, DataFrame]:
+    """Distinct word sets and all pairs of them that reach the threshold.
 
     Returns ``(members, pairs)``: members maps post_id to set_id (the smallest
     post_id with that word set); pairs holds ``set_a < set_b`` with their exact
     Jaccard similarity at or above ``threshold``.
     """
-    checkpoint_root(sets.sparkSession)
-    # Word sets are read by several branches below; they are checkpointed once
-    # so the source table is scanned once.
-    sets = sets.checkpoint()
-    words = sets.groupBy("words").agg(F.min("post_id").alias("set_id")).select("set_id", "words").checkpoint()
-    members = sets.join(words, "words").select("post_id", "set_id")
-    candidates = find_candidates(words)
+    spark = sets.sparkSession
+    # Each step's rows are read by several later ones, so they are stored once.
+    sets = stored(sets, work_path(spark, "repost_sets"))
+    words = stored(sets.groupBy("words").agg(F.min("post_id").alias("set_id")).select("set_id", "words"),
+                   work_path(spark, "repost_sets"))
+    members = stored(sets.join(words, "words").select("post_id", "set_id"), work_path(spark, "repost_members"))
+    candidates = stored(find_candidates(words, threshold), work_path(spark, "repost_candidates"))
     wa = words.toDF("set_a", "words_a")
     wb = words.toDF("set_b", "words_b")
-    # Jaccard >= t needs the smaller set to hold at least t times the larger's words.
-    size_ok = (F.least(F.size("words_a"), F.size("words_b"))
-               >= F.lit(threshold) * F.greatest(F.size("words_a"), F.size("words_b")))
     pairs = (candidates.join(wa, "set_a").join(wb, "set_b")
-             .where(size_ok)
              .withColumn("jaccard", jaccard(F.col("words_a"), F.col("words_b")))
              .where(F.col("jaccard") >= threshold)
              .select("set_a", "set_b", "jaccard"))
-    return members, pairs
+    return members, stored(pairs, work_path(spark, "repost_pairs"))
 
 
 def repost_pairs(posts: DataFrame, threshold: float = 0.8, min_words: int = 3,
@@ -128,8 +170,7 @@ def repost_pairs(posts: DataFrame, threshold: float = 0.8, min_words: int = 3,
     """Pairs of different posts (post_a < post_b) whose titles' word sets have
     Jaccard similarity at or above ``threshold``."""
     members, pairs = similar_sets(word_sets(posts, min_words), threshold,
-                                  lambda sets: banded_candidates(sets, bands, rows))
-    members = members.checkpoint()
+                                  lambda sets, _: banded_candidates(sets, bands, rows))
     ma = members.toDF("post_x", "set_a")
     mb = members.toDF("post_y", "set_b")
     across = (pairs.join(ma, "set_a").join(mb, "set_b")
@@ -150,9 +191,7 @@ def repost_clusters(posts: DataFrame, threshold: float = 0.8, min_words: int = 3
     Components are found over distinct word sets; posts sharing a word set are
     in the same component, and the cluster id is the smallest post id in it.
     """
-    members, pairs = similar_sets(word_sets(posts, min_words), threshold,
-                                  lambda sets: rare_word_candidates(sets, threshold))
-    members = members.checkpoint()
+    members, pairs = similar_sets(word_sets(posts, min_words), threshold)
     components = connected_components(pairs, "set_a", "set_b").toDF("set_id", "component")
     copies = members.groupBy("set_id").agg(F.count(F.lit(1)).alias("_copies"))
     linked = (members.join(copies, "set_id").join(components, "set_id", "left")

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import itertools
+import random
 import re
 
+import pytest
+
 from feedscope.operators.posts import post_catalog
-from feedscope.operators.reposts import repost_clusters, repost_pairs
+from feedscope.operators.reposts import rare_word_candidates, repost_clusters, repost_pairs, similar_sets, word_sets
 from feedscope.sources.tables import read_table
 
 TOKEN = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)?")
@@ -79,12 +82,42 @@ def test_clusters_are_components(spark):
     assert got == expected
 
 
+def _word(k):
+    return "".join(chr(97 + k // 26**p % 26) for p in range(4))
+
+
+def _edited_titles(seed, sizes, vocabulary):
+    """Titles made up for the test, each followed by a copy with some words dropped and added."""
+    rng, titles = random.Random(seed), []
+    for n in sizes:
+        words = rng.sample(range(vocabulary), n)
+        kept = rng.sample(words, n - rng.randint(0, n // 4))
+        added = rng.sample(range(vocabulary), rng.randint(0, n // 5))
+        titles += [" ".join(map(_word, words)), " ".join(map(_word, kept + added))]
+    return list(enumerate(titles))
+
+
+@pytest.mark.parametrize("threshold", [0.5, 0.8, 0.95, 1.0])
+def test_similar_sets_of_all_sizes_are_found(spark, threshold):
+    titles = _edited_titles(1, [*range(3, 60), *range(3, 30), 95, 120, 250], 400)
+    sets = word_sets(spark.createDataFrame(titles, "post_id long, title string"))
+    members, pairs = similar_sets(sets, threshold)
+    set_of = {r.post_id: r.set_id for r in members.collect()}
+    expected = {(set_of[a], set_of[b]): j for (a, b), j in _brute_pairs(titles, threshold).items() if set_of[a] != set_of[b]}
+    assert {(r.set_a, r.set_b): r.jaccard for r in pairs.collect()} == pytest.approx(expected)
+
+
+def test_titles_of_few_words_make_few_candidates(spark):
+    rng = random.Random(2)
+    titles = [(k, " ".join(map(_word, rng.sample(range(300), rng.randint(5, 12))))) for k in range(6000)]
+    sets = word_sets(spark.createDataFrame(titles, "post_id long, title string")).withColumnRenamed("post_id", "set_id")
+    assert rare_word_candidates(sets, 0.8).count() < len(titles) / 10
+
+
 def test_clusters_miss_no_pair_at_the_threshold(spark):
-    def word(k):
-        return "".join(chr(97 + k // 26**p % 26) for p in range(4))
     titles = []
     for k in range(4000):  # four of five words shared
-        words = [word(5 * k + j) for j in range(5)]
+        words = [_word(5 * k + j) for j in range(5)]
         titles += [(2 * k, " ".join(words)), (2 * k + 1, " ".join(words[:4]))]
     found = repost_clusters(spark.createDataFrame(titles, "post_id long, title string")).collect()
     assert {(r.post_id, r.cluster_id, r.cluster_size) for r in found} == {(k, k - k % 2, 2) for k in range(8000)}
