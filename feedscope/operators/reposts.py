@@ -1,7 +1,6 @@
 """Near-copy titles (reposts) and their clusters.
 
-Candidates for the list of pairs come from banded min-hashes.  Clusters take
-theirs from the rarest words of each title's word set.  Two sets
+Candidate pairs come from the rarest words of each title's word set.  Two sets
 that reach the similarity threshold share so many words that several of the
 shared ones are among the first few of each, when words are put in one order
 (prefix filtering with more than one word; Wang, Li and Feng, "Can we beat the
@@ -18,7 +17,6 @@ set, and copies are paired only when the output is expanded to posts.
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from itertools import combinations
 from math import ceil, comb, floor
 
@@ -29,8 +27,6 @@ from feedscope.functions.text import word_set
 from feedscope.operators.graph import connected_components
 from feedscope.session import stored, work_path
 
-BANDS = 10
-ROWS = 4
 # Words that candidates share at least, and the most choices of them per set;
 # long sets have more choices and are compared by fewer words.
 MOST_WORDS = 5
@@ -52,24 +48,6 @@ def jaccard(a, b):
     return F.size(F.array_intersect(a, b)) / F.size(F.array_union(a, b))
 
 
-def banded_candidates(distinct: DataFrame, bands: int = BANDS, rows: int = ROWS) -> DataFrame:
-    """``set_a < set_b`` for word sets that agree on a whole band of min-hashes."""
-    signature = F.transform(
-        F.sequence(F.lit(0), F.lit(bands * rows - 1)),
-        lambda i: F.array_min(F.transform("words", lambda w: F.xxhash64(w, i))))
-    signed = distinct.select("set_id", signature.alias("sig")).checkpoint()
-    band_keys = signed.select(
-        "set_id",
-        F.posexplode(F.transform(F.sequence(F.lit(0), F.lit(bands - 1)),
-                                 lambda b: F.xxhash64(F.slice("sig", b * rows + 1, rows)))
-                     ).alias("band", "bucket"))
-    a, b = band_keys.alias("a"), band_keys.alias("b")
-    return (a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.bucket") == F.col("b.bucket"))
-                   & (F.col("a.set_id") < F.col("b.set_id")))
-            .select(F.col("a.set_id").alias("set_a"), F.col("b.set_id").alias("set_b"))
-            .distinct())
-
-
 def _at_least(share: float, size: int) -> int:
     """Whole words in a share of a size, safe from rounding."""
     return ceil(size * share - 1e-9)
@@ -141,8 +119,7 @@ def rare_word_candidates(distinct: DataFrame, threshold: float) -> DataFrame:
             .distinct())
 
 
-def similar_sets(sets: DataFrame, threshold: float,
-                 find_candidates: Callable[[DataFrame, float], DataFrame] = rare_word_candidates) -> tuple[DataFrame, DataFrame]:
+def similar_sets(sets: DataFrame, threshold: float) -> tuple[DataFrame, DataFrame]:
     """Distinct word sets and all pairs of them that reach the threshold.
 
     Returns ``(members, pairs)``: members maps post_id to set_id (the smallest
@@ -155,7 +132,7 @@ def similar_sets(sets: DataFrame, threshold: float,
     words = stored(sets.groupBy("words").agg(F.min("post_id").alias("set_id")).select("set_id", "words"),
                    work_path(spark, "repost_sets"))
     members = stored(sets.join(words, "words").select("post_id", "set_id"), work_path(spark, "repost_members"))
-    candidates = stored(find_candidates(words, threshold), work_path(spark, "repost_candidates"))
+    candidates = stored(rare_word_candidates(words, threshold), work_path(spark, "repost_candidates"))
     wa = words.toDF("set_a", "words_a")
     wb = words.toDF("set_b", "words_b")
     pairs = (candidates.join(wa, "set_a").join(wb, "set_b")
@@ -165,12 +142,10 @@ def similar_sets(sets: DataFrame, threshold: float,
     return members, stored(pairs, work_path(spark, "repost_pairs"))
 
 
-def repost_pairs(posts: DataFrame, threshold: float = 0.8, min_words: int = 3,
-                 bands: int = BANDS, rows: int = ROWS) -> DataFrame:
+def repost_pairs(posts: DataFrame, threshold: float = 0.8, min_words: int = 3) -> DataFrame:
     """Pairs of different posts (post_a < post_b) whose titles' word sets have
     Jaccard similarity at or above ``threshold``."""
-    members, pairs = similar_sets(word_sets(posts, min_words), threshold,
-                                  lambda sets, _: banded_candidates(sets, bands, rows))
+    members, pairs = similar_sets(word_sets(posts, min_words), threshold)
     ma = members.toDF("post_x", "set_a")
     mb = members.toDF("post_y", "set_b")
     across = (pairs.join(ma, "set_a").join(mb, "set_b")

@@ -121,3 +121,12 @@ def test_clusters_miss_no_pair_at_the_threshold(spark):
         titles += [(2 * k, " ".join(words)), (2 * k + 1, " ".join(words[:4]))]
     found = repost_clusters(spark.createDataFrame(titles, "post_id long, title string")).collect()
     assert {(r.post_id, r.cluster_id, r.cluster_size) for r in found} == {(k, k - k % 2, 2) for k in range(8000)}
+
+
+def test_pairs_miss_none_at_the_threshold(spark):
+    titles = []
+    for k in range(4000):  # four of five words shared
+        words = [_word(5 * k + j) for j in range(5)]
+        titles += [(2 * k, " ".join(words)), (2 * k + 1, " ".join(words[:4]))]
+    found = repost_pairs(spark.createDataFrame(titles, "post_id long, title string")).collect()
+    assert sorted((r.post_a, r.post_b) for r in found) == [(k, k + 1) for k in range(0, 8000, 2)]
