@@ -2,9 +2,11 @@
 
 The table is stored in versions (copy-on-write): merging reads the latest
 committed version, writes the next one and then records it as committed.  A
-version holds the post rows and the set of sighting ids already merged, so a
-batch merged twice adds nothing, and a late, older sighting never replaces a
-newer one because the latest sighting is chosen by (fetched_at, sighting_id).
+version holds all post rows and the ids of its own batch's sightings.  The ids
+of all versions together are those already merged, so a batch merged twice adds
+nothing; keep them when old post rows are removed.  A late, older sighting
+never replaces a newer one because the latest sighting is chosen by
+(fetched_at, sighting_id).
 """
 
 from __future__ import annotations
@@ -20,6 +22,7 @@ from feedscope.sources import days
 
 STATE_COLUMNS = ["post_id", "channel", "title", "author", "created", "sightings", "first_seen",
                  "last_seen", "score", "num_comments", "max_score"]
+SIGHTING_COLUMNS = ["post_id", "channel", "title", "author", "created_utc", "fetched_at", "score", "num_comments"]
 
 
 def _latest_struct() -> F.Column:
@@ -67,18 +70,16 @@ def committed_version(spark: SparkSession, path: str) -> int | None:
 def merge_sightings(spark: SparkSession, path: str, batch: DataFrame) -> int:
     """Merge a batch of sightings into the post-state table at ``path``; return the new version."""
     current = committed_version(spark, path)
-    fresh = distinct_sightings(batch)
+    fresh = batch.select("sighting_id", *SIGHTING_COLUMNS)
     if current is not None:
-        seen = spark.read.parquet(_version_path(path, current, "seen"))
+        seen = spark.read.parquet(*[_version_path(path, v, "seen") for v in range(current + 1)])
         fresh = fresh.join(seen, "sighting_id", "left_anti")
-    partial = _partial_state(fresh)
-    seen_ids = fresh.select("sighting_id")
+    partial = _partial_state(distinct_sightings(fresh))
     if current is not None:
         partial = merge_states(spark.read.parquet(_version_path(path, current, "posts")), partial)
-        seen_ids = seen_ids.unionByName(spark.read.parquet(_version_path(path, current, "seen")))
     version = 0 if current is None else current + 1
     partial.write.mode("overwrite").parquet(_version_path(path, version, "posts"))
-    seen_ids.write.mode("overwrite").parquet(_version_path(path, version, "seen"))
+    batch.select("sighting_id").distinct().write.mode("overwrite").parquet(_version_path(path, version, "seen"))
     (spark.createDataFrame([(version,)], "committed_version long")
      .write.mode("overwrite").parquet(f"{path.rstrip('/')}/commits/version={version}"))
     return version

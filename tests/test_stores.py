@@ -78,6 +78,24 @@ def test_post_state_merge_is_order_free_and_idempotent(spark, odd):
     assert got == _sorted(post_state(sightings).collect())
 
 
+def test_post_state_merge_reads_its_batch_once(spark):
+    at = dt.datetime(2026, 2, 10, 8)
+    rows = [(k, k // 2, "news", "Made-up title", "someone", 1770710400.0, at, k, 0) for k in range(20)]
+    batch = spark.createDataFrame(rows, "sighting_id long, post_id long, channel string, title string, author string, "
+                                        "created_utc double, fetched_at timestamp, score int, num_comments int")
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(title):
+        read.add(1)
+        return title
+    path = work_path(spark, "test_post_state_reads")
+    for _ in range(2):
+        merge_sightings(spark, path, batch.withColumn("title", counted("title")))
+    assert read.value == 2 * len(rows)
+    assert [r.sightings for r in read_post_state(spark, path).collect()] == [2] * 10
+
+
 def test_second_load_to_a_date_keeps_the_first(spark):
     path = work_path(spark, "test_history_loads")
     at = dt.datetime(2026, 2, 10, 8)
